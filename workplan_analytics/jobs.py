@@ -246,3 +246,122 @@ def sample_pe_evaluations(spark: SparkSession, path: str) -> DataFrame:
 
 def grade_distribution(spark: SparkSession, path: str) -> DataFrame:
     return evaluation.grade_distribution(_t(spark, path))
+
+
+# Combined diagnostics
+from workplan_analytics.plans import insights  # noqa: E402
+
+
+def execution_diagnosis(spark: SparkSession, path: str) -> DataFrame:
+    return insights.execution_diagnosis(_t(spark, path), Params())
+
+
+def grading_profile(spark: SparkSession, path: str) -> DataFrame:
+    return insights.grading_profile(_t(spark, path), Params())
+
+
+def evaluation_diagnosis(spark: SparkSession, path: str) -> DataFrame:
+    return insights.evaluation_diagnosis(_t(spark, path), Params())
+
+
+def grade_reliability(spark: SparkSession, path: str) -> DataFrame:
+    return insights.grade_reliability(_t(spark, path), Params())
+
+
+def regime_vs_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    return insights.regime_vs_outcomes(_t(spark, path), Params())
+
+
+def execution_vs_evaluation(spark: SparkSession, path: str) -> DataFrame:
+    return insights.execution_vs_evaluation(_t(spark, path), Params())
+
+
+def workload_vs_completion(spark: SparkSession, path: str) -> DataFrame:
+    return insights.workload_vs_completion(_t(spark, path), Params())
+
+
+def ownership_vs_completion(spark: SparkSession, path: str) -> DataFrame:
+    return insights.ownership_vs_completion(_t(spark, path), Params())
+
+
+def hours_vs_attainment(spark: SparkSession, path: str) -> DataFrame:
+    return insights.hours_vs_attainment(_t(spark, path), Params())
+
+
+def concentration_vs_grade(spark: SparkSession, path: str) -> DataFrame:
+    return insights.concentration_vs_grade(_t(spark, path), Params())
+
+
+def sole_owner_risk(spark: SparkSession, path: str) -> DataFrame:
+    return insights.sole_owner_risk(_t(spark, path), Params())
+
+
+def consistency_report(spark: SparkSession, path: str) -> DataFrame:
+    return insights.consistency_report(_t(spark, path), Params())
+
+
+# Hierarchy, progress history, snapshot audits and publication
+from workplan_analytics.plans import audits, forecast, hierarchy, progress, reports  # noqa: E402
+from workplan_analytics.session import shared_run_folder  # noqa: E402
+from workplan_analytics.sources.ingest import snapshot_ingest as _ingest  # noqa: E402
+from workplan_analytics.streaming import evaluations as _ev_stream  # noqa: E402
+from workplan_analytics.streaming import progress as _prog_stream  # noqa: E402
+
+
+def unit_hierarchy_paths(spark: SparkSession, path: str) -> DataFrame:
+    return hierarchy.unit_hierarchy_paths(_t(spark, path))
+
+
+def unit_subtree_completion(spark: SparkSession, path: str) -> DataFrame:
+    return hierarchy.unit_subtree_completion(_t(spark, path), Params())
+
+
+def delivery_progress_as_of(spark: SparkSession, path: str) -> DataFrame:
+    return progress.delivery_progress_as_of(_t(spark, path))
+
+
+def delivery_progress_merge(spark: SparkSession, path: str) -> DataFrame:
+    return progress.delivery_progress_merge(_t(spark, path))
+
+
+def table_census(spark: SparkSession, path: str) -> DataFrame:
+    return audits.table_census(_t(spark, path))
+
+
+def preflight_audit(spark: SparkSession, path: str) -> DataFrame:
+    return audits.preflight_audit(_t(spark, path))
+
+
+def snapshot_ingest(spark: SparkSession, path: str) -> DataFrame:
+    _, stats = _ingest(spark, path, shared_run_folder(spark, "snapshot"))
+    return stats
+
+
+def cycle_indicator_report(spark: SparkSession, path: str) -> DataFrame:
+    _, counts = reports.cycle_indicator_report(_t(spark, path), Params(), shared_run_folder(spark, "cycle-report"))
+    return counts
+
+
+def result_export(spark: SparkSession, path: str) -> DataFrame:
+    return reports.result_export(_t(spark, path), Params(), shared_run_folder(spark, "export"))
+
+
+def _file_as_stream_source(folder: str, table: str) -> str:
+    # A glob that matches exactly the table's file, so the file source can
+    # stream a single Parquet file.
+    name = f"{table}.parquet"
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
+
+
+def progress_stream_daily(spark: SparkSession, path: str) -> DataFrame:
+    source = _file_as_stream_source(path, "planos_entregas_entregas_progressos")
+    return _prog_stream.progress_stream_daily(spark, source, shared_run_folder(spark, "progress-stream"))
+
+
+def evaluation_stream_grades(spark: SparkSession, path: str) -> DataFrame:
+    source = _file_as_stream_source(path, "avaliacoes")
+    return _ev_stream.evaluation_stream_grades(_t(spark, path), source, shared_run_folder(spark, "evaluation-stream"))
+
+
+def delivery_completion_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return forecast.delivery_completion_forecast(_t(spark, path), Params())
