@@ -63,8 +63,7 @@ def grade_summary(t: Tables, p: Params = Params()) -> DataFrame:
     s = pt_grade_stats(t, p).withColumn("media_nota_pt", mean_grade())
     return (s.select("unidade_sigla", "unidade_nome", F.col("total").alias("total_avaliacoes_pt"), "media_nota_pt",
                      "nota_minima", "nota_maxima", *[f"qtd_nota_{k}" for k in range(1, 6)],
-                     band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT).alias("faixa_desempenho"))
-            .orderBy(F.desc_nulls_last("media_nota_pt"), "unidade_sigla", "unidade_nome"))
+                     band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT).alias("faixa_desempenho")))
 
 
 def _grade_share(t: Tables, p: Params, grade: int, qty: str, share: str, level: str,
@@ -73,8 +72,7 @@ def _grade_share(t: Tables, p: Params, grade: int, qty: str, share: str, level:
     return (s.select("unidade_sigla", "unidade_nome", F.col("total").alias("total_avaliacoes_pt"),
                      F.col(f"qtd_nota_{grade}").alias(qty))
             .withColumn(share, pct(qty, "total_avaliacoes_pt", 2))
-            .withColumn(level, band(share, rules, default))
-            .orderBy(F.desc(share), "unidade_sigla", "unidade_nome"))
+            .withColumn(level, band(share, rules, default)))
 
 
 def inadequate_share(t: Tables, p: Params = Params()) -> DataFrame:
@@ -121,8 +119,7 @@ def evaluation_coherence(t: Tables, p: Params = Params()) -> DataFrame:
                     units_to_double("_m_pe").alias("media_nota_pe"),
                     units_to_double(F.abs("_gap")).alias("diferenca_absoluta"),
                     units_to_double("_gap").alias("diferenca_direcional"),
-                    size.alias("classificacao_coerencia"), direction.alias("direcao_divergencia"))
-            .orderBy(F.desc_nulls_last("diferenca_absoluta"), "unidade_sigla", "unidade_id"))
+                    size.alias("classificacao_coerencia"), direction.alias("direcao_divergencia")))
 
 
 def units_missing_pe_evaluation(t: Tables, p: Params = Params(), reverse: bool = False) -> DataFrame:
@@ -131,7 +128,7 @@ def units_missing_pe_evaluation(t: Tables, p: Params = Params(), reverse: bool =
     pt_units = pt_evaluations(t, p).select("unidade_id").distinct()
     pe_units = pe_evaluations(t, p).select("unidade_id").distinct()
     left, right = (pe_units, pt_units) if reverse else (pt_units, pe_units)
-    return left.join(right, "unidade_id", "left_anti").orderBy("unidade_id")
+    return left.join(right, "unidade_id", "left_anti")
 
 
 # ---------------------------------------------------------------- audits
@@ -139,12 +136,12 @@ def units_missing_pe_evaluation(t: Tables, p: Params = Params(), reverse: bool =
 
 def evaluation_type_catalog(t: Tables) -> DataFrame:
     """Live evaluation types."""
-    return t.ta.filter(F.col("deleted_at").isNull()).select("id", "nome", "descricao").orderBy("nome", "id")
+    return t.ta.filter(F.col("deleted_at").isNull()).select("id", "nome", "descricao")
 
 
 def grade_scale(t: Tables) -> DataFrame:
     """Every grade row with its stored label unquoted (not trimmed or folded)."""
-    return t.tan.select("id", unquoted_label("nota").alias("nota_texto"), "descricao").orderBy("id")
+    return t.tan.select("id", unquoted_label("nota").alias("nota_texto"), "descricao")
 
 
 def _distinct_evaluations(df: DataFrame) -> DataFrame:
@@ -160,8 +157,7 @@ def evaluations_by_type(t: Tables) -> DataFrame:
     types = t.ta.select(F.col("id").alias("_tid"), F.col("nome").alias("tipo_avaliacao"))
     return (per_type.join(types, per_type["tipo_avaliacao_id"] == types["_tid"])
             .groupBy("tipo_avaliacao")
-            .agg(F.sum("total").alias("total"), F.sum("ativos").alias("ativos"), F.sum("excluidos").alias("excluidos"))
-            .orderBy(F.desc("total"), "tipo_avaliacao"))
+            .agg(F.sum("total").alias("total"), F.sum("ativos").alias("ativos"), F.sum("excluidos").alias("excluidos")))
 
 
 def _typed_grades(t: Tables, df: DataFrame) -> DataFrame:
@@ -196,5 +192,4 @@ def grade_distribution(t: Tables) -> DataFrame:
                .groupBy("tipo_avaliacao_id", "tipo_avaliacao_nota_id").agg(F.count(F.lit(1)).alias("n")))
     return (_typed_grades(t, per_ids)
             .groupBy("tipo_avaliacao", "valor_nota", "descricao_nota")
-            .agg(F.sum("n").alias("total_avaliacoes"))
-            .orderBy("tipo_avaliacao", F.desc("total_avaliacoes"), "valor_nota"))
+            .agg(F.sum("n").alias("total_avaliacoes")))

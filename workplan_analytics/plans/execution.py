@@ -78,8 +78,7 @@ def delivery_completion(t: Tables, p: Params = Params()) -> DataFrame:
             .withColumn("grupo_performance", performance_band("taxa_cumprimento_perc"))
             .select("unidade_sigla", "unidade_nome", "total_cadastradas", "total_no_ciclo",
                     "total_vence_no_periodo", "proporcao_vence_no_periodo_perc", "total_concluidas",
-                    "taxa_cumprimento_perc", "grupo_performance")
-            .orderBy(F.desc("taxa_cumprimento_perc"), "unidade_sigla"))
+                    "taxa_cumprimento_perc", "grupo_performance"))
 
 
 def completion_with_deleted(t: Tables, p: Params = Params()) -> DataFrame:
@@ -149,8 +148,7 @@ def attainment_score(t: Tables, p: Params = Params()) -> DataFrame:
     return (agg.withColumn("score_atingimento_perc", score)
             .withColumn("grupo_performance", performance_band("score_atingimento_perc"))
             .select("unidade_sigla", "unidade_nome", "total_no_ciclo", "score_atingimento_perc",
-                    "grupo_performance")
-            .orderBy(F.desc("score_atingimento_perc"), "unidade_sigla"))
+                    "grupo_performance"))
 
 
 def attainment_score_weighted(t: Tables, p: Params = Params()) -> DataFrame:
@@ -163,8 +161,7 @@ def attainment_score_weighted(t: Tables, p: Params = Params()) -> DataFrame:
         F.sum("actual_sum").alias("a"), F.sum("target_sum").alias("b"))
     return (agg.withColumn("score_ponderado_perc", pct("a", "b", 2))
             .withColumn("grupo_performance", performance_band("score_ponderado_perc"))
-            .select("unidade_sigla", "unidade_nome", "total_no_ciclo", "score_ponderado_perc", "grupo_performance")
-            .orderBy(F.desc("score_ponderado_perc"), "unidade_sigla"))
+            .select("unidade_sigla", "unidade_nome", "total_no_ciclo", "score_ponderado_perc", "grupo_performance"))
 
 
 def target_coverage(t: Tables, p: Params = Params(), max_missing: float = 20.0,
@@ -183,8 +180,7 @@ def target_coverage(t: Tables, p: Params = Params(), max_missing: float = 20.0,
             .withColumn("proporcao_vence_no_periodo_perc", due)
             .withColumn("alerta_vencimento", F.col("proporcao_vence_no_periodo_perc") < F.lit(min_due))
             .select("unidade_sigla", "total_cadastradas", "sem_meta_valida", "perc_sem_meta", "alerta_meta",
-                    "proporcao_vence_no_periodo_perc", "alerta_vencimento")
-            .orderBy(F.desc("perc_sem_meta"), "unidade_sigla"))
+                    "proporcao_vence_no_periodo_perc", "alerta_vencimento"))
 
 
 def period_comparison(t: Tables, years: Sequence[int] = (2023, 2024, 2025, 2026),
@@ -218,8 +214,7 @@ def period_comparison(t: Tables, years: Sequence[int] = (2023, 2024, 2025, 2026)
                     F.round(F.col("taxa_cumprimento_perc") - prev_rate, 2))
     return (agg.withColumn("variacao_pp", change)
             .select("unidade_sigla", F.col("ano").cast("int").alias("ano"), "total_no_ciclo", "total_concluidas",
-                    "taxa_cumprimento_perc", "variacao_pp")
-            .orderBy("unidade_sigla", "ano"))
+                    "taxa_cumprimento_perc", "variacao_pp"))
 
 
 def unstaffed_deliveries(t: Tables, p: Params = Params()) -> DataFrame:

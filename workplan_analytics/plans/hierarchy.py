@@ -34,8 +34,7 @@ def unit_hierarchy_paths(t: Tables) -> DataFrame:
             .join(to_top, "node", "left").join(paths, "node", "left")
             .select(F.col("node").alias("id"), "raiz_id", "nivel",
                     F.when(F.col("raiz_id").isNotNull(), F.col("_caminho")).alias("caminho"),
-                    F.coalesce("pai_ausente", F.lit(False)).alias("pai_ausente"))
-            .orderBy("id"))
+                    F.coalesce("pai_ausente", F.lit(False)).alias("pai_ausente")))
 
 
 def unit_subtree_completion(t: Tables, p: Params = Params()) -> DataFrame:
@@ -52,5 +51,4 @@ def unit_subtree_completion(t: Tables, p: Params = Params()) -> DataFrame:
               .groupBy("anc").agg(F.sum("n").alias("entregas_validas"), F.sum("c").alias("entregas_concluidas")))
     return (rolled.join(units, rolled["anc"] == units["id"])
             .select(F.col("anc").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"), "entregas_validas",
-                    "entregas_concluidas", pct("entregas_concluidas", "entregas_validas", 2).alias("taxa_cumprimento_perc"))
-            .orderBy("unidade_id"))
+                    "entregas_concluidas", pct("entregas_concluidas", "entregas_validas", 2).alias("taxa_cumprimento_perc")))

@@ -81,8 +81,7 @@ def planned_hours(t: Tables, p: Params = Params(), extra_holidays: Iterable[dt.d
     full = full.join(plans, full["id_plano_entrega"] == plans["_peid"], "left")
     return (full.select("unidade_sigla", "unidade_nome", F.col("entrega_id").alias("id_entrega"), "nome_entrega",
                         "id_plano_entrega", "inicio_vigencia_plano_entrega", "fim_vigencia_plano_entrega",
-                        _hours("alocacao").alias("total_horas_planejadas_entrega"))
-            .orderBy("unidade_sigla", F.desc("total_horas_planejadas_entrega"), "id_entrega"))
+                        _hours("alocacao").alias("total_horas_planejadas_entrega")))
 
 
 def planned_hours_extra_holidays(t: Tables, p: Params = Params(),
@@ -117,8 +116,7 @@ def planned_hours_share(t: Tables, p: Params = Params()) -> DataFrame:
                     F.sum("alocacao").alias("alocacao")))
     return (_share_columns(by_name.join(unit_capacity(t, p), "unidade_sigla"))
             .select("unidade_sigla", "unidade_nome", "nome_entrega", "descricao_entrega",
-                    "horas_planejadas_entrega", "total_horas_disponiveis_unidade", "proporcao_horas_perc")
-            .orderBy("unidade_sigla", F.desc("proporcao_horas_perc"), "nome_entrega"))
+                    "horas_planejadas_entrega", "total_horas_disponiveis_unidade", "proporcao_horas_perc"))
 
 
 def hours_share_by_delivery(t: Tables, p: Params = Params()) -> DataFrame:
@@ -133,8 +131,7 @@ def hours_share_by_delivery(t: Tables, p: Params = Params()) -> DataFrame:
     return (_share_columns(by_id.join(unit_capacity(t, p), "unidade_sigla"))
             .select("unidade_sigla", F.col("entrega_id").alias("id_entrega"), "unidade_nome", "nome_entrega",
                     "descricao_entrega", "horas_planejadas_entrega", "total_horas_disponiveis_unidade",
-                    "proporcao_horas_perc")
-            .orderBy("unidade_sigla", F.desc("proporcao_horas_perc"), "id_entrega"))
+                    "proporcao_horas_perc"))
 
 
 def unallocated_capacity(t: Tables, p: Params = Params(), low: float = 40.0, high: float = 100.0) -> DataFrame:
@@ -152,8 +149,7 @@ def unallocated_capacity(t: Tables, p: Params = Params(), low: float = 40.0, hig
                      _hours("alocacao").alias("horas_alocadas"),
                      rounded_ratio(cap_units - F.col("alocacao"), F.lit(ALLOCATION_SCALE), 2).alias("horas_nao_alocadas"),
                      rounded_ratio(F.col("alocacao") * F.lit(100), cap_units, 2).alias("perc_alocado"))
-            .withColumn("situacao", band("perc_alocado", rules, ALLOCATION_DEFAULT))
-            .orderBy("perc_alocado", "unidade_sigla"))
+            .withColumn("situacao", band("perc_alocado", rules, ALLOCATION_DEFAULT)))
 
 
 def plan_hours_quantiles(t: Tables, p: Params = Params(), accuracy: int = 10000) -> DataFrame:
@@ -165,5 +161,4 @@ def plan_hours_quantiles(t: Tables, p: Params = Params(), accuracy: int = 10000)
             .agg(F.count(F.lit(1)).alias("qtd_planos"), q.alias("_q"),
                  F.max("horas_planejadas").cast("bigint").alias("horas_max"))
             .select("unidade_sigla", "qtd_planos", F.col("_q")[0].cast("bigint").alias("horas_p50"),
-                    F.col("_q")[1].cast("bigint").alias("horas_p90"), "horas_max")
-            .orderBy("unidade_sigla"))
+                    F.col("_q")[1].cast("bigint").alias("horas_p90"), "horas_max"))

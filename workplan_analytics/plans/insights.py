@@ -62,8 +62,7 @@ def execution_diagnosis(t: Tables, p: Params = Params(), high_rate: float = 90,
             .otherwise("Outro"))
     return (j.withColumn("diagnostico", diag)
             .select("unidade_sigla", "total_no_ciclo", "taxa_cumprimento_perc", "score_atingimento_perc",
-                    "diagnostico")
-            .orderBy("unidade_sigla"))
+                    "diagnostico"))
 
 
 def grading_profile(t: Tables, p: Params = Params(), high_inadequate: float = 15,
@@ -78,8 +77,7 @@ def grading_profile(t: Tables, p: Params = Params(), high_inadequate: float = 15
     profile = (F.when(~hi_i & hi_e, "Diferenciado").when(hi_i & hi_e, "Polarizado")
                .when(hi_i & ~hi_e, "Problematico").otherwise("Conservador"))
     return (s.select("unidade_sigla", "unidade_nome", F.col("total").alias("total_avaliacoes_pt"),
-                     "perc_inadequado", "perc_excepcional", profile.alias("perfil"))
-            .orderBy("unidade_sigla", "unidade_nome"))
+                     "perc_inadequado", "perc_excepcional", profile.alias("perfil")))
 
 
 def evaluation_diagnosis(t: Tables, p: Params = Params(), high_mean: float = 3.5, high_exceptional: float = 20,
@@ -102,8 +100,7 @@ def evaluation_diagnosis(t: Tables, p: Params = Params(), high_mean: float = 3.5
                   "Desempenho medio consistente")
             .otherwise("Outro"))
     return (j.select("unidade_id", "unidade_sigla", "unidade_nome", "media_nota_pt", "perc_excepcional",
-                     "diferenca_direcional", diag.alias("diagnostico"))
-            .orderBy("unidade_sigla", "unidade_id"))
+                     "diferenca_direcional", diag.alias("diagnostico")))
 
 
 def grade_reliability(t: Tables, p: Params = Params(), concentration: float = 0.9,
@@ -122,8 +119,7 @@ def grade_reliability(t: Tables, p: Params = Params(), concentration: float = 0.
                     F.when(F.col("avaliacoes_decodificadas") > 0,
                            largest * F.lit(100) >= F.col("avaliacoes_decodificadas") * F.lit(round(concentration * 100)))
                     .otherwise(F.lit(False)).alias("concentracao_90"),
-                    (F.col("total") < min_evaluations).alias("poucas_avaliacoes"))
-            .orderBy("unidade_sigla", "unidade_nome"))
+                    (F.col("total") < min_evaluations).alias("poucas_avaliacoes")))
 
 
 def regime_vs_outcomes(t: Tables, p: Params = Params()) -> DataFrame:
@@ -149,8 +145,7 @@ def regime_vs_outcomes(t: Tables, p: Params = Params()) -> DataFrame:
               .groupBy("modalidade_dominante").agg(_mean_of_rounded("media_nota_pt").alias("media_nota_pt")))
     return (main.join(grades, "modalidade_dominante", "left")
             .select("modalidade_dominante", "qtd_unidades", "media_taxa_cumprimento", "media_score_atingimento",
-                    "media_entregas_por_servidor", "media_nota_pt")
-            .orderBy("modalidade_dominante"))
+                    "media_entregas_por_servidor", "media_nota_pt"))
 
 
 def _grade_by_sigla(t: Tables, p: Params) -> DataFrame:
@@ -170,8 +165,7 @@ def execution_vs_evaluation(t: Tables, p: Params = Params()) -> DataFrame:
            .groupBy("unidade_sigla").agg(F.max("diferenca_absoluta").alias("maior_diferenca_absoluta")))
     return (c.join(g, "unidade_sigla", "full").join(gap, "unidade_sigla", "full")
             .select("unidade_sigla", "taxa_cumprimento_perc", "grupo_performance", "total_avaliacoes_pt",
-                    "media_nota_pt", "maior_diferenca_absoluta")
-            .orderBy("unidade_sigla"))
+                    "media_nota_pt", "maior_diferenca_absoluta"))
 
 
 def _valid_deliveries(t: Tables, p: Params) -> DataFrame:
@@ -205,8 +199,7 @@ def workload_vs_completion(t: Tables, p: Params = Params()) -> DataFrame:
                        F.coalesce("qtd_pares_validos", F.lit(0)).alias("qtd_pares_validos"),
                        F.coalesce("qtd_pares_concluidos", F.lit(0)).alias("qtd_pares_concluidos"),
                        pct("qtd_pares_concluidos", "qtd_pares_validos", 2).alias("taxa_cumprimento_perc"),
-                       score.alias("score_atingimento_perc"))
-            .orderBy("posicao_relativa_media"))
+                       score.alias("score_atingimento_perc")))
 
 
 def ownership_vs_completion(t: Tables, p: Params = Params()) -> DataFrame:
@@ -215,8 +208,7 @@ def ownership_vs_completion(t: Tables, p: Params = Params()) -> DataFrame:
     kept = owners.join(_valid_deliveries(t, p), "entrega_id")
     return (kept.groupBy("tamanho_grupo_responsavel")
             .agg(F.count(F.lit(1)).alias("qtd_entregas"), F.count_if("concluida").alias("qtd_concluidas"))
-            .withColumn("taxa_cumprimento_perc", pct("qtd_concluidas", "qtd_entregas", 2))
-            .orderBy("tamanho_grupo_responsavel"))
+            .withColumn("taxa_cumprimento_perc", pct("qtd_concluidas", "qtd_entregas", 2)))
 
 
 # Planned-hours buckets, by upper bound in hours (inclusive).
@@ -242,8 +234,7 @@ def hours_vs_attainment(t: Tables, p: Params = Params(), buckets=HOUR_BUCKETS) -
             .agg(F.count(F.lit(1)).alias("qtd_entregas"),
                  _mean_of_rounded("taxa_atingimento_perc").alias("media_taxa_atingimento"),
                  F.count_if(done).alias("qtd_concluidas"))
-            .withColumn("perc_concluidas", pct("qtd_concluidas", "qtd_entregas", 2))
-            .orderBy("faixa_horas"))
+            .withColumn("perc_concluidas", pct("qtd_concluidas", "qtd_entregas", 2)))
 
 
 def concentration_vs_grade(t: Tables, p: Params = Params(), threshold: float = 50) -> DataFrame:
@@ -254,8 +245,7 @@ def concentration_vs_grade(t: Tables, p: Params = Params(), threshold: float = 5
     grades = _grade_by_sigla(t, p).select("unidade_sigla", "media_nota_pt")
     return (share.join(grades, "unidade_sigla", "left")
             .select("unidade_sigla", "maior_proporcao_horas_perc",
-                    (F.col("maior_proporcao_horas_perc") > threshold).alias("concentrada"), "media_nota_pt")
-            .orderBy(F.desc("maior_proporcao_horas_perc"), "unidade_sigla"))
+                    (F.col("maior_proporcao_horas_perc") > threshold).alias("concentrada"), "media_nota_pt"))
 
 
 def sole_owner_risk(t: Tables, p: Params = Params()) -> DataFrame:
@@ -278,8 +268,7 @@ def sole_owner_risk(t: Tables, p: Params = Params()) -> DataFrame:
             .select("unidade_sigla", F.col("usuario_id").alias("id_servidor"), "nome_servidor",
                     "qtd_entregas_exclusivas",
                     rounded_ratio("alocacao", F.lit(ALLOCATION_SCALE), 2).alias("horas_exclusivas"),
-                    F.coalesce(F.col("posicao_relativa_media") == workload.ABOVE, F.lit(False)).alias("sobrecarregado"))
-            .orderBy("unidade_sigla", F.desc("qtd_entregas_exclusivas"), "id_servidor"))
+                    F.coalesce(F.col("posicao_relativa_media") == workload.ABOVE, F.lit(False)).alias("sobrecarregado")))
 
 
 def consistency_report(t: Tables, p: Params = Params()) -> DataFrame:
@@ -313,5 +302,4 @@ def consistency_report(t: Tables, p: Params = Params()) -> DataFrame:
                      (_hundredths("score_atingimento_perc") >= _hundredths("taxa_cumprimento_perc") - 1)
                      .alias("score_maior_taxa"),
                      (F.col("total_cadastradas") >= F.col("c_total")).alias("cadastradas_maior_ciclo"),
-                     "horas_batem", "proporcoes_ate_100", "histograma_completo")
-            .orderBy("unidade_sigla"))
+                     "horas_batem", "proporcoes_ate_100", "histograma_completo"))

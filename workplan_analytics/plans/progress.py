@@ -41,8 +41,7 @@ def delivery_progress_as_of(t: Tables, as_of: dt.date = dt.date(2025, 6, 30)) ->
     return (recs.groupBy("plano_entrega_entrega_id")
             .agg(_winner().alias("w"), F.count(F.lit(1)).alias("registros"))
             .select("plano_entrega_entrega_id", F.col("w.data_progresso").alias("data_progresso"),
-                    F.col("w.progresso_realizado").alias("progresso_realizado"), "registros")
-            .orderBy("plano_entrega_entrega_id"))
+                    F.col("w.progresso_realizado").alias("progresso_realizado"), "registros"))
 
 
 def applicable_progress(t: Tables) -> DataFrame:

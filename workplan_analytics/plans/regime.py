@@ -26,8 +26,7 @@ def regime_share(t: Tables, p: Params = Params()) -> DataFrame:
     counts = (_staffed_plans(t, p).groupBy("modalidade")
               .agg(F.count_distinct("usuario_id").alias("total_servidores")))
     total = F.sum("total_servidores").over(Window.partitionBy())
-    return (counts.withColumn("proporcao_perc", pct("total_servidores", total))
-            .orderBy(F.desc("total_servidores"), "modalidade"))
+    return (counts.withColumn("proporcao_perc", pct("total_servidores", total)))
 
 
 def regime_share_by_unit(t: Tables, p: Params = Params()) -> DataFrame:
@@ -42,8 +41,7 @@ def regime_share_by_unit(t: Tables, p: Params = Params()) -> DataFrame:
                    F.count_distinct("usuario_id").alias("total_servidores")))
     total = F.sum("total_servidores").over(Window.partitionBy("unidade_sigla"))
     return (counts.withColumn("proporcao_na_unidade_perc", pct("total_servidores", total))
-            .select("unidade_sigla", "unidade_nome", "modalidade", "total_servidores", "proporcao_na_unidade_perc")
-            .orderBy("unidade_sigla", F.desc("total_servidores"), "modalidade"))
+            .select("unidade_sigla", "unidade_nome", "modalidade", "total_servidores", "proporcao_na_unidade_perc"))
 
 
 def regime_share_latest(t: Tables, p: Params = Params()) -> DataFrame:
@@ -59,8 +57,7 @@ def regime_share_latest(t: Tables, p: Params = Params()) -> DataFrame:
               .select(F.col("m.modalidade").alias("modalidade")))
     counts = latest.groupBy("modalidade").agg(F.count(F.lit(1)).alias("total_servidores"))
     total = F.sum("total_servidores").over(Window.partitionBy())
-    return (counts.withColumn("proporcao_perc", pct("total_servidores", total))
-            .orderBy(F.desc("total_servidores"), "modalidade"))
+    return (counts.withColumn("proporcao_perc", pct("total_servidores", total)))
 
 
 def regime_share_headcount(t: Tables, p: Params = Params()) -> DataFrame:
@@ -71,8 +68,7 @@ def regime_share_headcount(t: Tables, p: Params = Params()) -> DataFrame:
     people = plans.agg(F.count_distinct("usuario_id").alias("_people"))
     return (counts.crossJoin(people)
             .withColumn("proporcao_perc", pct("total_servidores", "_people"))
-            .drop("_people")
-            .orderBy(F.desc("total_servidores"), "modalidade"))
+            .drop("_people"))
 
 
 def regime_share_approx(t: Tables, p: Params = Params(), rsd: float = 0.01) -> DataFrame:
@@ -81,8 +77,7 @@ def regime_share_approx(t: Tables, p: Params = Params(), rsd: float = 0.01) -> D
     counts = (_staffed_plans(t, p).groupBy("modalidade")
               .agg(F.approx_count_distinct("usuario_id", rsd).cast("bigint").alias("total_servidores")))
     total = F.sum("total_servidores").over(Window.partitionBy())
-    return (counts.withColumn("proporcao_perc", pct("total_servidores", total))
-            .orderBy(F.desc("total_servidores"), "modalidade"))
+    return (counts.withColumn("proporcao_perc", pct("total_servidores", total)))
 
 
 # ---------------------------------------------------------------- audits
@@ -90,7 +85,7 @@ def regime_share_approx(t: Tables, p: Params = Params(), rsd: float = 0.01) -> D
 
 def regime_catalog(t: Tables) -> DataFrame:
     """Every regime row, deleted or not, names exactly as stored."""
-    return t.tm.select("id", "nome", "descricao").orderBy("nome", "id")
+    return t.tm.select("id", "nome", "descricao")
 
 
 def regime_fill_rate(t: Tables) -> DataFrame:
@@ -106,8 +101,7 @@ def regime_fill_rate(t: Tables) -> DataFrame:
 def plans_by_regime(t: Tables) -> DataFrame:
     """Live plans per regime name, no period test."""
     return (regime_name(t, live_plans(t)).groupBy("modalidade")
-            .agg(F.count(F.lit(1)).alias("total_planos"))
-            .orderBy(F.desc("total_planos"), "modalidade"))
+            .agg(F.count(F.lit(1)).alias("total_planos")))
 
 
 def regime_fill_by_unit(t: Tables, low: float = 80.0, critical: float = 50.0) -> DataFrame:
@@ -122,5 +116,4 @@ def regime_fill_by_unit(t: Tables, low: float = 80.0, critical: float = 50.0) ->
     share = pct("com_modalidade", "total_planos", 1)
     return (agg.withColumn("perc_preenchido", share)
             .withColumn("abaixo_80", F.col("perc_preenchido") < F.lit(low))
-            .withColumn("abaixo_50", F.col("perc_preenchido") < F.lit(critical))
-            .orderBy("perc_preenchido", "unidade_sigla"))
+            .withColumn("abaixo_50", F.col("perc_preenchido") < F.lit(critical)))

@@ -69,5 +69,5 @@ def result_export(t: Tables, p: Params, root: str) -> DataFrame:
     """Exports delivery completion as a spreadsheet-ready CSV under ``root``
     and returns the file read back with every column as text."""
     df = execution.delivery_completion(t, p)
-    folder = publish_csv(df, root, COMPLETION_DECIMALS)
+    folder = publish_csv(df.orderBy(F.desc("taxa_cumprimento_perc"), "unidade_sigla"), root, COMPLETION_DECIMALS)
     return read_csv_as_text(t.spark, folder, df.columns)

@@ -69,15 +69,13 @@ def _employee_workload(t: Tables, p: Params, keep_idle: bool) -> DataFrame:
 def workload_distribution(t: Tables, p: Params = Params()) -> DataFrame:
     """Distinct deliveries per employee within each unit acronym, against the
     acronym's mean (rounded to 2 decimals)."""
-    return _employee_workload(t, p, keep_idle=False).orderBy(
-        "unidade_sigla", F.desc("qtd_entregas_por_servidor"), "nome_servidor", "id_servidor")
+    return _employee_workload(t, p, keep_idle=False)
 
 
 def workload_with_idle(t: Tables, p: Params = Params()) -> DataFrame:
     """``workload_distribution`` keeping employees whose plans have no
     linked delivery, counted as zero, also in the mean."""
-    return _employee_workload(t, p, keep_idle=True).orderBy(
-        "unidade_sigla", F.desc("qtd_entregas_por_servidor"), "nome_servidor", "id_servidor")
+    return _employee_workload(t, p, keep_idle=True)
 
 
 def delivery_owners(t: Tables, p: Params) -> DataFrame:
@@ -100,8 +98,7 @@ def responsibility_degree(t: Tables, p: Params = Params()) -> DataFrame:
                  F.min("unidade_nome").alias("_nome")))
     name = F.min("_nome").over(Window.partitionBy("unidade_sigla"))
     return (hist.withColumn("unidade_nome", name)
-            .select("unidade_sigla", "unidade_nome", "tamanho_grupo_responsavel", "total_entregas_na_categoria")
-            .orderBy("unidade_sigla", "tamanho_grupo_responsavel"))
+            .select("unidade_sigla", "unidade_nome", "tamanho_grupo_responsavel", "total_entregas_na_categoria"))
 
 
 def top_loaded_employees(t: Tables, k: int = 20) -> DataFrame:
@@ -130,8 +127,7 @@ def effort_fill_by_unit(t: Tables) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("forca_trabalho") > 0).alias("filled")))
     agg = (with_unit(per_unit, t).groupBy("unidade_sigla")
            .agg(F.sum("n").alias("total_vinculos"), F.sum("filled").alias("com_forca_trabalho")))
-    return (agg.withColumn("perc_preenchido", pct("com_forca_trabalho", "total_vinculos", 1))
-            .orderBy("perc_preenchido", "unidade_sigla"))
+    return (agg.withColumn("perc_preenchido", pct("com_forca_trabalho", "total_vinculos", 1)))
 
 
 def overallocated_plans(t: Tables, p: Params = Params(), limit_pct: int = 100) -> DataFrame:
@@ -144,8 +140,7 @@ def overallocated_plans(t: Tables, p: Params = Params(), limit_pct: int = 100) -
                 .filter(F.col("total_forca_trabalho") > F.lit(limit_pct)))
     return (with_unit(per_plan, t)
             .select("plano_trabalho_id", "usuario_id", "unidade_sigla", "qtd_vinculos", "qtd_entregas",
-                    "total_forca_trabalho")
-            .orderBy(F.desc("total_forca_trabalho"), "plano_trabalho_id"))
+                    "total_forca_trabalho"))
 
 
 def duplicate_links(t: Tables) -> DataFrame:
@@ -157,8 +152,7 @@ def duplicate_links(t: Tables) -> DataFrame:
     return (rows.groupBy("plano_trabalho_id", "plano_entrega_entrega_id")
             .agg(F.sum("n").alias("qtd_linhas"), F.count(F.lit(1)).alias("qtd_ids"),
                  F.sum(F.coalesce("forca_trabalho", F.lit(0))).cast("decimal(20,2)").alias("soma_forca_trabalho"))
-            .filter(F.col("qtd_linhas") > 1)
-            .orderBy(F.desc("qtd_linhas"), "plano_trabalho_id", "plano_entrega_entrega_id"))
+            .filter(F.col("qtd_linhas") > 1))
 
 
 def employee_reregistrations(t: Tables) -> DataFrame:
@@ -175,8 +169,7 @@ def employee_reregistrations(t: Tables) -> DataFrame:
                .agg(F.sort_array(F.collect_list("id")).alias("ids"),
                     F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("qtd_planos")))
     return (groups.join(per_reg, "matricula")
-            .select("matricula", "qtd_ids", "ids", "nomes_distintos", "qtd_planos")
-            .orderBy(F.desc("qtd_ids"), "matricula"))
+            .select("matricula", "qtd_ids", "ids", "nomes_distintos", "qtd_planos"))
 
 
 # ---------------------------------------------------------------- audits
@@ -213,8 +206,7 @@ def plans_by_year(t: Tables) -> DataFrame:
     """Live work plans per start year."""
     return (t.pt.filter(F.col("deleted_at").isNull() & F.col("data_inicio").isNotNull())
             .groupBy(F.year("data_inicio").cast("int").alias("ano_inicio"))
-            .agg(F.count(F.lit(1)).alias("total_planos_ativos"))
-            .orderBy(F.desc("ano_inicio")))
+            .agg(F.count(F.lit(1)).alias("total_planos_ativos")))
 
 
 def active_work_plans(t: Tables) -> DataFrame:

@@ -59,4 +59,4 @@ def evaluation_stream_grades(t: Tables, source: str, root: str, max_files_per_tr
     agg = IncrementalAggregate(spark, root, FACT_SCHEMA, ["mes"], ["unidade_id", "mes"],
                                evaluation_facts(t), monthly_grades)
     agg.run(stream)
-    return agg.result(RESULT_SCHEMA).orderBy("unidade_id", "mes")
+    return agg.result(RESULT_SCHEMA)

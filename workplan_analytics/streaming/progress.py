@@ -49,4 +49,4 @@ def progress_stream_daily(spark: SparkSession, source: str, root: str, max_files
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     agg = progress_aggregate(spark, root)
     agg.run(stream)
-    return agg.result(RESULT_SCHEMA).orderBy("dia")
+    return agg.result(RESULT_SCHEMA)
