@@ -62,13 +62,18 @@ def regime_share_latest(t: Tables, p: Params = Params()) -> DataFrame:
 
 def regime_share_headcount(t: Tables, p: Params = Params()) -> DataFrame:
     """Share of the cycle's distinct employees who had a plan in each regime;
-    shares may total more than 100."""
+    shares may total more than 100.
+
+    One rollup gives the distinct count per regime and over all regimes; the
+    grand-total row is read back with a window over the few result rows.
+    """
     plans = _staffed_plans(t, p)
-    counts = plans.groupBy("modalidade").agg(F.count_distinct("usuario_id").alias("total_servidores"))
-    people = plans.agg(F.count_distinct("usuario_id").alias("_people"))
-    return (counts.crossJoin(people)
+    rolled = (plans.rollup("modalidade")
+              .agg(F.count_distinct("usuario_id").alias("total_servidores"), F.grouping_id().alias("_g")))
+    people = F.max(F.when(F.col("_g") == 1, F.col("total_servidores"))).over(Window.partitionBy())
+    return (rolled.withColumn("_people", people).filter(F.col("_g") == 0)
             .withColumn("proporcao_perc", pct("total_servidores", "_people"))
-            .drop("_people"))
+            .select("modalidade", "total_servidores", "proporcao_perc"))
 
 
 def regime_share_approx(t: Tables, p: Params = Params(), rsd: float = 0.01) -> DataFrame:
