@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workplan_analytics.params import Params
 from workplan_analytics.plans import evaluation, execution, hours, regime, workload
+from workplan_analytics.plans import insights
+from workplan_analytics.plans import audits, forecast, hierarchy, progress, reports
+from workplan_analytics.session import shared_run_folder
+from workplan_analytics.sources.ingest import snapshot_ingest as _ingest
+from workplan_analytics.streaming import evaluations as _ev_stream
+from workplan_analytics.streaming import progress as _prog_stream
 from workplan_analytics.sources.tables import Tables
 
 
@@ -249,8 +255,6 @@ def grade_distribution(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Combined diagnostics
-from workplan_analytics.plans import insights  # noqa: E402
-
 
 def execution_diagnosis(spark: SparkSession, path: str) -> DataFrame:
     return insights.execution_diagnosis(_t(spark, path), Params())
@@ -301,11 +305,6 @@ def consistency_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Hierarchy, progress history, snapshot audits and publication
-from workplan_analytics.plans import audits, forecast, hierarchy, progress, reports  # noqa: E402
-from workplan_analytics.session import shared_run_folder  # noqa: E402
-from workplan_analytics.sources.ingest import snapshot_ingest as _ingest  # noqa: E402
-from workplan_analytics.streaming import evaluations as _ev_stream  # noqa: E402
-from workplan_analytics.streaming import progress as _prog_stream  # noqa: E402
 
 
 def unit_hierarchy_paths(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Independent SQL statements of what some queries return, written for
 DuckDB over the snapshot tables registered as views under their own names.
-They are the reference the test-suite compares the Spark queries with; each
+The test-suite compares the Spark queries with them; each
 lives beside its query's module as ``plans/<query>.sql``."""
 
 from __future__ import annotations
