@@ -9,9 +9,12 @@ ones first; one that fits nowhere is cut to fill the emptiest sequence.
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -25,57 +28,69 @@ SEQUENCE_TOKENS = 2048
 #: Tokens packed together: more leave no less padding, but need more memory.
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
+#: Marks the end of a word; no UTF-8 text has this byte.
+WORD_END = b"\xff"
 #: Cost of a document of n tokens: n for the layers, n * n / this for attention.
 ATTENTION_SCALE = 4096
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
-class WordEncoder:
-    """Token ids of texts for vocabularies that drop white space, where every
-    word is encoded on its own. Words already seen are looked up; ``room``
-    bounds how many are remembered."""
+class WordIds(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers, for
+    vocabularies that drop white space and so encode every word on its own.
 
-    def __init__(self, tokenizer_json: str, room: int = 400_000):
+    Words are encoded when first asked for and remembered, up to ``room`` of
+    them. Punctuation after a word is encoded apart, as the vocabulary does.
+    Words of letters take the vocabulary's merges straight from tiktoken, which
+    gives the same ids several times faster.
+    """
+
+    def __init__(self, tokenizer_json: str, room: int = 600_000):
+        super().__init__()
         from tokenizers import Tokenizer
 
+        self.room = room
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.room = room
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, as little-endian unsigned 32-bit numbers."""
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = {w for w in words if w not in self.known}
-            if new:
-                if len(self.known) > self.room:
-                    self.known.clear()
-                    new = set(words)
-                self._learn(new)
-            known = self.known
-            yield np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-
-    def _learn(self, new: set[str]) -> None:
-        """Most new words are known ones with a capital letter or with a comma
-        or full stop, which is a token of its own; only the rest are encoded."""
-        known, stem_of, unseen = self.known, {}, []
-        for w in new:
-            stem = w.lower() if w.isascii() else w
-            end = stem[-1:] if stem[-1:] in (".", ",") and stem[-2:-1].isalpha() else ""
-            stem_of[w] = stem, end = stem[:len(stem) - len(end)], end
-            unseen += [x for x in (stem, end) if x not in known]
-        unseen = list(dict.fromkeys(unseen))
-        for w, e in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        for w, (stem, end) in stem_of.items():
-            known[w] = known[stem] + known[end]
+        self.merge = _merger(json.loads(tokenizer_json)["model"])
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) > self.room:
+            self.clear()
+        plain = word.lower()
+        if plain.isalpha() and (plain.isascii() or ("\u03a3" not in word and unicodedata.is_normalized("NFC", word))):
+            ids = self[plain] if plain != word else np.array(self.merge(plain.encode() + WORD_END), "<u4").tobytes()
+        elif (stem := word.rstrip(punctuation)).isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
+
+
+def _merger(model: dict) -> Callable[[bytes], list[int]]:
+    """tiktoken's encoder for the same merges: it joins the neighbours whose
+    union has the lowest id, which is the order of the merges here."""
+    from tiktoken import Encoding
+
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    ranks = {}
+    for token, i in model["vocab"].items():
+        letters = token.removesuffix("</w>")
+        if all(c in byte_of for c in letters):
+            ranks[bytes(byte_of[c] for c in letters) + WORD_END * (letters != token)] = i
+    return Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
 
 
 @cache
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python process, kept between tasks."""
-    return WordEncoder(tokenizer_json)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One table per Python process, kept between tasks."""
+    return WordIds(tokenizer_json)
 
 
 def sequence_rooms(tokens: int, size: int = SEQUENCE_TOKENS) -> np.ndarray:
@@ -122,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = word_encoder(tokenizer_json)
+        known = word_ids(tokenizer_json)
         next_sequence = TaskContext.get().partitionId() << 33
         block: list[tuple[object, np.ndarray]] = []
 
@@ -137,7 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
 
         waiting = 0
         for batch in batches:
-            for key, ids in zip(batch["id"], encoder.encode(batch["text"].fillna("").tolist())):
+            for key, text in zip(batch["id"], batch["text"]):
+                ids = known.encode(text or "")
                 block.append((key, np.append(ids, np.uint32(end_id)).astype("<u4")))
                 waiting += len(ids) + 1
                 if waiting >= block_tokens:
