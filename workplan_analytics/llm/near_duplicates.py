@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +65,20 @@ class Signer:
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id, n_shingles, digest, bands``; equal sets have equal digests."""
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signer = Signer()
         for batch in batches:
-            sets = [np.unique(np.asarray(h, np.int64).view(np.uint64)) for h in batch["hashes"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                "digest": [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "bands": [signer.keys(s) if len(s) else None for s in sets]})
+            hashes = batch["hashes"]
+            values, ends = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.cumsum(hashes.value_lengths())
+            sets = [np.unique(h) for h in np.split(values, ends[:-1])] if len(ends) else []
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([signer.keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+            ], ["doc_id", "n_shingles", "digest", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", shingle_hashes(F.col("text"), size).alias("hashes")).mapInPandas(
+    return docs.select("doc_id", shingle_hashes(F.col("text"), size).alias("hashes")).mapInArrow(
         sign, f"doc_id {kind}, n_shingles long, digest binary, bands array<long>")
 
 

@@ -17,10 +17,11 @@ from functools import cache
 from string import punctuation
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from workplan_analytics.llm.storage import table
 
@@ -135,24 +136,28 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     columns are ignored; an empty table gives an empty result. Sequence ids are
     unique and depend on how the input is split into tasks.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    id_kind = docs.schema[id_col].dataType
+    id_type = to_arrow_type(id_kind)
+    names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer_json)
+        types = [id_type, *[pa.int64()] * 5, pa.binary()]
         next_sequence = TaskContext.get().partitionId() << 33
         block: list[tuple[object, np.ndarray]] = []
 
-        def packed() -> pd.DataFrame:
+        def packed() -> pa.RecordBatch:
             nonlocal next_sequence
             lengths = np.array([len(ids) for _, ids in block], np.int64)
             rows = [(block[d][0], s, n, lengths[d], next_sequence + q, o, block[d][1][s:s + n].tobytes())
                     for d, s, n, q, o in pack(lengths, size)]
             next_sequence = max(r[4] for r in rows) + 1
             block.clear()
-            return pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         waiting = 0
         for batch in batches:
-            for key, text in zip(batch["id"], batch["text"]):
+            for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
                 ids = known.encode(text or "")
                 block.append((key, np.append(ids, np.uint32(end_id)).astype("<u4")))
                 waiting += len(ids) + 1
@@ -162,9 +167,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
         if block:
             yield packed()
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"id {kind}, {PIECES}").withColumnRenamed("id", id_col)
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"id {id_kind.simpleString()}, {PIECES}").withColumnRenamed("id", id_col)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:

@@ -15,8 +15,10 @@ from math import log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from workplan_analytics.llm.storage import table
 
@@ -34,7 +36,7 @@ PUNCTUATION = ".,;:!?\"'()[]{}<>«»¿¡*#%&$|/\\=~`^"
 SPACED = re.compile(r"(?<!\w)\w(?:[ .*_-]\w){3,}(?!\w)")
 TRIPLE = re.compile(r"([^\W\d_])\1\1")
 #: Labelled documents that the classifier is fitted on, at most.
-FIT_ROWS = 20_000
+FIT_ROWS = 10_000
 THRESHOLD = 0.7
 WORDS_KEPT = 300_000
 
@@ -101,8 +103,8 @@ def restore(token: str, costs: np.ndarray) -> str:
 
 
 class Features:
-    """Features of words, remembered per process: the plain word and its first
-    4, 5 and 6 letters, which many inflected forms share."""
+    """Features of words: the plain word and its first 4 and 5 letters, which
+    its inflected forms share."""
 
     def __init__(self, costs: np.ndarray):
         self.costs = costs
@@ -115,7 +117,7 @@ class Features:
 
     def of_word(self, word: str) -> tuple[str, ...]:
         w = self.plain(word)
-        return (w + "$", *(w[:n] for n in (4, 5, 6) if len(w) >= n)) if len(w) > 2 else ()
+        return (w + "$", *(w[:n] for n in (4, 5) if len(w) >= n)) if len(w) > 2 else ()
 
     @staticmethod
     def tokens(text: str | None) -> set[str]:
@@ -145,31 +147,30 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int =
     return w
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on).
 
-    ``docs`` needs ``text``; ``labelled`` holds ``doc_id, text, toxic`` of the
+    ``docs`` needs ``doc_id, text``; ``labels`` holds ``doc_id, toxic`` of the
     documents to learn from, of which at most ``fit_rows``, by hash of the id,
     fit the classifier. The letter counts come from all of ``docs``. Null and
     empty texts get the score of a text without any evidence; without labels
     of both kinds every score is 0. Other columns pass through.
     """
     costs = letter_costs(letter_counts(docs))
-    sample = labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select(
-        "text", F.col("toxic").cast("int").alias("toxic")).persist()
+    chosen = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").persist()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features, seen = Features(costs), Counter()
+        features, seen = Features(costs), (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen.update({(f, toxic) for w in features.tokens(text) for f in features.of_word(w)})
-                seen["", toxic] += 1
-        yield pd.DataFrame([(f, t, n) for (f, t), n in seen.items()], columns=["feature", "toxic", "n"])
+                seen[toxic].update({f for w in features.tokens(text) for f in features.of_word(w)})
+                seen[toxic][""] += 1
+        yield pd.DataFrame([(f, t, n) for t in (0, 1) for f, n in seen[t].items()], columns=["feature", "toxic", "n"])
 
-    is_toxic = F.col("toxic") == 1
     counts = sample.mapInPandas(count, "feature string, toxic int, n long").groupBy("feature").agg(
-        F.coalesce(F.sum(F.when(is_toxic, F.col("n"))), F.lit(0)).alias("toxic"),
-        F.coalesce(F.sum(F.when(~is_toxic, F.col("n"))), F.lit(0)).alias("clean"))
+        F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("clean")).persist()
     totals = counts.where("feature = ''").first()
     if not totals or not totals.toxic or not totals.clean:
         return docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
@@ -191,14 +192,15 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROW
 
     known = sample.mapInPandas(evidence, "a double, b double, c double, d double, toxic int").toPandas().to_numpy(float)
     sample.unpersist()
+    counts.unpersist()
     weights = fit_logistic(known[:, :-1], known[:, -1])
     strength = {f: _strength(*n, n_toxic, n_clean) for f, n in lexicon.items()}
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, known_words = Features(costs), {}
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 tokens, found = features.tokens(text), []
                 if len(known_words) > WORDS_KEPT:
                     known_words.clear()
@@ -210,11 +212,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROW
                         found.append(s)
                 rows.append(_document_features(found, len(tokens)))
             z = np.c_[np.array(rows, float).reshape(-1, 4), np.ones(len(rows))] @ weights
-            yield batch.assign(score=1 / (1 + np.exp(-np.clip(z, -30, 30))))
+            yield batch.append_column("score", pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
 
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(kept).schema)
-    return docs.select(kept).mapInPandas(score, f"{fields}, score double").withColumn(
+    kept = docs.drop("score", "predicted")
+    return kept.mapInArrow(score, StructType([*kept.schema, StructField("score", DoubleType())])).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -223,13 +224,13 @@ def held_out() -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and label of the documents that the classifier may learn from."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out())
+def labels_to_learn(labels: DataFrame) -> DataFrame:
+    """The labels that the classifier may learn from."""
+    return labels.select("doc_id", "toxic").where(~held_out())
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    scored = score_toxicity(docs, labelled_documents(docs, table(spark, folder, "labels")))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+    return score_toxicity(docs, labels_to_learn(table(spark, folder, "labels"))).select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted")
