@@ -132,8 +132,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
                   & similar_size("x.n", "y.n")).select(
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = confirm(rest.join(pairs, ["a", "b"], "left_anti"), sets, similarity_pct)
-    found = components(spark, found.select("id", "component").union(more.select("a", "b")))
+    more = keep(spark, confirm(rest.join(pairs, ["a", "b"], "left_anti"), sets, similarity_pct), "more-links")
+    if not more.isEmpty():
+        found = components(spark, found.select("id", "component").union(more.select("a", "b")))
 
     grouped = copies.join(found, copies["first"] == found["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
