@@ -13,9 +13,10 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     ``links`` has two id columns, in any direction and with repeats; pairs of
     equal ids are ignored. In each round every node joins the neighbour (or
-    itself) that comes first in a new random order, and the links move to the
-    joined nodes. A star vanishes at once, and any graph is expected to lose a
-    constant share of its nodes, so the rounds grow with the logarithm of the
+    itself) that comes first, by id in the first round and in a new random
+    order in each later one, and the links move to the joined nodes. A star
+    around its smallest id vanishes at once, and any graph is expected to lose
+    a constant share of its nodes, so the rounds grow with the logarithm of the
     longest path. No node's neighbours are ever gathered in one place.
     """
     a, b = links.columns
@@ -23,8 +24,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     joined: DataFrame | None = None
     turn = 0
     while not edges.isEmpty():
-        def rank(node: str) -> Column:
-            return F.struct(F.xxhash64(node, F.lit(turn)).alias("order"), F.col(node).alias("node"))
+        def rank(node: str, turn: int = turn) -> Column:
+            return F.struct((F.xxhash64(node, F.lit(turn)) if turn else F.lit(0)).alias("order"), F.col(node).alias("node"))
 
         both = edges.union(edges.select("b", "a"))
         step = keep(spark, both.groupBy("a").agg(F.min(rank("b")).alias("first")).select(

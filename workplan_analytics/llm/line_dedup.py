@@ -61,7 +61,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -
     lines = keep(spark, docs.select("doc_id", hashes.alias("hashes")), "line-hashes")
     marks = lines.select("doc_id", F.inline(_fingerprints(F.col("hashes"), window)))
     place = F.struct("doc_id", "pos", "before", "after")
-    firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
+    # Written first, so that the join below can split a very common line over tasks.
+    firsts = keep(spark, marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(
+        "n > 1").select("hash", "first"), "first-places")
     later = marks.join(firsts, "hash").where(F.struct("doc_id", "pos") > F.struct("first.doc_id", "first.pos"))
     runs = later.select("doc_id", F.explode(F.sequence(
         F.col("pos") - _matching(F.col("before"), F.col("first.before"), window),

@@ -108,8 +108,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
 
     members = firsts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     centre = F.min_by("doc_id", F.xxhash64("doc_id", "bucket"))
-    shared = members.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = keep(spark, members.join(shared.select("bucket", "centre"), "bucket"), "buckets")
+    shared = keep(spark, members.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size")).where(
+        "size > 1").select("bucket", "centre"), "centres")
+    members = keep(spark, members.join(shared, "bucket"), "buckets")
 
     def similar_size(n: str, m: str) -> Column:
         return 100 * F.least(n, m) >= similarity_pct * F.greatest(n, m)
@@ -134,7 +135,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
         F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
     more = keep(spark, confirm(rest.join(pairs, ["a", "b"], "left_anti"), sets, similarity_pct), "more-links")
     if not more.isEmpty():
-        found = components(spark, found.select("id", "component").union(more.select("a", "b")))
+        of_a = found.select(F.col("id").alias("a"), F.col("component").alias("x"))
+        of_b = found.select(F.col("id").alias("b"), F.col("component").alias("y"))
+        between = more.join(of_a, "a", "left").join(of_b, "b", "left").select(F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y"))
+        wider = components(spark, between).select(F.col("id").alias("component"), F.col("component").alias("wider"))
+        singles = wider.select(F.col("component").alias("id"), "component").join(found, "id", "left_anti")
+        found = found.union(singles).join(wider, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
 
     grouped = copies.join(found, copies["first"] == found["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))

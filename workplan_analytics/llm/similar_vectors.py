@@ -147,7 +147,8 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
     # A leader is the first vector of some bucket and in no earlier one's ball.
     half = cos(acos(min_cosine) / 2) + 1e-9
     placed = buckets(codes, LEADER_TABLES, bits, seed=1)
-    firsts = placed.groupBy("bucket").agg(F.min(F.struct("id", "sketch")).alias("first"))
+    firsts = keep(spark, placed.groupBy("bucket").agg(F.min(F.struct("id", "sketch")).alias("first"), F.count("*").alias("size")).where(
+        "size > 1").select("bucket", "first"), "bucket-firsts")
     tries = placed.join(firsts, "bucket").where((F.col("id") > F.col("first.id")) & _close("sketch", "first.sketch", half)).select(
         F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
     near = keep(spark, exact_cosines(tries, codes, vectors, dims, half), "near-leaders")
@@ -161,8 +162,8 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
         "leader": F.coalesce("leader", "id"), "ball": F.coalesce("ball", F.lit(1).cast("long"))})
     placed = buckets(led, LINK_TABLES, bits, seed=2).repartition("bucket")
     largest = placed.groupBy("bucket").agg(F.min(F.struct((-F.col("ball")).alias("n"), "leader")).alias("top"), F.count("*").alias("size")).where("size > 1")
-    others = placed.join(largest, "bucket").where("leader != top.leader").select(
-        "bucket", F.col("id").alias("other"), F.col("sketch").alias("other_sketch"), F.col("leader").alias("other_leader"))
+    others = keep(spark, placed.join(largest, "bucket").where("leader != top.leader").select(
+        "bucket", F.col("id").alias("other"), F.col("sketch").alias("other_sketch"), F.col("leader").alias("other_leader")), "other-balls")
     tries = placed.join(others, "bucket").where(
         (F.col("leader") != F.col("other_leader")) & _close("sketch", "other_sketch", min_cosine)).select(
         F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
