@@ -57,7 +57,7 @@ def _matching(a: Column, b: Column, window: int) -> Column:
 def repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``repeats``, the sorted positions of lines that lie in a
     run which some earlier place (by document id, then position) also has."""
-    hashes = F.transform(lines_of(F.col("text")), lambda s: F.xxhash64(F.trim(s)))
+    hashes = F.transform(lines_of(F.col("text")), lambda s: F.xxhash64(F.trim(s, F.lit(" \t\n\x0b\x0c\r"))))
     lines = keep(spark, docs.select("doc_id", hashes.alias("hashes")), "line-hashes")
     marks = lines.select("doc_id", F.inline(_fingerprints(F.col("hashes"), window)))
     place = F.struct("doc_id", "pos", "before", "after")

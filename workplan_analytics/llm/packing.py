@@ -61,7 +61,7 @@ class WordIds(dict):
         plain = word.lower()
         if plain.isalpha() and (plain.isascii() or ("\u03a3" not in word and unicodedata.is_normalized("NFC", word))):
             ids = self[plain] if plain != word else np.array(self.merge(plain.encode() + WORD_END), "<u4").tobytes()
-        elif (stem := word.rstrip(punctuation)).isalpha():
+        elif (stem := word.rstrip(punctuation)) != word and stem.isalpha():
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()

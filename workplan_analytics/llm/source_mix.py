@@ -82,13 +82,13 @@ def repeat_to_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The documents as the mix takes them: one row per epoch, the last one cut
     after the words still needed. Needs unique ``doc_id``; documents that the
     mix does not take are absent."""
-    taken = mix.where("taken > 0").select("doc_id", "size", "taken")
-    epochs = F.transform(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1),
-                         lambda k: F.least(F.col("size"), F.col("taken") - k * F.col("size")))
-    rows = docs.join(taken, "doc_id").withColumn("take", F.explode(epochs))
+    size, taken = F.col("__size"), F.col("__taken")
+    wanted = mix.where("taken > 0").select("doc_id", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    epochs = F.transform(F.sequence(F.lit(0), F.ceil(taken / size) - 1), lambda k: F.least(size, taken - k * size))
+    rows = docs.join(wanted, "doc_id").withColumn("__take", F.explode(epochs))
     spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.concat_ws("", F.slice(spaced, F.lit(1), F.col("take").cast("int")))
-    text = F.when(F.col("take") == F.col("size"), F.col("text")).otherwise(cut)
+    cut = F.concat_ws("", F.slice(spaced, F.lit(1), F.col("__take").cast("int")))
+    text = F.when(F.col("__take") == size, F.col("text")).otherwise(cut)
     return rows.withColumn("text", text).select(docs.columns)
 
 
