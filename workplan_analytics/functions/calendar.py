@@ -1,8 +1,9 @@
 """Business-day calendar of a period and business days of clipped intervals.
 
 A business day is a weekday that is not one of the fixed national holidays
-below, nor a caller-supplied extra holiday. The calendar covers only the
-period, so it has at most ``MAX_PERIOD_DAYS`` rows and is safe to broadcast.
+below, nor a caller-supplied extra holiday. The calendar has one row per day
+of the period, so Spark knows its size and broadcasts it unless the period is
+extremely long.
 
 Business days of [lo, hi] inside the period come from two equi-lookups on
 the calendar's running count, ``through(hi) - before(lo)``, instead of a
@@ -60,8 +61,8 @@ def with_business_days(df: DataFrame, spark: SparkSession, p: Params,
     get a count of 0 or less; callers keep positive counts.
     """
     cal = business_calendar(spark, p, extra_holidays)
-    lo_side = F.broadcast(cal.select(F.col("dia").alias("_lo"), F.col("before").alias("_before")))
-    hi_side = F.broadcast(cal.select(F.col("dia").alias("_hi"), F.col("through").alias("_through")))
+    lo_side = cal.select(F.col("dia").alias("_lo"), F.col("before").alias("_before"))
+    hi_side = cal.select(F.col("dia").alias("_hi"), F.col("through").alias("_through"))
     clipped = (df
                .withColumn("_lo", F.greatest(F.to_date(F.col(start)), F.lit(p.start)))
                .withColumn("_hi", F.least(F.to_date(F.col(end)), F.lit(p.end))))

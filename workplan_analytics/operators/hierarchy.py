@@ -25,7 +25,7 @@ def parent_edges(units: DataFrame) -> DataFrame:
             .join(ids, "parent", "left_semi"))
 
 
-def ancestor_pairs(units: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestor_pairs(units: DataFrame) -> DataFrame:
     """(node, anc, dist): every unit reachable upwards from ``node``,
     including the node itself at distance 0, each pair once with its
     shortest distance."""
@@ -34,9 +34,7 @@ def ancestor_pairs(units: DataFrame, max_rounds: int | None = None) -> DataFrame
     edges = parent_edges(units).checkpoint()
     seen = units.select(F.col("id").alias("node"), F.col("id").alias("anc"), F.lit(0).alias("dist")).checkpoint()
     frontier = seen
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
+    while True:
         step = (frontier.join(edges, frontier["anc"] == edges["child"])
                 .select("node", F.col("parent").alias("anc"), (F.col("dist") + 1).alias("dist")))
         new = step.join(seen, ["node", "anc"], "left_anti").checkpoint()

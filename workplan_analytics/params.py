@@ -5,10 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-# Longest period accepted: the business-day calendar is materialised per
-# period and broadcast, so its size must stay bounded.
-MAX_PERIOD_DAYS = 366 * 50
-
 
 @dataclass(frozen=True)
 class Params:
@@ -28,8 +24,6 @@ class Params:
     def __post_init__(self) -> None:
         if self.start > self.end:
             raise ValueError(f"period start {self.start} is after its end {self.end}")
-        if (self.end - self.start).days + 1 > MAX_PERIOD_DAYS:
-            raise ValueError("period longer than the supported calendar")
         if self.hours_per_day < 0:
             raise ValueError("hours_per_day must not be negative")
 

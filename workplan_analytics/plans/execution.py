@@ -227,7 +227,7 @@ def unstaffed_deliveries(t: Tables, p: Params = Params()) -> DataFrame:
     plans = plans_in_period(t, p).select("plano_trabalho_id")
     staffed = (t.pte.filter(F.col("plano_entrega_entrega_id").isNotNull())
                .join(plans, t.pte["plano_trabalho_id"] == plans["plano_trabalho_id"], "left_semi")
-               .select(F.col("plano_entrega_entrega_id").alias("id_entrega")))
+               .select(F.col("plano_entrega_entrega_id").alias("id_entrega")).distinct())
     return (candidates.join(staffed, "id_entrega", "left_anti")
             .select("id_entrega", "unidade_sigla", delivery_name().alias("nome_entrega"),
                     F.coalesce(valid_target(), F.lit(False)).alias("valida")))

@@ -32,11 +32,12 @@ def _winner() -> F.Column:
 def delivery_progress_as_of(t: Tables, as_of: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
     """Each delivery's progress as known at the end of ``as_of``: records
     dated up to that day and recorded before the next day."""
-    next_day = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    # As text: a Python datetime would be moved by the driver's time zone.
+    next_day = F.lit((as_of + dt.timedelta(days=1)).isoformat()).cast("timestamp_ntz")
     recs = (usable_records(t)
             .filter(F.col("plano_entrega_entrega_id").isNotNull()
                     & (F.to_date("data_progresso") <= F.lit(as_of))
-                    & (F.col("created_at") < F.lit(next_day).cast("timestamp_ntz")))
+                    & (F.col("created_at") < next_day))
             .dropDuplicates(["plano_entrega_entrega_id", "id"]))
     return (recs.groupBy("plano_entrega_entrega_id")
             .agg(_winner().alias("w"), F.count(F.lit(1)).alias("registros"))

@@ -55,12 +55,12 @@ def _employee_workload(t: Tables, p: Params, keep_idle: bool) -> DataFrame:
     per_emp = (triples.groupBy("unidade_sigla", "usuario_id")
                .agg(F.min("unidade_nome").alias("unidade_nome"),
                     F.count_distinct("entrega_id").alias("qtd_entregas_por_servidor")))
-    w = Window.partitionBy("unidade_sigla")
-    mean = rounded_ratio(F.sum("qtd_entregas_por_servidor").over(w), F.count(F.lit(1)).over(w), 2)
+    means = per_emp.groupBy(F.col("unidade_sigla").alias("_sigla")).agg(
+        rounded_ratio(F.sum("qtd_entregas_por_servidor"), F.count(F.lit(1)), 2).alias("media_entregas_por_servidor_unidade"))
     q, m = F.col("qtd_entregas_por_servidor"), F.col("media_entregas_por_servidor_unidade")
     position = F.when(q > m, ABOVE).when(q < m, BELOW).otherwise(AT)
     return (with_employee(per_emp, t)
-            .withColumn("media_entregas_por_servidor_unidade", mean)
+            .join(means, F.col("unidade_sigla").eqNullSafe(F.col("_sigla")))
             .withColumn("posicao_relativa_media", position)
             .select("unidade_sigla", "unidade_nome", F.col("usuario_id").alias("id_servidor"), "nome_servidor",
                     "qtd_entregas_por_servidor", "media_entregas_por_servidor_unidade", "posicao_relativa_media"))

@@ -18,7 +18,10 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "escape": '"',
 }
+# Reading tells an empty text (quoted) from NULL by a mark that no text holds.
+_EMPTY = "\x00"
 
 
 def spreadsheet_columns(df: DataFrame, decimals: dict[str, int] | None = None) -> DataFrame:
@@ -65,7 +68,8 @@ def publish_csv(df: DataFrame, root: str, decimals: dict[str, int] | None = None
 def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Reads an exported CSV back with every column as a string."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    text = spark.read.options(**{**_CSV_OPTIONS, "emptyValue": _EMPTY, "multiLine": "true"}).schema(schema).csv(path)
+    return text.select([F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def export(df: DataFrame, path: str, fmt: str = "parquet") -> None:

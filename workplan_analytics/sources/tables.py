@@ -51,12 +51,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
-# Conformed reads per (application, folder, format, table). A snapshot folder
-# is immutable once written, so within one application a table's file
-# listing and schema check are done once and shared by every query.
-_READS: dict[tuple[str, str, str, str], DataFrame] = {}
-
-
 class Tables:
     """Named access to the snapshot tables, read on first use.
 
@@ -88,9 +82,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in TABLE_SCHEMAS:
             raise KeyError(name)
-        key = (self.spark.sparkContext.applicationId, self.path or "", self.fmt, name)
-        if name not in self._frames and self.path is not None and key in _READS:
-            self._frames[name] = _READS[key]
         if name not in self._frames:
             reader = self.spark.read
             if self.fmt == "parquet":
@@ -100,8 +91,6 @@ class Tables:
             else:
                 df = reader.format(self.fmt).load(self.table_path(name))
             self._frames[name] = conform(df, name)
-            if self.path is not None:
-                _READS[key] = self._frames[name]
         return self._frames[name]
 
     # Short names used throughout the queries.

@@ -68,15 +68,19 @@ class IncrementalAggregate:
         empty = self.spark.createDataFrame([], self.fact_schema)
         empty.write.mode("append").partitionBy(*self.key_cols, BATCH).parquet(self.store_path)
 
+    @staticmethod
+    def _match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+        """Semi or anti join on ``cols`` in which NULL keys are equal."""
+        other = right.select([F.col(c).alias(f"_{c}") for c in cols])
+        return left.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols], how)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         facts = self.facts(batch).dropDuplicates(self.key_cols + ["id"])
         touched = facts.select(*self.key_cols).distinct()
-        prior = (self._store().filter(F.col(BATCH) < batch_id)
-                 .join(touched, self.key_cols, "left_semi").select(*self.key_cols, "id"))
-        new = facts.join(prior, self.key_cols + ["id"], "left_anti").withColumn(BATCH, F.lit(batch_id).cast("long"))
+        prior = self._match(self._store().filter(F.col(BATCH) < batch_id), touched, self.key_cols, "left_semi")
+        new = self._match(facts, prior, self.key_cols + ["id"], "left_anti").withColumn(BATCH, F.lit(batch_id).cast("long"))
         new.write.mode("append").partitionBy(*self.key_cols, BATCH).parquet(self.store_path)
-        current = (self._store().filter(F.col(BATCH) <= batch_id)
-                   .join(touched, self.key_cols, "left_semi")
+        current = (self._match(self._store().filter(F.col(BATCH) <= batch_id), touched, self.key_cols, "left_semi")
                    .drop(BATCH).dropDuplicates(self.key_cols + ["id"]))
         (self.aggregate(current).withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(self.result_path))
