@@ -364,3 +364,15 @@ def evaluation_stream_grades(spark: SparkSession, path: str) -> DataFrame:
 
 def delivery_completion_forecast(spark: SparkSession, path: str) -> DataFrame:
     return forecast.delivery_completion_forecast(_t(spark, path), Params())
+
+
+def unit_rollup_grades(spark: SparkSession, path: str) -> DataFrame:
+    return hierarchy.unit_rollup_grades(_t(spark, path), Params())
+
+
+def delivery_progress_lag(spark: SparkSession, path: str) -> DataFrame:
+    return progress.delivery_progress_lag(_t(spark, path))
+
+
+def reference_audit(spark: SparkSession, path: str) -> DataFrame:
+    return audits.reference_audit(_t(spark, path))

@@ -1,5 +1,5 @@
 """Unit hierarchy: each unit's chain to its top unit, and delivery
-completion rolled up over each unit's subtree."""
+completion and grades rolled up over each unit's subtree."""
 
 from __future__ import annotations
 
@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workplan_analytics.functions.exact import pct
-from workplan_analytics.functions.predicates import live, overlaps
+from workplan_analytics.functions.predicates import band, live, overlaps
 from workplan_analytics.operators.hierarchy import ancestor_pairs
-from workplan_analytics.operators.populations import is_complete, live_deliveries, valid_target
+from workplan_analytics.operators.populations import (
+    grade_stats,
+    is_complete,
+    live_deliveries,
+    merge_grade_stats,
+    pt_evaluations,
+    valid_target,
+)
 from workplan_analytics.params import Params
+from workplan_analytics.plans.evaluation import GRADE_BANDS, GRADE_DEFAULT, mean_grade
 from workplan_analytics.sources.tables import Tables
 
 
@@ -52,3 +60,17 @@ def unit_subtree_completion(t: Tables, p: Params = Params()) -> DataFrame:
     return (rolled.join(units, rolled["anc"] == units["id"])
             .select(F.col("anc").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"), "entregas_validas",
                     "entregas_concluidas", pct("entregas_concluidas", "entregas_validas", 2).alias("taxa_cumprimento_perc")))
+
+
+def unit_rollup_grades(t: Tables, p: Params = Params()) -> DataFrame:
+    """Grade statistics of the cycle's work-plan evaluations for each unit
+    together with every unit below it. The mean is over evaluations, not over
+    units; units without any evaluation in their subtree are left out."""
+    per_unit = grade_stats(pt_evaluations(t, p), ["unidade_id"])
+    units = t.un.select("id", "sigla", "unidade_pai_id")
+    pairs = ancestor_pairs(units)
+    rolled = merge_grade_stats(per_unit.join(pairs, per_unit["unidade_id"] == pairs["node"]).drop("unidade_id"), ["anc"])
+    return (rolled.join(units, rolled["anc"] == units["id"]).withColumn("media_nota_pt", mean_grade())
+            .select(F.col("anc").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"),
+                    F.col("total").alias("total_avaliacoes_pt"), "media_nota_pt", *[f"qtd_nota_{k}" for k in range(1, 6)],
+                    band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT).alias("faixa_desempenho")))

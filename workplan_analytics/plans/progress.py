@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workplan_analytics.sources.tables import Tables
@@ -102,3 +102,31 @@ def upsert_progress(t: Tables, target: str) -> str:
     unmatched_progress(t).write.mode("errorifexists").parquet(f"{version}/quarentena")
     mark_complete(t.spark, version)
     return version
+
+
+def delivery_progress_lag(t: Tables) -> DataFrame:
+    """Days between a progress record's date and its recording, rounded up:
+    exact 50th, 95th and 99th percentiles and the maximum, overall and per unit
+    of the delivery plan (NULL where a record leads to none). They tell how
+    long a stream has to wait for late records.
+
+    Records are counted per delay first, so the percentiles come from a short
+    histogram, however many records a unit has."""
+    a_day = 24 * 3600 * 1_000_000
+    delay = F.ceil(F.timestamp_diff("MICROSECOND", F.col("data_progresso"), F.col("created_at")) / a_day).alias("dias")
+    counts = (t.prog.filter("deleted_at IS NULL AND data_progresso IS NOT NULL AND created_at IS NOT NULL")
+              .dropDuplicates(["id"]).groupBy("plano_entrega_entrega_id", delay).agg(F.count(F.lit(1)).alias("n")))
+    deliveries = t.pee.select(F.col("id").alias("_did"), "plano_entrega_id")
+    plans = t.pe.select(F.col("id").alias("_pid"), "unidade_id")
+    per_unit = (counts.join(deliveries, counts["plano_entrega_entrega_id"] == deliveries["_did"], "left")
+                .join(plans, F.col("plano_entrega_id") == F.col("_pid"), "left")
+                .groupBy(F.lit("unidade").alias("nivel"), "unidade_id", "dias").agg(F.sum("n").alias("n")))
+    overall = counts.groupBy(F.lit("geral").alias("nivel"), F.lit(None).cast("bigint").alias("unidade_id"), "dias").agg(
+        F.sum("n").alias("n"))
+    group = Window.partitionBy("nivel", "unidade_id")
+    ranked = (per_unit.unionByName(overall).withColumn("ate", F.sum("n").over(group.orderBy("dias")))
+              .withColumn("total", F.sum("n").over(group)))
+    return ranked.groupBy("nivel", "unidade_id").agg(
+        F.sum("n").alias("registros"),
+        *[F.min(F.when(100 * F.col("ate") >= q * F.col("total"), F.col("dias"))).alias(f"p{q}_dias") for q in (50, 95, 99)],
+        F.max("dias").alias("max_dias"))
