@@ -119,7 +119,7 @@ def exact_cosines(pairs: DataFrame, codes: DataFrame, vectors: DataFrame, dims:
         vectors.select(F.col("id").alias("b"), F.col("vector").alias("vb")), "b").select(
         "a", "b", "code", "factor", "vb").mapInArrow(estimate, f"a long, b long, vb {kind}")
     return likely.join(vectors.select(F.col("id").alias("a"), F.col("vector").alias("va")), "a").mapInArrow(
-        compute, "a long, b long")
+        compute, "a long, b long").distinct()
 
 
 def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -140,8 +140,8 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
     own = rows.select(id_col)
     if not n:
         return own.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(id_col), "kept": F.lit(True)})
-    vectors = vectors.where(F.size("vector") == dims).dropDuplicates(["id"])
-    codes = keep(spark, encode(vectors, dims), "vector-codes")
+    vectors = vectors.where(F.size("vector") == dims)
+    codes = keep(spark, encode(vectors.dropDuplicates(["id"]), dims), "vector-codes")
     bits = max(8, ceil(log2(n)) - 2)
 
     # A leader is the first vector of some bucket and in no earlier one's ball.
