@@ -3,8 +3,10 @@
 One hash per shingle fills all bins of a signature; empty bins borrow from a
 full one drawn at random for each bin. Bands of bins put similar documents into
 common buckets. A bucket of any size yields one candidate per member, against
-a centre, and full shingle sets confirm every link. Only where a bucket still
-joins different components are its other pairs compared.
+a centre, and full shingle sets confirm every link. Where a bucket still holds
+different components, its members are compared with a few more of it, drawn
+anew in each round, until a round joins nothing. So the pairs grow with the
+members of a bucket, not with their square.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from workplan_analytics.llm.text import let, lower_ascii, words
 #: chance of 0.999997, at 0.3 with one of 0.03.
 BANDS, ROWS = 42, 6
 SIMILARITY_PCT = 80
+#: Members of a bucket that the others are compared with in each later round.
+PARTNERS = 8
 
 
 def shingle_hashes(text: Column, size: int) -> Column:
@@ -91,6 +95,16 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame
         100 * F.col("common") >= similarity_pct * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
 
 
+def _merged(spark: SparkSession, found: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, component`` after ``links`` have joined some of the components."""
+    of_a = found.select(F.col("id").alias("a"), F.col("component").alias("x"))
+    of_b = found.select(F.col("id").alias("b"), F.col("component").alias("y"))
+    between = links.join(of_a, "a", "left").join(of_b, "b", "left").select(F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y"))
+    wider = components(spark, between).select(F.col("id").alias("component"), F.col("component").alias("wider"))
+    singles = wider.select(F.col("component").alias("id"), "component").join(found, "id", "left_anti")
+    return found.union(singles).join(wider, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5,
                     similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
@@ -124,23 +138,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     links = keep(spark, confirm(pairs, sets, similarity_pct), "links")
     found = keep(spark, components(spark, links), "components")
 
-    placed = members.join(found, members["doc_id"] == found["id"], "left").select(
-        "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where(
-        "low != high and size > 2").select("bucket")
-    open_members = keep(spark, placed.join(mixed, "bucket", "left_semi"), "open-buckets")
-    x, y = open_members.alias("x"), open_members.alias("y")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") < F.col("y.component"))
-                  & similar_size("x.n", "y.n")).select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-    more = keep(spark, confirm(rest.join(pairs, ["a", "b"], "left_anti"), sets, similarity_pct), "more-links")
-    if not more.isEmpty():
-        of_a = found.select(F.col("id").alias("a"), F.col("component").alias("x"))
-        of_b = found.select(F.col("id").alias("b"), F.col("component").alias("y"))
-        between = more.join(of_a, "a", "left").join(of_b, "b", "left").select(F.coalesce("x", "a").alias("x"), F.coalesce("y", "b").alias("y"))
-        wider = components(spark, between).select(F.col("id").alias("component"), F.col("component").alias("wider"))
-        singles = wider.select(F.col("component").alias("id"), "component").join(found, "id", "left_anti")
-        found = found.union(singles).join(wider, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
+    turn = 0
+    while True:
+        placed = keep(spark, members.join(found, members["doc_id"] == found["id"], "left").select(
+            "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "placed")
+        drawn = [F.min_by(F.struct("doc_id", "n", "component"), F.xxhash64("doc_id", "bucket", F.lit(turn * PARTNERS + k)))
+                 for k in range(PARTNERS)]
+        partners = keep(spark, placed.groupBy("bucket").agg(
+            F.array_distinct(F.array(*drawn)).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low != high").select("bucket", F.explode("drawn").alias("p")), "partners")
+        across = placed.join(partners, "bucket").where(
+            (F.col("component") != F.col("p.component")) & similar_size("n", "p.n")).select(
+            F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
+        more = keep(spark, confirm(across.join(pairs, ["a", "b"], "left_anti"), sets, similarity_pct), "more-links")
+        if more.isEmpty():
+            break
+        found = keep(spark, _merged(spark, found, more), "components")
+        turn += 1
 
     grouped = copies.join(found, copies["first"] == found["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
