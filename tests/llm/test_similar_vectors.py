@@ -1,7 +1,9 @@
+from math import acos, pi
+
 import numpy as np
 
 from tests.llm.test_components import smallest_reachable
-from workplan_analytics.llm.similar_vectors import similar_vectors
+from workplan_analytics.llm.similar_vectors import CODE_BITS, link_buckets, similar_vectors
 
 
 def test_links_match_brute_force(spark):
@@ -28,3 +30,12 @@ def test_odd_vectors(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in similar_vectors(spark, table).collect()}
     assert found == {**{i: (0, i, True) for i in range(1, 9)}, 1: (1, 1, True), 6: (1, 1, False)}
     assert similar_vectors(spark, table.limit(0)).count() == 0
+
+
+def test_large_tables_find_as_many_links():
+    rng = np.random.default_rng(4)
+    for n in (50_000, 30_000_000):
+        bits, tables = link_buckets(n, 0.9)
+        differs = rng.random((1_000, CODE_BITS - 64)) < acos(0.9) / pi
+        drawn = [rng.choice(CODE_BITS - 64, bits, replace=False) for _ in range(tables)]
+        assert np.any([~differs[:, at].any(1) for at in drawn], axis=0).mean() > 0.975

@@ -12,8 +12,9 @@ is counted, not compared.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from math import acos, ceil, cos, log2, sqrt
+from math import acos, ceil, comb, cos, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,14 @@ from workplan_analytics.llm.storage import keep, table
 
 MIN_COSINE = 0.9
 #: Bits of a code: 64 travel with every candidate, the others choose buckets.
-CODE_BITS = 256
-#: Buckets of each vector when looking for leaders, and for all other links.
-#: Of pairs at a cosine of 0.9 the second finds 94 percent, at 0.95 all but one in 2,000.
-LEADER_TABLES, LINK_TABLES = 10, 24
+CODE_BITS = 512
+#: Buckets of each vector when looking for leaders; those missed only cost time.
+LEADER_TABLES = 10
+#: Share of the links at exactly the least cosine that are expected to be found,
+#: whatever the size of the table; closer pairs are found more often. Each
+#: vector has at least and at most so many buckets for it.
+RECALL = 0.99
+LINK_TABLES, MOST_TABLES = 24, 1024
 #: Standard deviations an estimate may be off before a pair is dropped.
 CONFIDENCE = 4.5
 SEED = 11
@@ -42,6 +47,25 @@ def rotation(dims: int) -> np.ndarray:
     return q[:CODE_BITS, :dims] * sqrt(size / CODE_BITS)
 
 
+def link_buckets(n: int, min_cosine: float) -> tuple[int, int]:
+    """Bits of a bucket and number of tables for ``n`` vectors. Longer buckets
+    are missed more often, so they come with more tables."""
+    drawn, share = CODE_BITS - 64, acos(min_cosine) / pi
+    chance = [comb(drawn, d) * share ** d * (1 - share) ** (drawn - d) for d in range(drawn + 1)]
+
+    def found(tables: int) -> float:
+        return sum(c * (1 - (1 - comb(drawn - d, bits) / comb(drawn, bits)) ** tables) for d, c in enumerate(chance))
+
+    bits = bucket_bits(n)
+    while bits and found(MOST_TABLES) < RECALL:
+        bits -= 1
+    return bits, bisect_left(range(MOST_TABLES), RECALL, lo=LINK_TABLES, key=found) if bits else 1
+
+
+def bucket_bits(n: int) -> int:
+    return max(8, ceil(log2(n)) - 2)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Unit vectors in double precision."""
     values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
@@ -142,7 +166,8 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
         return own.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(id_col), "kept": F.lit(True)})
     vectors = vectors.where(F.size("vector") == dims)
     codes = keep(spark, encode(vectors.dropDuplicates(["id"]), dims), "vector-codes")
-    bits = max(8, ceil(log2(n)) - 2)
+    bits = bucket_bits(n)
+    link_bits, link_tables = link_buckets(n, min_cosine)
 
     # A leader is the first vector of some bucket and in no earlier one's ball.
     half = cos(acos(min_cosine) / 2) + 1e-9
@@ -160,7 +185,7 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
     # Links between balls: in a bucket, everything against all but its largest ball.
     led = codes.join(members, "id", "left").withColumns({
         "leader": F.coalesce("leader", "id"), "ball": F.coalesce("ball", F.lit(1).cast("long"))})
-    placed = buckets(led, LINK_TABLES, bits, seed=2).repartition("bucket")
+    placed = buckets(led, link_tables, link_bits, seed=2).repartition("bucket")
     largest = placed.groupBy("bucket").agg(F.min(F.struct((-F.col("ball")).alias("n"), "leader")).alias("top"), F.count("*").alias("size")).where("size > 1")
     others = keep(spark, placed.join(largest, "bucket").where("leader != top.leader").select(
         "bucket", F.col("id").alias("other"), F.col("sketch").alias("other_sketch"), F.col("leader").alias("other_leader")), "other-balls")
