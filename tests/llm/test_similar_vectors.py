@@ -39,3 +39,9 @@ def test_large_tables_find_as_many_links():
         differs = rng.random((1_000, CODE_BITS - 64)) < acos(0.9) / pi
         drawn = [rng.choice(CODE_BITS - 64, bits, replace=False) for _ in range(tables)]
         assert np.any([~differs[:, at].any(1) for at in drawn], axis=0).mean() > 0.975
+
+
+def test_each_length_is_compared_among_itself(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [2.0, 4.0, 6.0]), (3, [1.0, 2.0, 3.0, 0.0]), (4, [1.0, 2.0, 3.0, 0.1]), (5, [1.0] * 700)]
+    found = similar_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (0, 5)}

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from math import acos, ceil, comb, cos, log2, pi, sqrt
 
 import numpy as np
@@ -39,12 +40,21 @@ CONFIDENCE = 4.5
 SEED = 11
 
 
+@lru_cache(maxsize=4)
 def rotation(dims: int) -> np.ndarray:
-    """Rows of a random rotation of ``CODE_BITS`` (or more) dimensions, as far
-    as vectors of ``dims`` components, padded with zeros, need them."""
+    """``CODE_BITS`` rows of a random rotation of as many dimensions or more,
+    as far as vectors of ``dims`` components, padded with zeros, need them."""
     size = max(CODE_BITS, dims)
-    q, _ = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, size)))
-    return q[:CODE_BITS, :dims] * sqrt(size / CODE_BITS)
+    q, _ = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, CODE_BITS)))
+    return q.T[:, :dims] * sqrt(size / CODE_BITS)
+
+
+def _same_length(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each batch by the length of their vectors."""
+    for batch in batches:
+        lengths = batch[column].value_lengths().to_numpy()
+        for dims in np.unique(lengths):
+            yield int(dims), batch.filter(pa.array(lengths == dims))
 
 
 def link_buckets(n: int, min_cosine: float) -> tuple[int, int]:
@@ -78,25 +88,24 @@ def _signs(codes: pa.Array) -> np.ndarray:
     return np.unpackbits(words, axis=1, bitorder="little")
 
 
-def encode(vectors: DataFrame, dims: int) -> DataFrame:
-    """``id, code, factor`` of ``id, vector``."""
+def encode(vectors: DataFrame) -> DataFrame:
+    """``id, dims, code, factor`` of ``id, vector``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(dims).T
-        for batch in batches:
-            if batch.num_rows:
-                turned = _matrix(batch["vector"]) @ turn
-                codes = np.packbits(turned > 0, axis=1, bitorder="little").view(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    batch["id"], pa.array(list(codes), pa.list_(pa.int64())),
-                    pa.array(np.abs(turned).sum(1) / sqrt(CODE_BITS))], ["id", "code", "factor"])
+        for dims, batch in _same_length(batches, "vector"):
+            turned = _matrix(batch["vector"]) @ rotation(dims).T
+            codes = np.packbits(turned > 0, axis=1, bitorder="little").view(np.int64)
+            yield pa.RecordBatch.from_arrays([
+                batch["id"], pa.array(np.full(len(codes), dims)), pa.array(list(codes), pa.list_(pa.int64())),
+                pa.array(np.abs(turned).sum(1) / sqrt(CODE_BITS))], ["id", "dims", "code", "factor"])
 
-    return vectors.mapInArrow(run, "id long, code array<long>, factor double")
+    return vectors.mapInArrow(run, "id long, dims long, code array<long>, factor double")
 
 
 def buckets(codes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
-    """A row per vector and table: ``bucket`` (the table and ``bits`` drawn bits
-    of the code), 64 other bits as ``sketch``, and the columns besides ``code``."""
-    schema = codes.drop("code", "factor").schema
+    """A row per vector and table: ``bucket`` (the vector's length, the table and
+    ``bits`` drawn bits of the code), 64 other bits as ``sketch``, and the
+    columns besides the code's."""
+    schema = codes.drop("dims", "code", "factor").schema
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +114,9 @@ def buckets(codes: DataFrame, tables: int, bits: int, seed: int) -> DataFrame:
         for batch in batches:
             signs = _signs(batch["code"])
             sketch = pa.array(np.packbits(signs[:, :64], axis=1, bitorder="little").view(np.int64)[:, 0] if len(signs) else [], pa.int64())
+            first = batch["dims"].to_numpy() * tables
             for k, at in enumerate(drawn):
-                bucket = signs[:, at].astype(np.int64) @ (1 << np.arange(bits)) + (k << bits)
+                bucket = signs[:, at].astype(np.int64) @ (1 << np.arange(bits)) + (first + k << bits)
                 yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), sketch, *[batch[c] for c in names]], ["bucket", "sketch", *names])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
@@ -119,24 +129,21 @@ def _close(a: str, b: str, cosine: float) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= ceil(64 * share + CONFIDENCE * sqrt(64 * share * (1 - share)))
 
 
-def exact_cosines(pairs: DataFrame, codes: DataFrame, vectors: DataFrame, dims: int, min_cosine: float) -> DataFrame:
+def exact_cosines(pairs: DataFrame, codes: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The pairs ``a, b`` whose vectors have at least ``min_cosine``. A first
     pass reads the code of ``a`` and the vector of ``b`` and keeps the pairs
     whose estimate may reach it; only these are computed in full."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = rotation(dims).T
-        for batch in batches:
-            if batch.num_rows:
-                factor = batch["factor"].to_numpy()
-                value = ((_signs(batch["code"]) * 2.0 - 1) * (_matrix(batch["vb"]) @ turn)).sum(1) / sqrt(CODE_BITS) / factor
-                error = CONFIDENCE * np.sqrt(np.maximum(1 / factor ** 2 - 1, 0) / (min(dims, CODE_BITS) - 1 or 1))
-                yield batch.filter(pa.array(value + error >= min_cosine)).select(["a", "b", "vb"])
+        for dims, batch in _same_length(batches, "vb"):
+            factor = batch["factor"].to_numpy()
+            value = ((_signs(batch["code"]) * 2.0 - 1) * (_matrix(batch["vb"]) @ rotation(dims).T)).sum(1) / sqrt(CODE_BITS) / factor
+            error = CONFIDENCE * np.sqrt(np.maximum(1 / factor ** 2 - 1, 0) / (min(dims, CODE_BITS) - 1 or 1))
+            yield batch.filter(pa.array(value + error >= min_cosine)).select(["a", "b", "vb"])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                value = (_matrix(batch["va"]) * _matrix(batch["vb"])).sum(1)
-                yield batch.filter(pa.array(value >= min_cosine)).select(["a", "b"])
+        for _, batch in _same_length(batches, "va"):
+            value = (_matrix(batch["va"]) * _matrix(batch["vb"])).sum(1)
+            yield batch.filter(pa.array(value >= min_cosine)).select(["a", "b"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
     likely = pairs.join(codes.select(F.col("id").alias("a"), "code", "factor"), "a").join(
@@ -152,20 +159,19 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
 
     Two vectors are linked when their cosine is at least ``min_cosine``;
     ``n_links`` counts a vector's links, ``component_id`` is the smallest id
-    that links reach and ``kept`` marks that vector. Vectors that are null,
-    zero, of another length than the longest, or hold null or non-finite
-    components have no links. Ids are unique but for copies of rows, which
-    count once. Other columns are ignored.
+    that links reach and ``kept`` marks that vector. Vectors that are null or
+    zero, or hold null or non-finite components, have no links; others are
+    linked only to vectors of their own length. Ids are unique but for copies
+    of rows, which count once. Other columns are ignored.
     """
     value = F.col(vector_col)
     fine = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(value, lambda x: x != 0)
     vectors = rows.where(fine).select(F.col(id_col).cast("long").alias("id"), value.alias("vector"))
-    n, dims = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n = vectors.count()
     own = rows.select(id_col)
     if not n:
         return own.withColumns({"n_links": F.lit(0).cast("long"), "component_id": F.col(id_col), "kept": F.lit(True)})
-    vectors = vectors.where(F.size("vector") == dims)
-    codes = keep(spark, encode(vectors.dropDuplicates(["id"]), dims), "vector-codes")
+    codes = keep(spark, encode(vectors.dropDuplicates(["id"])), "vector-codes")
     bits = bucket_bits(n)
     link_bits, link_tables = link_buckets(n, min_cosine)
 
@@ -176,7 +182,7 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
         "size > 1").select("bucket", "first"), "bucket-firsts")
     tries = placed.join(firsts, "bucket").where((F.col("id") > F.col("first.id")) & _close("sketch", "first.sketch", half)).select(
         F.col("id").alias("a"), F.col("first.id").alias("b")).distinct()
-    near = keep(spark, exact_cosines(tries, codes, vectors, dims, half), "near-leaders")
+    near = keep(spark, exact_cosines(tries, codes, vectors, half), "near-leaders")
     balls = keep(spark, near.join(near.select(F.col("a").alias("b")).distinct(), "b", "left_anti").groupBy("a").agg(
         F.min("b").alias("leader")), "balls")
     sizes = balls.groupBy("leader").agg((F.count("*") + 1).alias("ball"))
@@ -192,7 +198,7 @@ def similar_vectors(spark: SparkSession, rows: DataFrame, id_col: str = "vec_id"
     tries = placed.join(others, "bucket").where(
         (F.col("leader") != F.col("other_leader")) & _close("sketch", "other_sketch", min_cosine)).select(
         F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-    links = keep(spark, exact_cosines(tries, codes, vectors, dims, min_cosine), "vector-links")
+    links = keep(spark, exact_cosines(tries, codes, vectors, min_cosine), "vector-links")
 
     across = links.select("a").union(links.select("b")).groupBy("a").agg(F.count("*").alias("n")).withColumnRenamed("a", "id")
     within = members.select("id", (F.col("ball") - 1).alias("n"))
