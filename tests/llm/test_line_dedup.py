@@ -27,3 +27,11 @@ def test_lines_join_to_the_text(spark):
     texts = {1: "A. B!\n\n c?? d", 2: "...\n", 3: "no end", 4: "\n\nx"}
     rows = documents(spark, texts).select("doc_id", lines_of(F.col("text")).alias("lines")).collect()
     assert {r.doc_id: "".join(r.lines) for r in rows} == texts
+
+
+def test_each_pair_of_lines_meets_its_own_first_place(spark):
+    # Made up sentences; each first occurs next to others than in the repeated passage.
+    lines = [f"Sentence number {w} of this passage is here to be found again. " for w in ("one", "two", "three", "four", "five")]
+    texts = {i: f"Start {i}. {line}End {i}." for i, line in enumerate(lines)} | {10: "".join(lines), 11: "Own words. " + "".join(lines)}
+    found = {r.doc_id: r.text for r in dedup_lines(spark, documents(spark, texts)).collect()}
+    assert found == texts | {11: "Own words. "}

@@ -1,11 +1,12 @@
-"""Removal of passages that earlier text already holds, by winnowing.
+"""Removal of passages that earlier text already holds.
 
 A text is read as a sequence of lines, split further after sentence ends so
-that a passage is found wherever it starts within a line. In every window of
-consecutive lines the smallest hash becomes a fingerprint, so two texts that
-share a whole window share a fingerprint. Each fingerprint is compared with the
-first place that has it, never with all others; from there the match is
-extended both ways, and runs that repeat an earlier one are deleted.
+that a passage is found wherever it starts within a line. Every window of
+consecutive lines has a fingerprint. Each
+fingerprint is compared with the first place that has it, never with all
+others, and lines are deleted where an earlier place has the same. As no window
+is left out, a longer run is found whole, even if its parts first occurred in
+different places.
 """
 
 from __future__ import annotations
@@ -28,47 +29,28 @@ def lines_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LINE), F.lit(0))
 
 
-def _fingerprints(hashes: Column, window: int) -> Column:
-    """``pos, hash, before, after`` of the smallest hash of every window, with
-    the neighbours on both sides, nearest first. Equal minima all count."""
-    def around(h: Column, i: Column, sign: int) -> Column:
-        return F.array(*[F.get(h, i + sign * k) for k in range(1, window)])
-
-    def chosen(h: Column, minima: Column) -> Column:
-        return F.filter(
-            F.transform(h, lambda x, i: F.struct(
-                i.alias("pos"), x.alias("hash"), around(h, i, -1).alias("before"), around(h, i, 1).alias("after"))),
-            lambda e: F.exists(F.array(*[F.get(minima, e["pos"] - k) for k in range(window)]), lambda m: m == e["hash"]))
-
-    return let(hashes, lambda h: let(
-        F.transform(F.slice(h, 1, F.greatest(F.size(h) - (window - 1), F.least(F.size(h), F.lit(1)))),
-                    lambda x, i: F.least(x, *[F.coalesce(F.get(h, i + k), x) for k in range(1, window)])),
-        lambda minima: chosen(h, minima)))
-
-
-def _matching(a: Column, b: Column, window: int) -> Column:
-    """How many neighbours agree before the first that does not."""
-    n = F.lit(0)
-    for k in reversed(range(window - 1)):
-        n = F.when(F.get(a, F.lit(k)) == F.get(b, F.lit(k)), n + 1).otherwise(0)
-    return n
+def _fingerprints(lines: Column, window: int) -> Column:
+    """``hash, pos, n`` of every ``n`` lines that are compared: each window."""
+    return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (window - 1), F.lit(0))), lambda x, i: F.struct(
+        F.xxhash64(x["hash"], *[F.get(lines, i + k)["hash"] for k in range(1, window)]).alias("hash"),
+        i.alias("pos"), F.lit(window).alias("n")))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and ``repeats``, the sorted positions of lines that lie in a
-    run which some earlier place (by document id, then position) also has."""
-    hashes = F.transform(lines_of(F.col("text")), lambda s: F.xxhash64(F.trim(s, F.lit(" \t\n\x0b\x0c\r"))))
-    lines = keep(spark, docs.select("doc_id", hashes.alias("hashes")), "line-hashes")
-    marks = lines.select("doc_id", F.inline(_fingerprints(F.col("hashes"), window)))
-    place = F.struct("doc_id", "pos", "before", "after")
+    """``doc_id`` and ``repeats``, the sorted positions of lines that some
+    earlier place (by document id, then position) also has in a run of at
+    least ``window`` lines."""
+    lines = F.transform(F.transform(lines_of(F.col("text")), lambda s: F.trim(s, F.lit(" \t\n\x0b\x0c\r"))),
+                        lambda s: F.struct(F.xxhash64(s).alias("hash")))
+    hashed = keep(spark, docs.select("doc_id", lines.alias("lines")), "line-hashes")
+    marks = hashed.select("doc_id", F.inline(let(F.col("lines"), lambda x: _fingerprints(x, window))))
     # Written first, so that the join below can split a very common line over tasks.
-    firsts = keep(spark, marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where(
-        "n > 1").select("hash", "first"), "first-places")
-    later = marks.join(firsts, "hash").where(F.struct("doc_id", "pos") > F.struct("first.doc_id", "first.pos"))
-    runs = later.select("doc_id", F.explode(F.sequence(
-        F.col("pos") - _matching(F.col("before"), F.col("first.before"), window),
-        F.col("pos") + _matching(F.col("after"), F.col("first.after"), window))).alias("pos"))
-    return runs.groupBy("doc_id").agg(F.array_sort(F.collect_set("pos")).alias("repeats"))
+    firsts = keep(spark, marks.groupBy("hash").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("times")).where(
+        "times > 1").select("hash", "first"), "first-places")
+    later = marks.join(firsts, "hash").where(F.struct("doc_id", "pos") > F.col("first"))
+    runs = F.collect_set(F.struct("pos", "n"))
+    return later.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.transform(
+        runs, lambda r: F.sequence(r["pos"], r["pos"] + r["n"] - 1))))).alias("repeats"))
 
 
 def _cut(lines: Column, repeats: Column, min_chars: int) -> Column:
