@@ -35,3 +35,10 @@ def test_each_pair_of_lines_meets_its_own_first_place(spark):
     texts = {i: f"Start {i}. {line}End {i}." for i, line in enumerate(lines)} | {10: "".join(lines), 11: "Own words. " + "".join(lines)}
     found = {r.doc_id: r.text for r in dedup_lines(spark, documents(spark, texts)).collect()}
     assert found == texts | {11: "Own words. "}
+
+
+def test_single_long_lines_are_found(spark):
+    long = [" ".join(f"word{i}{k}" for k in range(51)) + ". " for i in range(20)]
+    texts = {i: f"Before {i}. {line}After {i}." for i, line in enumerate(long + long)}
+    found = {r.doc_id: r.text for r in dedup_lines(spark, documents(spark, texts)).collect()}
+    assert found == {i: texts[i] if i < 20 else f"Before {i}. After {i}." for i in texts}

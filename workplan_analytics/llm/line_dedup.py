@@ -2,7 +2,7 @@
 
 A text is read as a sequence of lines, split further after sentence ends so
 that a passage is found wherever it starts within a line. Every window of
-consecutive lines has a fingerprint. Each
+consecutive lines has a fingerprint, and so has every long line by itself. Each
 fingerprint is compared with the first place that has it, never with all
 others, and lines are deleted where an earlier place has the same. As no window
 is left out, a longer run is found whole, even if its parts first occurred in
@@ -30,18 +30,23 @@ def lines_of(text: Column) -> Column:
 
 
 def _fingerprints(lines: Column, window: int) -> Column:
-    """``hash, pos, n`` of every ``n`` lines that are compared: each window."""
-    return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (window - 1), F.lit(0))), lambda x, i: F.struct(
+    """``hash, pos, n`` of every ``n`` lines that are compared: each window, and
+    each ``long`` line. ``lines`` has the ``hash`` of each and whether it is long."""
+    windows = F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - (window - 1), F.lit(0))), lambda x, i: F.struct(
         F.xxhash64(x["hash"], *[F.get(lines, i + k)["hash"] for k in range(1, window)]).alias("hash"),
         i.alias("pos"), F.lit(window).alias("n")))
+    single = F.transform(lines, lambda x, i: F.struct(
+        x["hash"].alias("hash"), F.when(x["long"], i).alias("pos"), F.lit(1).alias("n")))
+    return F.concat(windows, F.filter(single, lambda x: x["pos"].isNotNull()))
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id`` and ``repeats``, the sorted positions of lines that some
-    earlier place (by document id, then position) also has in a run of at
-    least ``window`` lines."""
+    earlier place (by document id, then position) also has: in a run of at
+    least ``window`` lines, or by themselves if they have ``min_chars``
+    characters without the white space around them."""
     lines = F.transform(F.transform(lines_of(F.col("text")), lambda s: F.trim(s, F.lit(" \t\n\x0b\x0c\r"))),
-                        lambda s: F.struct(F.xxhash64(s).alias("hash")))
+                        lambda s: F.struct(F.xxhash64(s).alias("hash"), (F.length(s) >= min_chars).alias("long")))
     hashed = keep(spark, docs.select("doc_id", lines.alias("lines")), "line-hashes")
     marks = hashed.select("doc_id", F.inline(let(F.col("lines"), lambda x: _fingerprints(x, window))))
     # Written first, so that the join below can split a very common line over tasks.
@@ -75,14 +80,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, window: int = WINDOW, min_
     """``docs`` with repeated passages cut out of ``text``, and ``removed``: an
     array of the cut runs (``from`` and ``to`` line, ``chars``).
 
-    Any run of at least ``window`` lines that occurs earlier is found; runs
-    under ``min_chars`` characters stay. The first place of a passage stays,
+    Any run of at least ``window`` lines that occurs earlier is found, and any
+    single line of ``min_chars`` characters; runs with fewer characters stay. The first place of a passage stays,
     by ``doc_id`` and position, so something of each passage is always left.
     ``doc_id`` is unique but for exact copies of rows, which are judged alike
     and never against each other. Null texts stay null. Other columns pass
     through; a column named ``removed`` is replaced.
     """
-    found = repeated_lines(spark, docs.select("doc_id", "text"), window)
+    found = repeated_lines(spark, docs.select("doc_id", "text"), window, min_chars)
     kept = [c for c in docs.columns if c != "removed"]
     joined = docs.select(kept).alias("d").join(found.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left")
     cut = F.when(F.col("f.repeats").isNotNull(), let(
