@@ -41,3 +41,13 @@ def test_odd_rows(spark):
     found = near_duplicates(spark, docs.union(docs)).collect()
     assert {r.doc_id: r.component_id for r in found} == {**{i: i for i in ODD}, 7: 4} and len(found) == 2 * len(ODD)
     assert near_duplicates(spark, docs.limit(0)).count() == 0
+
+
+def test_pairs_within_a_widespread_template(spark, monkeypatch):
+    monkeypatch.setattr("workplan_analytics.llm.near_duplicates.PARTNERS", 1)  # as if the template had many more texts
+    template = [f"t{k}" for k in range(85)]
+    texts = {i: " ".join(template + [f"own{i}x{k}" for k in range(15)]) for i in range(250)}
+    twins = {250 + i: i for i in range(0, 250, 10)}
+    texts |= {j: " ".join(texts[i].split()[:95] + [f"own{j}x{k}" for k in range(5)]) for j, i in twins.items()}
+    found = near_duplicates(spark, documents(spark, texts), shingle_words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: twins.get(i, i) for i in texts}

@@ -5,8 +5,9 @@ full one drawn at random for each bin. Bands of bins put similar documents into
 common buckets. A bucket of any size yields one candidate per member, against
 a centre, and full shingle sets confirm every link. Where a bucket still holds
 different components, its members are compared with a few more of it, drawn
-anew in each round, until a round joins nothing. So the pairs grow with the
-members of a bucket, not with their square.
+anew in each round, until a round joins nothing. What is then still apart is
+compared exactly: similar sets share one of their rarest shingles, so these
+lead to every link that is left, and to few other pairs.
 """
 
 from __future__ import annotations
@@ -105,6 +106,35 @@ def _merged(spark: SparkSession, found: DataFrame, links: DataFrame) -> DataFram
     return found.union(singles).join(wider, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
 
 
+def _still_apart(spark: SparkSession, placed: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """Pairs ``a, b`` across components, with all those that are similar enough
+    and have a bucket in common.
+
+    Of a set of ``n`` shingles, a similar one has at least the share ``s`` (the
+    similarity), and ``2s / (1 + s)`` if it is no smaller. Leaving out one less
+    than that many of the commonest, two similar sets still meet. Shingles of
+    only one component lead nowhere.
+    """
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = keep(spark, placed.join(mixed, "bucket", "left_semi").select("doc_id", "n", "component").distinct(), "still-apart")
+    tokens = apart.join(sets, "doc_id").select("doc_id", "n", "component", F.explode("shingles").alias("shingle"))
+    shared = keep(spark, tokens.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("times")).where(
+        "low != high").select("shingle", "times"), "shared-shingles")
+    least = F.expr(f"({similarity_pct} * n + 99) div 100")
+    least_of_larger = F.expr(f"({2 * similarity_pct} * n + {99 + similarity_pct}) div {100 + similarity_pct}")
+    rarest = keep(spark, tokens.join(shared, "shingle").groupBy("doc_id", "n", "component").agg(
+        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("found")).where(F.size("found") >= least).select(
+        "doc_id", "n", "component", (F.size("found") - least_of_larger).alias("last"),
+        F.posexplode(F.slice("found", F.lit(1), (F.size("found") - least + 1).cast("int"))).alias("at", "f")).select(
+        "doc_id", "n", "component", F.col("f.shingle").alias("shingle"), (F.col("at") <= F.col("last")).alias("to_larger")), "rarest-shingles")
+    smaller = rarest.where("to_larger").select("shingle", F.struct("n", "doc_id").alias("x"), F.col("component").alias("cx"))
+    larger = rarest.select("shingle", F.struct("n", "doc_id").alias("y"), F.col("component").alias("cy"))
+    return smaller.join(larger, "shingle").where(
+        (F.col("cx") != F.col("cy")) & (F.col("x") < F.col("y")) & (100 * F.col("x.n") >= similarity_pct * F.col("y.n"))).select(
+        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5,
                     similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
@@ -155,6 +185,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
             break
         found = keep(spark, _merged(spark, found, more), "components")
         turn += 1
+    last = keep(spark, confirm(_still_apart(spark, placed, sets, similarity_pct), sets, similarity_pct), "last-links")
+    if not last.isEmpty():
+        found = keep(spark, _merged(spark, found, last), "components")
 
     grouped = copies.join(found, copies["first"] == found["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
