@@ -1,4 +1,6 @@
-from workplan_analytics.llm.page_text import align, collapse, extract_text, read_page
+import json
+
+from workplan_analytics.llm.page_text import align, collapse, constant_texts, extract_text, read_page
 
 # Pages made up for the tests.
 PLAIN = ("<html><head><title>x</title><script>var t='</p>';</script></head><body><div class='top-menu'><a>Home</a></div>"
@@ -26,3 +28,9 @@ def test_wrapper_groups():
     assert collapse(["ul", "li", "/li", "li", "/li", "li", "/li", "/ul"]) == ["ul", "li+", "/li+", "/ul"]
     assert align(["p", "#a1", "/p"], ["p", "#b2", "/p", "hr"]) == ["p", "#", "/p", "hr?"]
     assert read_page("<p>x")[0][0].text == "x"
+
+
+def test_repetition_within_a_page_makes_no_text_constant():
+    one, two = (read_page(f"<h1>Title</h1><p>a{i}</p><p>b{i}</p>")[1] for i in range(2))
+    assert constant_texts(json.dumps(one)) == frozenset()
+    assert len(constant_texts(json.dumps(align(one, two)))) == 1

@@ -108,14 +108,15 @@ def read_page(html: str | None) -> tuple[list[Block], list[str]]:
 
 
 def collapse(stream: list[str]) -> list[str]:
-    """The stream with runs of equal groups of tags written once, marked ``+``."""
+    """The stream with runs of equal groups of tags written once, marked ``+``.
+    Their texts become one checksum: only other pages can show that they vary."""
     out: list[str] = []
     for token in stream:
         out.append(token)
         for size in range(1, min(LONGEST_GROUP, len(out) // 2) + 1):
             last, before = out[-size:], out[-2 * size:-size]
             if [_shape(t) for t in last] == [_shape(t) for t in before] and not all(t[0] == "#" for t in last):
-                out[-2 * size:] = [_merged(a, b, "+") for a, b in zip(before, last)]
+                out[-2 * size:] = [_merged(a, b, "+", f"#{crc32((a + b).encode()):x}") for a, b in zip(before, last)]
                 break
     return out
 
@@ -124,11 +125,11 @@ def _shape(token: str) -> str:
     return "#" if token[0] == "#" else token.rstrip("+?")
 
 
-def _merged(a: str, b: str, mark: str = "") -> str:
+def _merged(a: str, b: str, mark: str = "", slot: str = "#") -> str:
     """Two aligned tokens: different texts become a slot, marks add up."""
     marks = "".join(c for c in "+?" if c in a[-2:] + b[-2:] + mark)
     same = a.rstrip("+?") == b.rstrip("+?")
-    return (a.rstrip("+?") if same else "#") + marks
+    return (a.rstrip("+?") if same else slot) + marks
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
