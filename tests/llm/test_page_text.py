@@ -34,3 +34,11 @@ def test_repetition_within_a_page_makes_no_text_constant():
     one, two = (read_page(f"<h1>Title</h1><p>a{i}</p><p>b{i}</p>")[1] for i in range(2))
     assert constant_texts(json.dumps(one)) == frozenset()
     assert len(constant_texts(json.dumps(align(one, two)))) == 1
+
+
+def test_containers_named_after_noise_keep_their_text():
+    for start in ("<div class='content no-sidebar'>", "<div id='page-with-nav'>", "<article class='post comments-open'>",
+                  "<div class='right-sidebar'><article>", "<form><main class='menu'>"):
+        assert [b.text for b in read_page(start + "<p>Text")[0]] == ["Text"]
+    for start in ("<div class='top-menu'>", "<div id='comments-area'>", "<article>Text<div class='comments'><article>"):
+        assert "more" not in [b.text for b in read_page(start + "<p>more")[0]]

@@ -43,6 +43,9 @@ NOISE_NAMES = frozenset("ad ads adbox advert advertisement advertisements advert
                         "cookie cookies disqus footer gdpr header masthead menu nav navbar navigation newsletter notice notices pagination "
                         "popup promo promoted related replies reply respond share sharing sidebar social sponsor sponsored subscribe "
                         "toolbar widget".split())
+#: Words after such a name that leave its meaning, and before it that turn it.
+NEUTRAL = frozenset("area bar block box buttons container item items links list posts section slot widgets wrap wrapper".split())
+TURNING = frozenset("has hide hides no non with without".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MAIN_TAGS = frozenset(("article", "main"))
 #: Longest group of tags looked at for repetition; page streams of a host are
@@ -56,11 +59,45 @@ class Block(NamedTuple):
     token: str
 
 
+def _names_noise(name: str) -> bool:
+    """Whether a class, id or role is or ends in one of ``NOISE_NAMES``."""
+    parts = [p for p in re.split(r"[^a-z]+", name) if p]
+    while len(parts) > 1 and parts[-1] in NEUTRAL:
+        parts.pop()
+    return bool(parts) and parts[-1] in NOISE_NAMES and TURNING.isdisjoint(parts)
+
+
 def _is_noise(tag: str, attrs: str) -> bool:
     if tag in NOISE_TAGS:
         return True
     return bool(attrs) and tag not in ("body", "html") and any(
-        word in NOISE_NAMES for names in NAMED.findall(attrs) for word in re.split(r"[^a-z]+", names.lower()))
+        _names_noise(name) for names in NAMED.findall(attrs) for name in names.lower().split())
+
+
+def _around_main(tokens: list[re.Match[str]]) -> set[int]:
+    """Places of the start tags that are or contain an article or main element,
+    but for those within an article, such as comments on it."""
+    found: set[int] = set()
+    path: list[tuple[int, str]] = []
+    inside: Counter[str] = Counter()
+    for i, m in enumerate(tokens):
+        tag = (m["tag"] or "").lower()
+        if not tag or tag in VOID:
+            continue
+        if not m["end"]:
+            path.append((i, tag))
+            if tag in MAIN_TAGS and not inside["article"]:
+                for at, _ in reversed(path):
+                    if at in found:
+                        break
+                    found.add(at)
+            inside[tag] += 1
+        elif inside[tag]:
+            closed = ""
+            while closed != tag:
+                closed = path.pop()[1]
+                inside[closed] -= 1
+    return found
 
 
 def read_page(html: str | None) -> tuple[list[Block], list[str]]:
@@ -81,7 +118,9 @@ def read_page(html: str | None) -> tuple[list[Block], list[str]]:
             if not main:
                 stream.append(token)
 
-    for m in TOKEN.finditer(html or ""):
+    tokens = list(TOKEN.finditer(html or ""))
+    around_main = _around_main(tokens)
+    for i, m in enumerate(tokens):
         if m["text"]:
             if not noise:
                 text.append(unescape(m["text"]))
@@ -97,7 +136,7 @@ def read_page(html: str | None) -> tuple[list[Block], list[str]]:
                 continue
             if not inline:
                 close_block()
-            if not ends and tag not in VOID and _is_noise(tag, m["attrs"]):
+            if not ends and tag not in VOID and i not in around_main and _is_noise(tag, m["attrs"]):
                 noise.append(tag)
             elif tag in MAIN_TAGS:
                 main = max(0, main + (-1 if ends else 1))
