@@ -23,14 +23,18 @@ def test_every_token_is_packed_once_without_padding():
 
 
 @needs_tokenizer
-def test_pieces_give_the_texts_back(spark):
+@pytest.mark.parametrize("special_tokens", [True, False])
+def test_pieces_give_the_texts_back(spark, special_tokens):
     from tokenizers import Tokenizer
 
     text = "The Quick brown-fox, café ΣΑΣ 12 isn't \"here\"...\nNFD: é <|endoftext|> ÀÉ _x_ don't."
-    texts = {**ODD, 20: text, 21: text * 400}
-    rows = pack_documents(documents(spark, texts).repartition(3), read_tokenizer()).collect()
+    parts = ["İ", "ı", "é", "<|endoftext|>", "<|startoftext|>", "|>", "Word", "12", ".", ",'", "\t", "\u0307", "ß", "Σ", "\u00a0"]
+    rng = np.random.default_rng(2)
+    mixed = " ".join("".join(rng.choice(parts, 3)) for _ in range(3000))
+    texts = {**ODD, 20: text, 21: text * 400, 22: mixed}
+    rows = pack_documents(documents(spark, texts).repartition(3), read_tokenizer(), special_tokens=special_tokens).collect()
     tokenizer = Tokenizer.from_str(read_tokenizer())
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     for i, t in texts.items():
         pieces = sorted((r.start, r.ids) for r in rows if r.doc_id == i)
         ids = np.frombuffer(b"".join(p for _, p in pieces), "<u4").tolist()

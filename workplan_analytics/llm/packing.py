@@ -43,16 +43,17 @@ class WordIds(dict):
     Words are encoded when first asked for and remembered, up to ``room`` of
     them. Punctuation after a word is encoded apart, as the vocabulary does.
     Words of letters take the vocabulary's merges straight from tiktoken, which
-    gives the same ids several times faster.
+    gives the same ids several times faster. Special tokens written in a text
+    have their own ids, or those of their letters if ``special_tokens`` is off.
     """
 
-    def __init__(self, tokenizer_json: str, room: int = 400_000):
+    def __init__(self, tokenizer_json: str, special_tokens: bool = True, room: int = 400_000):
         super().__init__()
         from tokenizers import Tokenizer
 
         self.room = room
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
         self.merge = _merger(json.loads(tokenizer_json)["model"])
 
     def __missing__(self, word: str) -> bytes:
@@ -61,7 +62,7 @@ class WordIds(dict):
         plain = word.lower()
         if plain.isalpha() and (plain.isascii() or ("\u03a3" not in word and unicodedata.is_normalized("NFC", word))):
             ids = self[plain] if plain != word else np.array(self.merge(plain.encode() + WORD_END), "<u4").tobytes()
-        elif (stem := word.rstrip(punctuation)) != word and stem.isalpha():
+        elif (stem := word.rstrip(punctuation)) != word and stem.lower().isalpha():
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
@@ -89,9 +90,9 @@ def _merger(model: dict) -> Callable[[bytes], list[int]]:
 
 
 @cache
-def word_ids(tokenizer_json: str) -> WordIds:
+def word_ids(tokenizer_json: str, special_tokens: bool = True) -> WordIds:
     """One table per Python process, kept between tasks."""
-    return WordIds(tokenizer_json)
+    return WordIds(tokenizer_json, special_tokens)
 
 
 def sequence_rooms(tokens: int, size: int = SEQUENCE_TOKENS) -> np.ndarray:
@@ -126,12 +127,14 @@ def pack(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> Iterator[tuple[int
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = SEQUENCE_TOKENS, block_tokens: int = BLOCK_TOKENS, end_id: int = END_ID) -> DataFrame:
+                   size: int = SEQUENCE_TOKENS, block_tokens: int = BLOCK_TOKENS, end_id: int = END_ID, special_tokens: bool = True) -> DataFrame:
     """One row per piece: the id, ``start`` (tokens of the document before it),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and
     ``ids`` (little-endian unsigned 32-bit numbers).
 
     Every document ends with ``end_id``; a null or empty text is that id alone.
+    Special tokens written in a text count as such, unless ``special_tokens`` is
+    off: then they are ordinary text.
     Each row is a document of its own, also where ids repeat or are null. Other
     columns are ignored; an empty table gives an empty result. Sequence ids are
     unique and depend on how the input is split into tasks.
@@ -141,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer_json)
+        known = word_ids(tokenizer_json, special_tokens)
         types = [id_type, *[pa.int64()] * 5, pa.binary()]
         next_sequence = TaskContext.get().partitionId() << 33
         block: list[tuple[object, np.ndarray]] = []
