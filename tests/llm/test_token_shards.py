@@ -29,7 +29,7 @@ def test_shards_give_the_tokens_back_in_order_of_ids(spark, tmp_path):
 
     texts = {**ODD, -5: "the first <|endoftext|> one", 30: "last, İ."}
     docs = documents(spark, texts).union(documents(spark, {4: "one"})).union(documents(spark, {9: "no id"}).replace(9, None, "doc_id"))
-    write_token_shards(spark, docs.repartition(3), read_tokenizer(), str(tmp_path / "shards"), shard_tokens=4)
+    write_token_shards(docs.repartition(3), read_tokenizer(), str(tmp_path / "shards"), shard_tokens=4)
     shards = spark.read.parquet(str(tmp_path / "shards"))
     assert shards.count() == len(shards.inputFiles()) > 3
     rows = sorted(read_token_shards(spark, str(tmp_path / "shards")).collect(), key=lambda r: r.start)
@@ -43,5 +43,5 @@ def test_shards_give_the_tokens_back_in_order_of_ids(spark, tmp_path):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_empty_table(spark, tmp_path):
-    write_token_shards(spark, documents(spark, {1: "x"}).limit(0), read_tokenizer(), str(tmp_path / "none"))
+    write_token_shards(documents(spark, {1: "x"}).limit(0), read_tokenizer(), str(tmp_path / "none"))
     assert read_token_shards(spark, str(tmp_path / "none")).count() == 0

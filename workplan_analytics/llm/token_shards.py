@@ -17,13 +17,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from workplan_analytics.llm.packing import read_tokenizer, word_ids
-from workplan_analytics.llm.storage import keep, new_folder, table
+from workplan_analytics.llm.storage import new_folder, table
 
 END_ID = 2
 #: Tokens after which a shard ends, with its current document.
@@ -70,16 +70,16 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        values, code, times = np.unique(ids, return_inverse=True, return_counts=True)
-        order = np.argsort(-times, kind="stable")
-        place = np.empty(len(order), np.uint32)
-        place[order] = np.arange(len(order))
-        codes, planes = place[code], []
-        for k in reversed(range(max(len(values) - 1, 0).bit_length())):
-            bits = (codes >> k & 1).astype(bool)
+        times = np.bincount(ids)
+        symbols = np.argsort(-times, kind="stable")[:np.count_nonzero(times)].astype("<u4")
+        place = np.empty(len(times), np.min_scalar_type(len(times)))
+        place[symbols] = np.arange(len(symbols))
+        codes, planes = place[ids], []
+        for k in reversed(range(max(len(symbols) - 1, 0).bit_length())):
+            bits = codes & (1 << k) != 0
             planes.append(np.packbits(bits, bitorder="little"))
             codes = np.concatenate([codes[~bits], codes[bits]])
-        return cls(len(ids), values[order].astype("<u4"), planes)
+        return cls(len(ids), symbols, planes)
 
     def to_bytes(self) -> bytes:
         """Two 64-bit numbers (tokens and distinct ids), the ids, the planes."""
@@ -97,12 +97,12 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """All ids in order."""
-        codes = np.zeros(self.n, np.uint32)
+        codes = np.zeros(self.n, np.min_scalar_type(1 << len(self.packed)))
         for k, plane in enumerate(reversed(self.packed)):
             bits = np.unpackbits(plane, count=self.n, bitorder="little").astype(bool)
             zeros = self.n - np.count_nonzero(bits)
             merged = np.empty_like(codes)
-            merged[~bits], merged[bits] = codes[:zeros], codes[zeros:] | np.uint32(1 << k)
+            merged[~bits], merged[bits] = codes[:zeros], codes[zeros:] | codes.dtype.type(1 << k)
             codes = merged
         return self.symbols[codes]
 
@@ -142,7 +142,7 @@ class WaveletMatrix:
         return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, tokenizer_json: str, path: str, id_col: str = "doc_id",
+def write_token_shards(docs: DataFrame, tokenizer_json: str, path: str, id_col: str = "doc_id",
                        text_col: str = "text", end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS) -> None:
     """Write the token ids of all texts to new files in ``path``, by rising id.
 
@@ -154,47 +154,35 @@ def write_token_shards(spark: SparkSession, docs: DataFrame, tokenizer_json: str
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer_json)
-        end = np.uint32(end_id)
-        for batch in batches:
-            ids = [np.append(known.encode(t.as_py() or ""), end).astype("<u4").tobytes() for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary())], ["id", "tokens"])
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, shard, waiting = TaskContext.get().partitionId(), 0, []
+        known = word_ids(tokenizer_json)
+        part, shard = TaskContext.get().partitionId(), 0
+        end, waiting, size = np.array([end_id], "<u4"), [], 0
 
         def packed() -> pa.RecordBatch:
             nonlocal shard
-            rows = pa.Table.from_batches(waiting).combine_chunks()
-            tokens = np.frombuffer(b"".join(t.as_buffer() for t in rows["tokens"].chunk(0)), "<u4")
-            sizes = pc.divide(pc.binary_length(rows["tokens"].chunk(0)), pa.scalar(4, pa.int32()))
-            one = [pa.array([part]), pa.array([shard]), *[pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), x)
-                                                         for x in (rows["id"].chunk(0), sizes)],
-                   pa.array([len(tokens)]), pa.array([WaveletMatrix.of(tokens).to_bytes()])]
+            ids, tokens = zip(*waiting)
+            one = [[part], [shard], [list(ids)], [list(map(len, tokens))], [size], [WaveletMatrix.of(np.concatenate(tokens)).to_bytes()]]
             shard, waiting[:] = shard + 1, []
-            return pa.RecordBatch.from_arrays(one, ["part", "shard", "ids", "sizes", "n_tokens", "tokens"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(one, types)], names)
 
-        size = 0
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["tokens"]).to_numpy()) // 4
-            start = 0
-            while start < batch.num_rows:
-                done = int(ends[start - 1]) if start else 0
-                stop = min(int(np.searchsorted(ends, done + shard_tokens - size)) + 1, batch.num_rows)
-                waiting.append(batch.slice(start, stop - start))
-                size += int(ends[stop - 1]) - done
-                start = stop
+            for key, text in zip(batch["id"], batch["text"]):
+                tokens = np.append(known.encode(text.as_py() or ""), end)
+                waiting.append((key.as_py(), tokens))
+                size += len(tokens)
                 if size >= shard_tokens:
                     yield packed()
                     size = 0
         if waiting:
             yield packed()
 
-    coded = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, f"id {kind}, tokens binary")
-    coded = keep(spark, coded.withColumn("row", F.monotonically_increasing_id()), "token-ids")
-    ordered = coded.repartitionByRange("id", "row").sortWithinPartitions("id", "row").select("id", "tokens")
-    ordered.mapInArrow(pack, f"part long, shard long, ids array<{kind}>, sizes array<int>, n_tokens long, tokens binary").write.option(
+    names = ["part", "shard", "ids", "sizes", "n_tokens", "tokens"]
+    types = [pa.int64(), pa.int64(), pa.list_(to_arrow_type(docs.schema[id_col].dataType)), pa.list_(pa.int32()), pa.int64(), pa.binary()]
+    # The place in the table makes the order of equal ids the same in every run.
+    plain = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"))
+    plain.repartitionByRange("id", "row").sortWithinPartitions("id", "row").select("id", "text").mapInArrow(
+        pack, f"part long, shard long, ids array<{kind}>, sizes array<int>, n_tokens long, tokens binary").write.option(
         "maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 
@@ -226,5 +214,5 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tokens of all documents to shards, and read them back with a
     checksum for each document."""
     path = new_folder(spark, "token-shards")
-    write_token_shards(spark, table(spark, folder, "documents"), read_tokenizer(), path)
+    write_token_shards(table(spark, folder, "documents"), read_tokenizer(), path)
     return read_token_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
