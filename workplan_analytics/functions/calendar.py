@@ -50,22 +50,50 @@ def business_calendar(spark: SparkSession, p: Params,
             .withColumn("before", F.col("through") - F.col("util")))
 
 
-def with_business_days(df: DataFrame, spark: SparkSession, p: Params,
+def with_business_span(df: DataFrame, spark: SparkSession, p: Params,
                        start: str = "data_inicio", end: str = "data_fim",
-                       extra_holidays: Iterable[dt.date] = (),
-                       out: str = "dias_uteis") -> DataFrame:
-    """Adds business days of [date(start), date(end)] clipped to the period.
+                       extra_holidays: Iterable[dt.date] = ()) -> DataFrame:
+    """Adds ``antes`` and ``ate``: business days of the period before the
+    interval [date(start), date(end)] begins and up to its end.
 
-    Rows must already overlap the period (a NULL date would otherwise clip
-    to the whole period, since ``greatest`` skips NULLs). Inverted intervals
-    get a count of 0 or less; callers keep positive counts.
+    They place the interval on a scale of business days only, so lengths,
+    overlaps and parts of intervals are differences of these counts. Rows must
+    already overlap the period (a NULL date would otherwise clip to the whole
+    period, since ``greatest`` skips NULLs). Inverted intervals get an ``ate``
+    that is not above ``antes``.
     """
     cal = business_calendar(spark, p, extra_holidays)
-    lo_side = cal.select(F.col("dia").alias("_lo"), F.col("before").alias("_before"))
-    hi_side = cal.select(F.col("dia").alias("_hi"), F.col("through").alias("_through"))
+    lo_side = cal.select(F.col("dia").alias("_lo"), F.col("before").alias("antes"))
+    hi_side = cal.select(F.col("dia").alias("_hi"), F.col("through").alias("ate"))
     clipped = (df
                .withColumn("_lo", F.greatest(F.to_date(F.col(start)), F.lit(p.start)))
                .withColumn("_hi", F.least(F.to_date(F.col(end)), F.lit(p.end))))
-    return (clipped.join(lo_side, "_lo").join(hi_side, "_hi")
-            .withColumn(out, (F.col("_through") - F.col("_before")).cast("bigint"))
-            .drop("_lo", "_hi", "_before", "_through"))
+    return clipped.join(lo_side, "_lo").join(hi_side, "_hi").drop("_lo", "_hi")
+
+
+def with_business_days(df: DataFrame, spark: SparkSession, p: Params,
+                       start: str = "data_inicio", end: str = "data_fim",
+                       extra_holidays: Iterable[dt.date] = (),
+                       out: str = "dias_uteis") -> DataFrame:
+    """Adds business days of [date(start), date(end)] clipped to the period.
+
+    See ``with_business_span``; inverted intervals get a count of 0 or less,
+    and callers keep positive counts.
+    """
+    spans = with_business_span(df, spark, p, start, end, extra_holidays)
+    return spans.withColumn(out, (F.col("ate") - F.col("antes")).cast("bigint")).drop("antes", "ate")
+
+
+def months_of(spark: SparkSession, p: Params, extra_holidays: Iterable[dt.date] = ()) -> DataFrame:
+    """One row per month that the period touches: ``mes`` (its first day),
+    ``mes_antes`` and ``mes_ate`` (business days of the period before the month
+    and up to its end) and ``dias_uteis_mes`` (of the whole month, also where
+    the period covers only a part)."""
+    first = p.start.replace(day=1)
+    last = (p.end.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1)
+    inside = F.col("dia").between(F.lit(p.start), F.lit(p.end))
+    months = (business_calendar(spark, p.with_period(first, last), extra_holidays)
+              .groupBy(F.trunc("dia", "month").alias("mes"))
+              .agg(F.sum("util").alias("dias_uteis_mes"), F.sum(F.when(inside, F.col("util")).otherwise(0)).alias("_days")))
+    running = F.sum("_days").over(Window.orderBy("mes"))
+    return months.select("mes", "dias_uteis_mes", (running - F.col("_days")).alias("mes_antes"), running.alias("mes_ate"))

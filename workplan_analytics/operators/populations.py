@@ -194,11 +194,12 @@ def pt_evaluations(t: Tables, p: Params, in_period: bool = True) -> DataFrame:
     """Live evaluations of cycle closings of live work plans in the period.
 
     One row per evaluation id with the plan's unit id and the decoded grade
-    (NULL when it does not decode). The grade row is joined inner.
+    (NULL when it does not decode). The grade row is joined inner. The
+    evaluator comes along.
     """
     av = (live_evaluations(t, p).filter(F.col("plano_trabalho_consolidacao_id").isNotNull())
           .select(F.col("id").alias("avaliacao_id"), F.col("plano_trabalho_consolidacao_id").alias("_cid"),
-                  F.col("tipo_avaliacao_nota_id").alias("_nid"), "created_at"))
+                  F.col("tipo_avaliacao_nota_id").alias("_nid"), "avaliador_id", "created_at"))
     closings = t.ptc.select(F.col("id").alias("_cid2"), F.col("plano_trabalho_id").alias("_ptid"))
     plans = plans_in_period(t, p) if in_period else live_plans(t, p)
     plans = plans.select(F.col("plano_trabalho_id").alias("_ptid2"), "unidade_id", "usuario_id")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from workplan_analytics.functions.exact import pct, rounded_ratio, rounded_units, units_to_double
 from workplan_analytics.functions.grades import unquoted_label
 from workplan_analytics.functions.predicates import band
+from workplan_analytics.operators.effects import two_way_effects
 from workplan_analytics.operators.populations import (
     grade_stats,
     live_evaluations,
@@ -193,3 +194,14 @@ def grade_distribution(t: Tables) -> DataFrame:
     return (_typed_grades(t, per_ids)
             .groupBy("tipo_avaliacao", "valor_nota", "descricao_nota")
             .agg(F.sum("n").alias("total_avaliacoes")))
+
+
+def evaluator_leniency(t: Tables, p: Params = Params()) -> DataFrame:
+    """How generous each evaluator of the cycle's work plans is, apart from how
+    well the units they evaluate do: their mean grade, and the grade that they
+    would give in an average unit. With few evaluations that is drawn towards
+    the mean of all grades."""
+    graded = pt_evaluations(t, p).where("avaliador_id IS NOT NULL AND nota IS NOT NULL")
+    return two_way_effects(graded, "avaliador_id", "unidade_id", "nota").select(
+        "avaliador_id", F.col("n").alias("avaliacoes"), (F.col("total") / F.col("n")).alias("media_notas"),
+        (F.col("mean") + F.col("effect")).alias("nota_ajustada"))

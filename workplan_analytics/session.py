@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should carry (spark-defaults or submit flags):
 # adaptive execution re-plans joins from runtime sizes, coalesces small
@@ -50,3 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark).rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back: computed once, with
+    a short lineage and a known size, and safe when executors are lost."""
+    path = shared_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
