@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workplan_analytics.params import Params
 from workplan_analytics.plans import evaluation, execution, hours, regime, workload
 from workplan_analytics.plans import insights
-from workplan_analytics.plans import audits, forecast, hierarchy, progress, reports
+from workplan_analytics.plans import audits, catalogue, forecast, hierarchy, progress, reports
 from workplan_analytics.session import shared_run_folder
 from workplan_analytics.sources.ingest import snapshot_ingest as _ingest
 from workplan_analytics.streaming import evaluations as _ev_stream
@@ -376,3 +376,24 @@ def delivery_progress_lag(spark: SparkSession, path: str) -> DataFrame:
 
 def reference_audit(spark: SparkSession, path: str) -> DataFrame:
     return audits.reference_audit(_t(spark, path))
+
+
+# Whole cycles
+def evaluator_leniency(spark: SparkSession, path: str) -> DataFrame:
+    return evaluation.evaluator_leniency(_t(spark, path), Params())
+
+
+def similar_delivery_names(spark: SparkSession, path: str) -> DataFrame:
+    return catalogue.similar_delivery_names(_t(spark, path))
+
+
+def completion_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return progress.completion_timeline(_t(spark, path), Params())
+
+
+def concurrent_work_plans(spark: SparkSession, path: str) -> DataFrame:
+    return hours.concurrent_work_plans(_t(spark, path), Params())
+
+
+def workforce_sizing(spark: SparkSession, path: str) -> DataFrame:
+    return hours.workforce_sizing(_t(spark, path))

@@ -12,15 +12,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workplan_analytics.functions.exact import rounded_ratio
+from workplan_analytics.functions.calendar import months_of, with_business_span
+from workplan_analytics.functions.exact import cents, rounded_ratio
 from workplan_analytics.functions.predicates import band
 from workplan_analytics.functions.text import delivery_name, description_or_ni
 from workplan_analytics.operators.populations import (
     ALLOCATION_SCALE,
     allocations,
+    plan_links,
+    plans_in_period,
     plan_business_hours as _plan_hours,
     with_unit,
 )
@@ -31,6 +34,11 @@ from workplan_analytics.sources.tables import Tables
 # (Carnival Monday and Tuesday, Good Friday, Corpus Christi).
 MOVABLE_HOLIDAYS_2025 = (dt.date(2025, 3, 3), dt.date(2025, 3, 4), dt.date(2025, 4, 18), dt.date(2025, 6, 19))
 
+# Good Friday and Corpus Christi, which most agencies close on.
+CHURCH_HOLIDAYS = (dt.date(2025, 4, 18), dt.date(2025, 6, 19), dt.date(2026, 4, 3), dt.date(2026, 6, 4))
+#: The planning cycles that the workforce is sized from.
+SIZING_PERIOD = (dt.date(2023, 1, 1), dt.date(2026, 6, 30))
+
 # Allocation status of a unit on its rounded allocated share.
 ALLOCATION_STATUS = [("<", 40, "Subalocada"), (">", 100, "Sobrealocada")]
 ALLOCATION_DEFAULT = "Normal"
@@ -162,3 +170,49 @@ def plan_hours_quantiles(t: Tables, p: Params = Params(), accuracy: int = 10000)
                  F.max("horas_planejadas").cast("bigint").alias("horas_max"))
             .select("unidade_sigla", "qtd_planos", F.col("_q")[0].cast("bigint").alias("horas_p50"),
                     F.col("_q")[1].cast("bigint").alias("horas_p90"), "horas_max"))
+
+
+def concurrent_work_plans(t: Tables, p: Params = Params()) -> DataFrame:
+    """Employees with a business day that two or more of their live plans cover:
+    the number of such days, the most plans on one day and the hours that the
+    hours indicators count beyond one plan a day.
+
+    Each plan opens and closes at a place on the scale of business days; a
+    running sum over these places says how many plans are open in between, so
+    no day is listed and no plans are compared with each other.
+    """
+    spans = with_business_span(plans_in_period(t, p).where("usuario_id IS NOT NULL"), t.spark, p).where("ate > antes")
+    turns = (spans.select("usuario_id", F.explode(F.array(F.struct(F.col("antes").alias("em"), F.lit(1).alias("n")),
+                                                          F.struct(F.col("ate").alias("em"), F.lit(-1).alias("n")))).alias("v"))
+             .groupBy("usuario_id", "v.em").agg(F.sum("v.n").alias("n")))
+    order = Window.partitionBy("usuario_id").orderBy("em")
+    stretches = turns.select("usuario_id", F.sum("n").over(order).alias("planos"), (F.lead("em").over(order) - F.col("em")).alias("dias"))
+    return stretches.where("planos > 1").groupBy("usuario_id").agg(
+        F.sum("dias").cast("bigint").alias("dias_sobrepostos"), F.max("planos").cast("bigint").alias("max_planos"),
+        (F.sum(F.col("dias") * (F.col("planos") - 1)) * p.hours_per_day).cast("bigint").alias("horas_excedentes"))
+
+
+def workforce_sizing(t: Tables, p: Params = Params(*SIZING_PERIOD), extra_holidays: Iterable[dt.date] = CHURCH_HOLIDAYS) -> DataFrame:
+    """Per unit acronym and month: employees with a plan, planned capacity, hours
+    on deliveries and the full-time equivalents that these hours make up.
+
+    A plan's hours in a month are a difference of running counts of business
+    days, so a plan leads to one row a month, not one a day, and its months add
+    up to its hours in the whole period.
+    """
+    extra = list(extra_holidays)
+    plans = with_business_span(plans_in_period(t, p), t.spark, p, extra_holidays=extra).where("ate > antes")
+    effort = (plan_links(plans.select("plano_trabalho_id"), t).groupBy("plano_trabalho_id")
+              .agg(F.sum(F.coalesce(cents("forca_trabalho"), F.lit(0))).alias("forca")))
+    first, last = F.greatest(F.to_date("data_inicio"), F.lit(p.start)), F.least(F.to_date("data_fim"), F.lit(p.end))
+    months = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    hours = (F.least("ate", "mes_ate") - F.greatest("antes", "mes_antes")) * p.hours_per_day
+    monthly = (with_unit(plans, t).join(effort, "plano_trabalho_id", "left")
+               .select("unidade_sigla", "usuario_id", "antes", "ate", F.coalesce("forca", F.lit(0)).alias("forca"), F.explode(months).alias("mes"))
+               .join(months_of(t.spark, p, extra), "mes").withColumn("horas", hours).where("horas > 0"))
+    return (monthly.groupBy("unidade_sigla", "mes")
+            .agg(F.count_distinct("usuario_id").alias("servidores"), F.sum("horas").alias("horas"),
+                 F.sum(F.col("horas") * F.col("forca")).alias("alocacao"), F.first("dias_uteis_mes").alias("dias"))
+            .select("unidade_sigla", "mes", "servidores", F.col("horas").cast("double").alias("capacidade_horas"),
+                    _hours("alocacao").alias("horas_alocadas"),
+                    rounded_ratio("alocacao", F.col("dias") * (ALLOCATION_SCALE * p.hours_per_day)).alias("equivalentes_integrais")))

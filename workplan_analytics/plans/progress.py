@@ -15,6 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from workplan_analytics.functions.exact import pct
+from workplan_analytics.operators.populations import live_deliveries, owned_delivery_plans, valid_target
+from workplan_analytics.params import Params
 from workplan_analytics.sources.tables import Tables
 
 
@@ -130,3 +133,35 @@ def delivery_progress_lag(t: Tables) -> DataFrame:
         F.sum("n").alias("registros"),
         *[F.min(F.when(100 * F.col("ate") >= q * F.col("total"), F.col("dias"))).alias(f"p{q}_dias") for q in (50, 95, 99)],
         F.max("dias").alias("max_dias"))
+
+
+def completion_timeline(t: Tables, p: Params = Params()) -> DataFrame:
+    """Per owner acronym and month-end of the period, how many valid deliveries
+    had reached their target by what was recorded until then.
+
+    A record counts from the first month-end by which it was both dated and
+    recorded. Each delivery keeps its winning record of every month, and only
+    changes of its state are added up, so the records are read once for all
+    months and a delivery with very many of them leads to one row a month.
+    """
+    def month(day: F.Column) -> F.Column:
+        return 12 * F.year(day) + F.month(day) - (12 * p.start.year + p.start.month)
+
+    last = 12 * (p.end.year - p.start.year) + p.end.month - p.start.month
+    known_from = F.greatest(month(F.greatest(F.to_date("data_progresso"), F.to_date("created_at"))), F.lit(0))
+    by_month = (usable_records(t).where("created_at IS NOT NULL AND plano_entrega_entrega_id IS NOT NULL")
+                .groupBy("plano_entrega_entrega_id", known_from.alias("m")).agg(_winner().alias("w")).where(F.col("m") <= last))
+    deliveries = (live_deliveries(t, p).where(valid_target()).join(owned_delivery_plans(t, p), "plano_entrega_id")
+                  .select("id", "progresso_esperado", "unidade_sigla"))
+    history = Window.partitionBy("id").orderBy("m")
+    done = (F.max("w").over(history)["progresso_realizado"] >= F.col("progresso_esperado")).cast("int")
+    states = deliveries.join(by_month, F.col("id") == F.col("plano_entrega_entrega_id")).withColumn("done", done)
+    changes = states.select("unidade_sigla", "m", F.lit(0).alias("valid"), (F.row_number().over(history) == 1).cast("int").alias("known"),
+                            (F.col("done") - F.lag("done", 1, 0).over(history)).alias("done"))
+    all_months = deliveries.groupBy("unidade_sigla").agg(F.count("*").alias("valid")).select(
+        "unidade_sigla", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("m"), "valid", F.lit(0).alias("known"), F.lit(0).alias("done"))
+    until = Window.partitionBy("unidade_sigla").orderBy("m")
+    return (changes.unionByName(all_months).groupBy("unidade_sigla", "m").agg(*[F.sum(c).alias(c) for c in ("valid", "known", "done")])
+            .select("unidade_sigla", F.last_day(F.add_months(F.lit(p.start), F.col("m"))).alias("fim_mes"), F.col("valid").alias("entregas_validas"),
+                    F.sum("known").over(until).alias("entregas_com_registro"), F.sum("done").over(until).alias("entregas_concluidas"))
+            .withColumn("taxa_cumprimento_perc", pct("entregas_concluidas", "entregas_validas")))
