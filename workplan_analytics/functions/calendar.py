@@ -1,7 +1,7 @@
 """Business-day calendar of a period and business days of clipped intervals.
 
 A business day is a weekday that is not one of the fixed national holidays
-below, nor a caller-supplied extra holiday. The calendar has one row per day
+below, nor a movable holiday of the cycle or of the caller. The calendar has one row per day
 of the period, so Spark knows its size and broadcasts it unless the period is
 extremely long.
 
@@ -43,7 +43,7 @@ def business_calendar(spark: SparkSession, p: Params,
     n_days = (p.end - p.start).days + 1
     days = spark.range(0, n_days, 1, numPartitions=1).select(
         F.date_add(F.lit(p.start), F.col("id").cast("int")).alias("dia"))
-    util = is_business_day(F.col("dia"), extra_holidays).cast("int")
+    util = is_business_day(F.col("dia"), {*extra_holidays, *p.holidays}).cast("int")
     running = Window.orderBy("dia").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (days.withColumn("util", util)
             .withColumn("through", F.sum("util").over(running))

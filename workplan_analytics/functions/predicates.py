@@ -36,11 +36,12 @@ def live(deleted_at: Column | str, p: Params | None = None) -> Column:
     return _col(deleted_at).isNull()
 
 
-def band(value: Column | str, rules: Sequence[tuple[str, float, str]], default: str) -> Column:
+def band(value: Column | str, rules: Sequence[tuple[str, float, str]], default: str, p: Params | None = None) -> Column:
     """First matching threshold wins; a NULL value falls to ``default``.
 
     ``rules`` holds (operator, threshold, label) with operator one of
-    ``>=``, ``>``, ``<=``, ``<``, ``==``.
+    ``>=``, ``>``, ``<=``, ``<``, ``==``; ``p.limits`` may give a label another
+    threshold.
     """
     v = _col(value)
     ops = {
@@ -51,7 +52,8 @@ def band(value: Column | str, rules: Sequence[tuple[str, float, str]], default:
         "==": lambda t: v == t,
     }
     expr = None
+    limits = p.limits if p else {}
     for op, threshold, label in rules:
-        cond = ops[op](F.lit(threshold))
+        cond = ops[op](F.lit(limits.get(label, threshold)))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))

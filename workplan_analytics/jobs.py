@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a SparkSession and a snapshot folder and returns
-the query's DataFrame with default parameters (the 2025 cycle, 8 hours per
-business day, soft-deleted rows excluded).
+the query's DataFrame. Jobs about an evaluation cycle also take its ``Params``
+(by default the 2025 cycle, 8 hours per business day, soft-deleted rows
+excluded).
 
 These are the entry points of the command line (``python -m
 workplan_analytics``) and of scheduled runs.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workplan_analytics.params import Params
 from workplan_analytics.plans import evaluation, execution, hours, regime, workload
 from workplan_analytics.plans import insights
-from workplan_analytics.plans import audits, catalogue, forecast, hierarchy, progress, reports
+from workplan_analytics.plans import audits, catalogue, forecast, hierarchy, progress, reports, scorecard
 from workplan_analytics.session import shared_run_folder
 from workplan_analytics.sources.ingest import snapshot_ingest as _ingest
 from workplan_analytics.streaming import evaluations as _ev_stream
@@ -26,24 +27,24 @@ def _t(spark: SparkSession, path: str) -> Tables:
 
 
 # Work regime
-def regime_share(spark: SparkSession, path: str) -> DataFrame:
-    return regime.regime_share(_t(spark, path), Params())
+def regime_share(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return regime.regime_share(_t(spark, path), p)
 
 
-def regime_share_by_unit(spark: SparkSession, path: str) -> DataFrame:
-    return regime.regime_share_by_unit(_t(spark, path), Params())
+def regime_share_by_unit(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return regime.regime_share_by_unit(_t(spark, path), p)
 
 
-def regime_share_latest(spark: SparkSession, path: str) -> DataFrame:
-    return regime.regime_share_latest(_t(spark, path), Params())
+def regime_share_latest(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return regime.regime_share_latest(_t(spark, path), p)
 
 
-def regime_share_headcount(spark: SparkSession, path: str) -> DataFrame:
-    return regime.regime_share_headcount(_t(spark, path), Params())
+def regime_share_headcount(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return regime.regime_share_headcount(_t(spark, path), p)
 
 
-def regime_share_approx(spark: SparkSession, path: str) -> DataFrame:
-    return regime.regime_share_approx(_t(spark, path), Params())
+def regime_share_approx(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return regime.regime_share_approx(_t(spark, path), p)
 
 
 def regime_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -63,44 +64,44 @@ def regime_fill_by_unit(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Delivery execution
-def delivery_completion(spark: SparkSession, path: str) -> DataFrame:
-    return execution.delivery_completion(_t(spark, path), Params())
+def delivery_completion(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.delivery_completion(_t(spark, path), p)
 
 
-def delivery_attainment(spark: SparkSession, path: str) -> DataFrame:
-    return execution.delivery_attainment(_t(spark, path), Params())
+def delivery_attainment(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.delivery_attainment(_t(spark, path), p)
 
 
-def attainment_score(spark: SparkSession, path: str) -> DataFrame:
-    return execution.attainment_score(_t(spark, path), Params())
+def attainment_score(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.attainment_score(_t(spark, path), p)
 
 
-def completion_with_deleted(spark: SparkSession, path: str) -> DataFrame:
-    return execution.completion_with_deleted(_t(spark, path), Params())
+def completion_with_deleted(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.completion_with_deleted(_t(spark, path), p)
 
 
-def attainment_three_way(spark: SparkSession, path: str) -> DataFrame:
-    return execution.attainment_three_way(_t(spark, path), Params())
+def attainment_three_way(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.attainment_three_way(_t(spark, path), p)
 
 
-def attainment_score_weighted(spark: SparkSession, path: str) -> DataFrame:
-    return execution.attainment_score_weighted(_t(spark, path), Params())
+def attainment_score_weighted(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.attainment_score_weighted(_t(spark, path), p)
 
 
-def target_coverage(spark: SparkSession, path: str) -> DataFrame:
-    return execution.target_coverage(_t(spark, path), Params())
+def target_coverage(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.target_coverage(_t(spark, path), p)
 
 
 def period_comparison(spark: SparkSession, path: str) -> DataFrame:
     return execution.period_comparison(_t(spark, path))
 
 
-def unit_report(spark: SparkSession, path: str) -> DataFrame:
-    return execution.unit_report(_t(spark, path), Params(), ("SEDE",))
+def unit_report(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.unit_report(_t(spark, path), p, ("SEDE",))
 
 
-def unstaffed_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    return execution.unstaffed_deliveries(_t(spark, path), Params())
+def unstaffed_deliveries(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return execution.unstaffed_deliveries(_t(spark, path), p)
 
 
 def delivery_quality(spark: SparkSession, path: str) -> DataFrame:
@@ -124,16 +125,16 @@ def deliveries_with_unit(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Workload
-def workload_distribution(spark: SparkSession, path: str) -> DataFrame:
-    return workload.workload_distribution(_t(spark, path), Params())
+def workload_distribution(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return workload.workload_distribution(_t(spark, path), p)
 
 
-def workload_with_idle(spark: SparkSession, path: str) -> DataFrame:
-    return workload.workload_with_idle(_t(spark, path), Params())
+def workload_with_idle(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return workload.workload_with_idle(_t(spark, path), p)
 
 
-def responsibility_degree(spark: SparkSession, path: str) -> DataFrame:
-    return workload.responsibility_degree(_t(spark, path), Params())
+def responsibility_degree(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return workload.responsibility_degree(_t(spark, path), p)
 
 
 def top_loaded_employees(spark: SparkSession, path: str) -> DataFrame:
@@ -144,8 +145,8 @@ def effort_fill_by_unit(spark: SparkSession, path: str) -> DataFrame:
     return workload.effort_fill_by_unit(_t(spark, path))
 
 
-def overallocated_plans(spark: SparkSession, path: str) -> DataFrame:
-    return workload.overallocated_plans(_t(spark, path), Params())
+def overallocated_plans(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return workload.overallocated_plans(_t(spark, path), p)
 
 
 def duplicate_links(spark: SparkSession, path: str) -> DataFrame:
@@ -177,57 +178,57 @@ def active_units(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Planned hours
-def plan_business_hours(spark: SparkSession, path: str) -> DataFrame:
-    return hours.plan_business_hours(_t(spark, path), Params())
+def plan_business_hours(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.plan_business_hours(_t(spark, path), p)
 
 
-def planned_hours(spark: SparkSession, path: str) -> DataFrame:
-    return hours.planned_hours(_t(spark, path), Params())
+def planned_hours(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.planned_hours(_t(spark, path), p)
 
 
-def planned_hours_share(spark: SparkSession, path: str) -> DataFrame:
-    return hours.planned_hours_share(_t(spark, path), Params())
+def planned_hours_share(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.planned_hours_share(_t(spark, path), p)
 
 
-def planned_hours_extra_holidays(spark: SparkSession, path: str) -> DataFrame:
-    return hours.planned_hours_extra_holidays(_t(spark, path), Params())
+def planned_hours_extra_holidays(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.planned_hours_extra_holidays(_t(spark, path), p)
 
 
-def hours_share_by_delivery(spark: SparkSession, path: str) -> DataFrame:
-    return hours.hours_share_by_delivery(_t(spark, path), Params())
+def hours_share_by_delivery(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.hours_share_by_delivery(_t(spark, path), p)
 
 
-def unallocated_capacity(spark: SparkSession, path: str) -> DataFrame:
-    return hours.unallocated_capacity(_t(spark, path), Params())
+def unallocated_capacity(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.unallocated_capacity(_t(spark, path), p)
 
 
-def plan_hours_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    return hours.plan_hours_quantiles(_t(spark, path), Params())
+def plan_hours_quantiles(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.plan_hours_quantiles(_t(spark, path), p)
 
 
 # Evaluation
-def grade_summary(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.grade_summary(_t(spark, path), Params())
+def grade_summary(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.grade_summary(_t(spark, path), p)
 
 
-def inadequate_share(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.inadequate_share(_t(spark, path), Params())
+def inadequate_share(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.inadequate_share(_t(spark, path), p)
 
 
-def exceptional_share(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.exceptional_share(_t(spark, path), Params())
+def exceptional_share(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.exceptional_share(_t(spark, path), p)
 
 
-def not_executed_share(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.not_executed_share(_t(spark, path), Params())
+def not_executed_share(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.not_executed_share(_t(spark, path), p)
 
 
-def evaluation_coherence(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.evaluation_coherence(_t(spark, path), Params())
+def evaluation_coherence(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.evaluation_coherence(_t(spark, path), p)
 
 
-def units_missing_pe_evaluation(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.units_missing_pe_evaluation(_t(spark, path), Params())
+def units_missing_pe_evaluation(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.units_missing_pe_evaluation(_t(spark, path), p)
 
 
 def evaluation_type_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -256,52 +257,52 @@ def grade_distribution(spark: SparkSession, path: str) -> DataFrame:
 
 # Combined diagnostics
 
-def execution_diagnosis(spark: SparkSession, path: str) -> DataFrame:
-    return insights.execution_diagnosis(_t(spark, path), Params())
+def execution_diagnosis(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.execution_diagnosis(_t(spark, path), p)
 
 
-def grading_profile(spark: SparkSession, path: str) -> DataFrame:
-    return insights.grading_profile(_t(spark, path), Params())
+def grading_profile(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.grading_profile(_t(spark, path), p)
 
 
-def evaluation_diagnosis(spark: SparkSession, path: str) -> DataFrame:
-    return insights.evaluation_diagnosis(_t(spark, path), Params())
+def evaluation_diagnosis(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.evaluation_diagnosis(_t(spark, path), p)
 
 
-def grade_reliability(spark: SparkSession, path: str) -> DataFrame:
-    return insights.grade_reliability(_t(spark, path), Params())
+def grade_reliability(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.grade_reliability(_t(spark, path), p)
 
 
-def regime_vs_outcomes(spark: SparkSession, path: str) -> DataFrame:
-    return insights.regime_vs_outcomes(_t(spark, path), Params())
+def regime_vs_outcomes(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.regime_vs_outcomes(_t(spark, path), p)
 
 
-def execution_vs_evaluation(spark: SparkSession, path: str) -> DataFrame:
-    return insights.execution_vs_evaluation(_t(spark, path), Params())
+def execution_vs_evaluation(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.execution_vs_evaluation(_t(spark, path), p)
 
 
-def workload_vs_completion(spark: SparkSession, path: str) -> DataFrame:
-    return insights.workload_vs_completion(_t(spark, path), Params())
+def workload_vs_completion(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.workload_vs_completion(_t(spark, path), p)
 
 
-def ownership_vs_completion(spark: SparkSession, path: str) -> DataFrame:
-    return insights.ownership_vs_completion(_t(spark, path), Params())
+def ownership_vs_completion(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.ownership_vs_completion(_t(spark, path), p)
 
 
-def hours_vs_attainment(spark: SparkSession, path: str) -> DataFrame:
-    return insights.hours_vs_attainment(_t(spark, path), Params())
+def hours_vs_attainment(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.hours_vs_attainment(_t(spark, path), p)
 
 
-def concentration_vs_grade(spark: SparkSession, path: str) -> DataFrame:
-    return insights.concentration_vs_grade(_t(spark, path), Params())
+def concentration_vs_grade(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.concentration_vs_grade(_t(spark, path), p)
 
 
-def sole_owner_risk(spark: SparkSession, path: str) -> DataFrame:
-    return insights.sole_owner_risk(_t(spark, path), Params())
+def sole_owner_risk(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.sole_owner_risk(_t(spark, path), p)
 
 
-def consistency_report(spark: SparkSession, path: str) -> DataFrame:
-    return insights.consistency_report(_t(spark, path), Params())
+def consistency_report(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return insights.consistency_report(_t(spark, path), p)
 
 
 # Hierarchy, progress history, snapshot audits and publication
@@ -311,8 +312,8 @@ def unit_hierarchy_paths(spark: SparkSession, path: str) -> DataFrame:
     return hierarchy.unit_hierarchy_paths(_t(spark, path))
 
 
-def unit_subtree_completion(spark: SparkSession, path: str) -> DataFrame:
-    return hierarchy.unit_subtree_completion(_t(spark, path), Params())
+def unit_subtree_completion(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hierarchy.unit_subtree_completion(_t(spark, path), p)
 
 
 def delivery_progress_as_of(spark: SparkSession, path: str) -> DataFrame:
@@ -336,13 +337,13 @@ def snapshot_ingest(spark: SparkSession, path: str) -> DataFrame:
     return stats
 
 
-def cycle_indicator_report(spark: SparkSession, path: str) -> DataFrame:
-    _, counts = reports.cycle_indicator_report(_t(spark, path), Params(), shared_run_folder(spark, "cycle-report"))
+def cycle_indicator_report(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    _, counts = reports.cycle_indicator_report(_t(spark, path), p, shared_run_folder(spark, "cycle-report"))
     return counts
 
 
-def result_export(spark: SparkSession, path: str) -> DataFrame:
-    return reports.result_export(_t(spark, path), Params(), shared_run_folder(spark, "export"))
+def result_export(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return reports.result_export(_t(spark, path), p, shared_run_folder(spark, "export"))
 
 
 def _file_as_stream_source(folder: str, table: str) -> str:
@@ -362,12 +363,12 @@ def evaluation_stream_grades(spark: SparkSession, path: str) -> DataFrame:
     return _ev_stream.evaluation_stream_grades(_t(spark, path), source, shared_run_folder(spark, "evaluation-stream"))
 
 
-def delivery_completion_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return forecast.delivery_completion_forecast(_t(spark, path), Params())
+def delivery_completion_forecast(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return forecast.delivery_completion_forecast(_t(spark, path), p)
 
 
-def unit_rollup_grades(spark: SparkSession, path: str) -> DataFrame:
-    return hierarchy.unit_rollup_grades(_t(spark, path), Params())
+def unit_rollup_grades(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hierarchy.unit_rollup_grades(_t(spark, path), p)
 
 
 def delivery_progress_lag(spark: SparkSession, path: str) -> DataFrame:
@@ -379,21 +380,25 @@ def reference_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Whole cycles
-def evaluator_leniency(spark: SparkSession, path: str) -> DataFrame:
-    return evaluation.evaluator_leniency(_t(spark, path), Params())
+def evaluator_leniency(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.evaluator_leniency(_t(spark, path), p)
 
 
 def similar_delivery_names(spark: SparkSession, path: str) -> DataFrame:
     return catalogue.similar_delivery_names(_t(spark, path))
 
 
-def completion_timeline(spark: SparkSession, path: str) -> DataFrame:
-    return progress.completion_timeline(_t(spark, path), Params())
+def completion_timeline(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return progress.completion_timeline(_t(spark, path), p)
 
 
-def concurrent_work_plans(spark: SparkSession, path: str) -> DataFrame:
-    return hours.concurrent_work_plans(_t(spark, path), Params())
+def concurrent_work_plans(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hours.concurrent_work_plans(_t(spark, path), p)
 
 
 def workforce_sizing(spark: SparkSession, path: str) -> DataFrame:
     return hours.workforce_sizing(_t(spark, path))
+
+
+def cycle_scorecard(spark: SparkSession, path: str, p: Params = scorecard.CURRENT_CYCLE) -> DataFrame:
+    return scorecard.cycle_scorecard(_t(spark, path), p)

@@ -99,10 +99,9 @@ def plan_business_hours(t: Tables, p: Params, extra_holidays: Iterable[dt.date]
     Plans with no business day in the clipped interval (including plans that
     end before they start) are dropped.
     """
-    plans = plans_in_period(t, p)
-    with_days = with_business_days(plans, t.spark, p, extra_holidays=extra_holidays)
-    return (with_days.filter(F.col("dias_uteis") > 0)
-            .withColumn("horas_planejadas", F.col("dias_uteis") * F.lit(p.hours_per_day)))
+    extra = frozenset(extra_holidays)
+    return t.once("plan-hours", (p, extra), lambda: with_business_days(plans_in_period(t, p), t.spark, p, extra_holidays=extra)
+                  .filter(F.col("dias_uteis") > 0).withColumn("horas_planejadas", F.col("dias_uteis") * F.lit(p.hours_per_day)))
 
 
 def allocations(t: Tables, p: Params, extra_holidays: Iterable[dt.date] = ()) -> DataFrame:
@@ -155,7 +154,7 @@ def delivery_counts_by_plan(t: Tables, p: Params) -> DataFrame:
     """Per delivery plan: live deliveries, valid, due and complete counts,
     and the sum of attainment ratios (units of 10^-12, see ``ratio_units``)."""
     valid = valid_target()
-    return (live_deliveries(t, p)
+    return t.once("delivery-counts", p, lambda: live_deliveries(t, p)
             .groupBy("plano_entrega_id")
             .agg(F.count(F.lit(1)).alias("n_base"),
                  F.count_if(valid).alias("n_valid"),

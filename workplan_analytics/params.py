@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -14,12 +15,17 @@ class Params:
     include_deleted: audit mode, keeps soft-deleted plans, deliveries and
         evaluations where an indicator would otherwise drop them.
     hours_per_day: working hours credited per business day.
+    holidays: movable holidays, which are no business days either.
+    limits: other thresholds for bands and statuses, by their label, such as
+        ``{"Parcialmente cumprida": 80}``.
     """
 
     start: dt.date = dt.date(2025, 1, 1)
     end: dt.date = dt.date(2025, 12, 31)
     include_deleted: bool = False
     hours_per_day: int = 8
+    holidays: tuple[dt.date, ...] = ()
+    limits: Mapping[str, float] = field(default_factory=dict, compare=False)
 
     def __post_init__(self) -> None:
         if self.start > self.end:
@@ -28,10 +34,10 @@ class Params:
             raise ValueError("hours_per_day must not be negative")
 
     def with_period(self, start: dt.date, end: dt.date) -> "Params":
-        return Params(start, end, self.include_deleted, self.hours_per_day)
+        return replace(self, start=start, end=end)
 
     def audit(self) -> "Params":
-        return Params(self.start, self.end, True, self.hours_per_day)
+        return replace(self, include_deleted=True)
 
 
 def year_cycle(year: int, base: Params | None = None) -> Params:

@@ -50,7 +50,7 @@ RECOGNITION_DEFAULT = "Escala subutilizada"
 def pt_grade_stats(t: Tables, p: Params) -> DataFrame:
     """Grade statistics of the cycle's work-plan evaluations per unit
     (acronym and name, 'N.I.' when missing), reduced on the unit id first."""
-    per_id = grade_stats(pt_evaluations(t, p), ["unidade_id"])
+    per_id = t.once("unit-grades", p, lambda: grade_stats(pt_evaluations(t, p), ["unidade_id"]))
     return merge_grade_stats(with_unit(per_id, t), ["unidade_sigla", "unidade_nome"])
 
 
@@ -64,7 +64,7 @@ def grade_summary(t: Tables, p: Params = Params()) -> DataFrame:
     s = pt_grade_stats(t, p).withColumn("media_nota_pt", mean_grade())
     return (s.select("unidade_sigla", "unidade_nome", F.col("total").alias("total_avaliacoes_pt"), "media_nota_pt",
                      "nota_minima", "nota_maxima", *[f"qtd_nota_{k}" for k in range(1, 6)],
-                     band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT).alias("faixa_desempenho")))
+                     band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT, p).alias("faixa_desempenho")))
 
 
 def _grade_share(t: Tables, p: Params, grade: int, qty: str, share: str, level: str,
@@ -73,7 +73,7 @@ def _grade_share(t: Tables, p: Params, grade: int, qty: str, share: str, level:
     return (s.select("unidade_sigla", "unidade_nome", F.col("total").alias("total_avaliacoes_pt"),
                      F.col(f"qtd_nota_{grade}").alias(qty))
             .withColumn(share, pct(qty, "total_avaliacoes_pt", 2))
-            .withColumn(level, band(share, rules, default)))
+            .withColumn(level, band(share, rules, default, p)))
 
 
 def inadequate_share(t: Tables, p: Params = Params()) -> DataFrame:

@@ -49,8 +49,8 @@ ATTAINMENT_STATUS = [
 ATTAINMENT_DEFAULT = "Nao executada"
 
 
-def performance_band(c: Column | str) -> Column:
-    return band(c, PERFORMANCE_BANDS, PERFORMANCE_DEFAULT)
+def performance_band(c: Column | str, p: Params) -> Column:
+    return band(c, PERFORMANCE_BANDS, PERFORMANCE_DEFAULT, p)
 
 
 def _counts_by_owner(t: Tables, p: Params) -> DataFrame:
@@ -75,7 +75,7 @@ def delivery_completion(t: Tables, p: Params = Params()) -> DataFrame:
                         F.when(F.col("unidade_sigla").isNotNull(), F.col("total_cadastradas")))
             .withColumn("proporcao_vence_no_periodo_perc", pct("total_vence_no_periodo", "total_no_ciclo", 1))
             .withColumn("taxa_cumprimento_perc", pct("total_concluidas", "total_no_ciclo", 2))
-            .withColumn("grupo_performance", performance_band("taxa_cumprimento_perc"))
+            .withColumn("grupo_performance", performance_band("taxa_cumprimento_perc", p))
             .select("unidade_sigla", "unidade_nome", "total_cadastradas", "total_no_ciclo",
                     "total_vence_no_periodo", "proporcao_vence_no_periodo_perc", "total_concluidas",
                     "taxa_cumprimento_perc", "grupo_performance"))
@@ -119,7 +119,7 @@ def delivery_attainment(t: Tables, p: Params = Params()) -> DataFrame:
                     F.col("progresso_esperado").alias("meta_planejada"),
                     F.col("progresso_realizado").alias("meta_executada"),
                     "taxa_atingimento_perc",
-                    band("taxa_atingimento_perc", ATTAINMENT_STATUS, ATTAINMENT_DEFAULT).alias("status_entrega")))
+                    band("taxa_atingimento_perc", ATTAINMENT_STATUS, ATTAINMENT_DEFAULT, p).alias("status_entrega")))
 
 
 def attainment_three_way(t: Tables, p: Params = Params()) -> DataFrame:
@@ -146,7 +146,7 @@ def attainment_score(t: Tables, p: Params = Params()) -> DataFrame:
     score = rounded_ratio(F.col("ratio_sum") * F.lit(100),
                           F.col("total_no_ciclo").cast("decimal(38,0)") * F.lit(10**RATIO_DIGITS), 2)
     return (agg.withColumn("score_atingimento_perc", score)
-            .withColumn("grupo_performance", performance_band("score_atingimento_perc"))
+            .withColumn("grupo_performance", performance_band("score_atingimento_perc", p))
             .select("unidade_sigla", "unidade_nome", "total_no_ciclo", "score_atingimento_perc",
                     "grupo_performance"))
 
@@ -160,7 +160,7 @@ def attainment_score_weighted(t: Tables, p: Params = Params()) -> DataFrame:
         F.sum("n_valid").alias("total_no_ciclo"),
         F.sum("actual_sum").alias("a"), F.sum("target_sum").alias("b"))
     return (agg.withColumn("score_ponderado_perc", pct("a", "b", 2))
-            .withColumn("grupo_performance", performance_band("score_ponderado_perc"))
+            .withColumn("grupo_performance", performance_band("score_ponderado_perc", p))
             .select("unidade_sigla", "unidade_nome", "total_no_ciclo", "score_ponderado_perc", "grupo_performance"))
 
 

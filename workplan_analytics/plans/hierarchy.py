@@ -73,4 +73,4 @@ def unit_rollup_grades(t: Tables, p: Params = Params()) -> DataFrame:
     return (rolled.join(units, rolled["anc"] == units["id"]).withColumn("media_nota_pt", mean_grade())
             .select(F.col("anc").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"),
                     F.col("total").alias("total_avaliacoes_pt"), "media_nota_pt", *[f"qtd_nota_{k}" for k in range(1, 6)],
-                    band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT).alias("faixa_desempenho")))
+                    band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT, p).alias("faixa_desempenho")))

@@ -58,8 +58,9 @@ def plan_business_hours(t: Tables, p: Params = Params(), extra_holidays: Iterabl
 
 def _allocated_by_unit(t: Tables, p: Params, extra_holidays: Iterable[dt.date]) -> DataFrame:
     """Allocation sums per (plan unit id, delivery id), before names."""
-    return (allocations(t, p, extra_holidays).groupBy("unidade_id", "entrega_id")
-            .agg(F.sum("alocacao").alias("alocacao")))
+    extra = frozenset(extra_holidays)
+    return t.once("allocated-hours", (p, extra), lambda: allocations(t, p, extra).groupBy("unidade_id", "entrega_id").agg(
+        F.sum("alocacao").alias("alocacao")))
 
 
 def _delivery_lookup(t: Tables) -> DataFrame:
@@ -157,7 +158,7 @@ def unallocated_capacity(t: Tables, p: Params = Params(), low: float = 40.0, hig
                      _hours("alocacao").alias("horas_alocadas"),
                      rounded_ratio(cap_units - F.col("alocacao"), F.lit(ALLOCATION_SCALE), 2).alias("horas_nao_alocadas"),
                      rounded_ratio(F.col("alocacao") * F.lit(100), cap_units, 2).alias("perc_alocado"))
-            .withColumn("situacao", band("perc_alocado", rules, ALLOCATION_DEFAULT)))
+            .withColumn("situacao", band("perc_alocado", rules, ALLOCATION_DEFAULT, p)))
 
 
 def plan_hours_quantiles(t: Tables, p: Params = Params(), accuracy: int = 10000) -> DataFrame:

@@ -273,7 +273,9 @@ def sole_owner_risk(t: Tables, p: Params = Params()) -> DataFrame:
 
 def consistency_report(t: Tables, p: Params = Params()) -> DataFrame:
     """Per acronym, pass or fail on the invariants between indicators; a
-    check is NULL when an input it needs is missing."""
+    check is NULL when an input it needs is missing. Deliveries, links and
+    evaluations are reduced once and read by all checks."""
+    t = t.sharing()
     c = execution.delivery_completion(t, p).select(
         "unidade_sigla", F.col("total_no_ciclo").alias("c_total"), "total_cadastradas", "taxa_cumprimento_perc")
     s = execution.attainment_score(t, p).select(

@@ -124,7 +124,7 @@ def delivery_progress_lag(t: Tables) -> DataFrame:
     per_unit = (counts.join(deliveries, counts["plano_entrega_entrega_id"] == deliveries["_did"], "left")
                 .join(plans, F.col("plano_entrega_id") == F.col("_pid"), "left")
                 .groupBy(F.lit("unidade").alias("nivel"), "unidade_id", "dias").agg(F.sum("n").alias("n")))
-    overall = counts.groupBy(F.lit("geral").alias("nivel"), F.lit(None).cast("bigint").alias("unidade_id"), "dias").agg(
+    overall = counts.groupBy(F.lit("geral").alias("nivel"), F.lit(None).cast(t.pe.schema["unidade_id"].dataType).alias("unidade_id"), "dias").agg(
         F.sum("n").alias("n"))
     group = Window.partitionBy("nivel", "unidade_id")
     ranked = (per_unit.unionByName(overall).withColumn("ate", F.sum("n").over(group.orderBy("dias")))

@@ -45,6 +45,7 @@ def cycle_indicator_report(t: Tables, p: Params, root: str) -> tuple[str, DataFr
     Returns the version folder and one row per output with its row count,
     read back from what was written.
     """
+    t = t.sharing()
     version = new_version(cycle_folder(root, p))
     audits.publish_preflight(t, posixpath.join(version, "preflight_audit"))
     counts = []

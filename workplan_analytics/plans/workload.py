@@ -34,8 +34,8 @@ OWNER_BANDS = [("==", 1, "1 servidor"), ("==", 2, "2 servidores"), ("==", 3, "3
 OWNER_DEFAULT = "4+ servidores"
 
 
-def owner_band(c: Column | str) -> Column:
-    return band(c, OWNER_BANDS, OWNER_DEFAULT)
+def owner_band(c: Column | str, p: Params) -> Column:
+    return band(c, OWNER_BANDS, OWNER_DEFAULT, p)
 
 
 def assignment_triples(t: Tables, p: Params, keep_idle: bool = False) -> DataFrame:
@@ -86,7 +86,7 @@ def delivery_owners(t: Tables, p: Params) -> DataFrame:
     return (triples.groupBy("unidade_sigla", "entrega_id")
             .agg(F.count_distinct("usuario_id").alias("qtd_servidores"),
                  F.min("unidade_nome").alias("unidade_nome"))
-            .withColumn("tamanho_grupo_responsavel", owner_band("qtd_servidores")))
+            .withColumn("tamanho_grupo_responsavel", owner_band("qtd_servidores", p)))
 
 
 def responsibility_degree(t: Tables, p: Params = Params()) -> DataFrame:

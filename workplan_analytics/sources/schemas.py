@@ -1,6 +1,6 @@
 """Declared schemas of the twelve snapshot tables.
 
-Ids are 64-bit integers, timestamps carry no time zone and targets,
+Ids are 64-bit integers, or text throughout a snapshot; timestamps carry no time zone and targets,
 actuals and effort percentages are decimal(5,2).
 """
 
@@ -66,3 +66,13 @@ REPEATING_TABLES = frozenset({"planos_trabalhos_entregas", "avaliacoes", "planos
 
 def has_deleted_at(table: str) -> bool:
     return "deleted_at" in TABLE_SCHEMAS[table].fieldNames()
+
+
+def is_key(column: str) -> bool:
+    """Whether a column holds the id of its own row or of another one."""
+    return column == "id" or column.endswith("_id")
+
+
+def table_schema(table: str, key_type: T.DataType = _ID) -> T.StructType:
+    """The declared schema of a table with keys of the given type."""
+    return T.StructType([T.StructField(f.name, key_type if is_key(f.name) else f.dataType, True) for f in TABLE_SCHEMAS[table].fields])

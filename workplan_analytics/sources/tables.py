@@ -9,13 +9,14 @@ columns and pushes filters down to the scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Hashable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from workplan_analytics.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from workplan_analytics.session import stored
+from workplan_analytics.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS, table_schema
 
 
 class SchemaError(ValueError):
@@ -36,9 +37,12 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Selects the declared columns with their declared types, or fails."""
-    declared = TABLE_SCHEMAS[table]
+    """Selects the declared columns with their declared types, or fails.
+
+    Keys may be text instead of numbers, if all keys of the table are."""
     found = {f.name: f.dataType for f in df.schema.fields}
+    text_keys = isinstance(found.get("id"), T.StringType)
+    declared = table_schema(table, T.StringType()) if text_keys else TABLE_SCHEMAS[table]
     missing = [f.name for f in declared.fields if f.name not in found]
     if missing:
         raise SchemaError(f"table {table}: missing columns {missing}")
@@ -64,15 +68,35 @@ class Tables:
         self.path = path
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._results: dict[tuple[str, Hashable], DataFrame] | None = None
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "Tables":
         conformed = {name: conform(df, name) for name, df in frames.items()}
+        keys = {df.schema["id"].dataType for df in conformed.values()} or {T.LongType()}
+        if len(keys) > 1:
+            raise SchemaError("some tables have text keys and some have numbers")
         for name in TABLE_NAMES:
             if name not in conformed:
-                conformed[name] = spark.createDataFrame([], TABLE_SCHEMAS[name])
+                conformed[name] = spark.createDataFrame([], table_schema(name, *keys))
         return cls(spark, frames=conformed)
 
+    def sharing(self) -> "Tables":
+        """The same tables for a job that computes several indicators: what
+        they have in common (see ``once``) is written once and read by all."""
+        shared = Tables(self.spark, self.path, self.fmt, self._frames)
+        shared._results = {}
+        return shared
+
+    def once(self, name: str, parameters: Hashable, build: Callable[[], DataFrame]) -> DataFrame:
+        """``build()``, which depends on the parameters only. In a job that
+        shares results, equal calls after the first read what that one wrote."""
+        if self._results is None:
+            return build()
+        if (name, parameters) not in self._results:
+            self._results[name, parameters] = stored(build(), name)
+        return self._results[name, parameters]
+
     def table_path(self, name: str) -> str:
         if self.path is None:
             raise SchemaError(f"table {name} is not available")
@@ -158,4 +182,6 @@ def load_tables(spark: SparkSession, path: str, fmt: str = "parquet", check: boo
                 raise
             except Exception as exc:
                 raise SchemaError(f"table {name} cannot be read from {path}: {exc}") from exc
+        if len({t[name].schema["id"].dataType for name in TABLE_NAMES}) > 1:
+            raise SchemaError(f"some tables in {path} have text keys and some have numbers")
     return t
