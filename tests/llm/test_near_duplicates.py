@@ -43,8 +43,7 @@ def test_odd_rows(spark):
     assert near_duplicates(spark, docs.limit(0)).count() == 0
 
 
-def test_pairs_within_a_widespread_template(spark, monkeypatch):
-    monkeypatch.setattr("workplan_analytics.llm.near_duplicates.PARTNERS", 1)  # as if the template had many more texts
+def test_pairs_within_a_widespread_template(spark):
     template = [f"t{k}" for k in range(85)]
     texts = {i: " ".join(template + [f"own{i}x{k}" for k in range(15)]) for i in range(250)}
     twins = {250 + i: i for i in range(0, 250, 10)}

@@ -3,16 +3,18 @@
 One hash per shingle fills all bins of a signature; empty bins borrow from a
 full one drawn at random for each bin. Bands of bins put similar documents into
 common buckets. A bucket of any size yields one candidate per member, against
-a centre, and full shingle sets confirm every link. Where a bucket still holds
-different components, its members are compared with a few more of it, drawn
-anew in each round, until a round joins nothing. What is then still apart is
-compared exactly: similar sets share one of their rarest shingles, so these
-lead to every link that is left, and to few other pairs.
+a centre, and full shingle sets confirm every link.
+
+A bucket that then still holds different components, such as the texts of one
+template, is split by further bands into ever finer parts, each with a centre
+of its own. Only texts that are more alike than the template makes them stay
+together, and there are never more candidates than members of parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -28,8 +30,12 @@ from workplan_analytics.llm.text import let, lower_ascii, words
 #: chance of 0.999997, at 0.3 with one of 0.03.
 BANDS, ROWS = 42, 6
 SIMILARITY_PCT = 80
-#: Members of a bucket that the others are compared with in each later round.
-PARTNERS = 8
+#: How far the bands lie apart that split a mixed bucket, for each finer level:
+#: each way gives parts of its own, so that similar texts meet in some.
+FINER = ((1, 5), (2, 11), (3, 17))
+#: Documents at a similarity of 0.8 have this many bands in common with a chance
+#: of 0.999; candidates with fewer are not worth a look at their full sets.
+COMMON_BANDS = 4
 
 
 def shingle_hashes(text: Column, size: int) -> Column:
@@ -106,33 +112,33 @@ def _merged(spark: SparkSession, found: DataFrame, links: DataFrame) -> DataFram
     return found.union(singles).join(wider, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
 
 
-def _still_apart(spark: SparkSession, placed: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
-    """Pairs ``a, b`` across components, with all those that are similar enough
-    and have a bucket in common.
-
-    Of a set of ``n`` shingles, a similar one has at least the share ``s`` (the
-    similarity), and ``2s / (1 + s)`` if it is no smaller. Leaving out one less
-    than that many of the commonest, two similar sets still meet. Shingles of
-    only one component lead nowhere.
-    """
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = keep(spark, placed.join(mixed, "bucket", "left_semi").select("doc_id", "n", "component").distinct(), "still-apart")
-    tokens = apart.join(sets, "doc_id").select("doc_id", "n", "component", F.explode("shingles").alias("shingle"))
-    shared = keep(spark, tokens.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("times")).where(
-        "low != high").select("shingle", "times"), "shared-shingles")
-    least = F.expr(f"({similarity_pct} * n + 99) div 100")
-    least_of_larger = F.expr(f"({2 * similarity_pct} * n + {99 + similarity_pct}) div {100 + similarity_pct}")
-    rarest = keep(spark, tokens.join(shared, "shingle").groupBy("doc_id", "n", "component").agg(
-        F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("found")).where(F.size("found") >= least).select(
-        "doc_id", "n", "component", (F.size("found") - least_of_larger).alias("last"),
-        F.posexplode(F.slice("found", F.lit(1), (F.size("found") - least + 1).cast("int"))).alias("at", "f")).select(
-        "doc_id", "n", "component", F.col("f.shingle").alias("shingle"), (F.col("at") <= F.col("last")).alias("to_larger")), "rarest-shingles")
-    smaller = rarest.where("to_larger").select("shingle", F.struct("n", "doc_id").alias("x"), F.col("component").alias("cx"))
-    larger = rarest.select("shingle", F.struct("n", "doc_id").alias("y"), F.col("component").alias("cy"))
-    return smaller.join(larger, "shingle").where(
-        (F.col("cx") != F.col("cy")) & (F.col("x") < F.col("y")) & (100 * F.col("x.n") >= similarity_pct * F.col("y.n"))).select(
-        F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+def _finer_candidates(spark: SparkSession, members: DataFrame, signed: DataFrame, found: DataFrame, similarity_pct: int) -> DataFrame:
+    """Pairs ``a, b`` across components, from ever finer parts of the buckets
+    that hold several. ``members`` has ``bucket, band, doc_id``."""
+    def in_mixed(parts: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
+        centre = F.min_by("doc_id", F.xxhash64("doc_id", "part")).alias("centre")
+        mixed = keep(spark, parts.groupBy("part").agg(centre, F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low != high").select("part", "centre"), f"mixed-parts-{level}")
+        return parts.join(mixed.select("part"), "part", "left_semi"), mixed
+
+    placed = members.join(found, members["doc_id"] == found["id"], "left").select(
+        F.col("bucket").alias("part"), "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    parts, _ = in_mixed(placed, 0)
+    known = keep(spark, parts.select("doc_id", "component").distinct().join(signed, "doc_id").select(
+        "doc_id", "component", F.col("n_shingles").alias("n"), "bands"), "texts-in-mixed-parts")
+    pairs = []
+    for level, ways in enumerate(FINER, 1):
+        next_band = F.explode(F.array(*[(F.col("band") + way) % BANDS for way in ways]))
+        parts = parts.select("part", "doc_id", "component", next_band.alias("band")).join(known.select("doc_id", "bands"), "doc_id").select(
+            F.xxhash64("part", "band", F.get("bands", F.col("band"))).alias("part"), "band", "doc_id", "component")
+        parts, mixed = in_mixed(keep(spark, parts, f"parts-{level}"), level)
+        pairs.append(parts.join(mixed, "part").where("doc_id != centre").select("doc_id", "centre").distinct())
+    x, y = (known.select(*[F.col(c).alias(f"{side}_{c}") for c in known.columns]) for side in "xy")
+    near = reduce(DataFrame.union, pairs).distinct().join(x, F.col("doc_id") == F.col("x_doc_id")).join(y, F.col("centre") == F.col("y_doc_id"))
+    return near.where((F.col("x_component") != F.col("y_component"))
+                      & (100 * F.least("x_n", "y_n") >= similarity_pct * F.greatest("x_n", "y_n"))
+                      & (F.size(F.array_intersect("x_bands", "y_bands")) >= COMMON_BANDS)).select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5,
@@ -150,44 +156,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     copies = keep(spark, signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "copies")
     firsts = signed.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    members = firsts.select("doc_id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    members = firsts.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     centre = F.min_by("doc_id", F.xxhash64("doc_id", "bucket"))
     shared = keep(spark, members.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size")).where(
         "size > 1").select("bucket", "centre"), "centres")
     members = keep(spark, members.join(shared, "bucket"), "buckets")
-
-    def similar_size(n: str, m: str) -> Column:
-        return 100 * F.least(n, m) >= similarity_pct * F.greatest(n, m)
-
     ids = members.select("doc_id").distinct()
     sets = keep(spark, docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
         "doc_id", F.array_distinct(shingle_hashes(F.col("text"), shingle_words)).alias("shingles")), "shingle-sets")
 
     pairs = members.where("doc_id != centre").select(
         F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
-    links = keep(spark, confirm(pairs, sets, similarity_pct), "links")
-    found = keep(spark, components(spark, links), "components")
-
-    turn = 0
-    while True:
-        placed = keep(spark, members.join(found, members["doc_id"] == found["id"], "left").select(
-            "bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "placed")
-        drawn = [F.min_by(F.struct("doc_id", "n", "component"), F.xxhash64("doc_id", "bucket", F.lit(turn * PARTNERS + k)))
-                 for k in range(PARTNERS)]
-        partners = keep(spark, placed.groupBy("bucket").agg(
-            F.array_distinct(F.array(*drawn)).alias("drawn"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low != high").select("bucket", F.explode("drawn").alias("p")), "partners")
-        across = placed.join(partners, "bucket").where(
-            (F.col("component") != F.col("p.component")) & similar_size("n", "p.n")).select(
-            F.least("doc_id", "p.doc_id").alias("a"), F.greatest("doc_id", "p.doc_id").alias("b")).distinct()
-        more = keep(spark, confirm(across.join(pairs, ["a", "b"], "left_anti"), sets, similarity_pct), "more-links")
-        if more.isEmpty():
-            break
-        found = keep(spark, _merged(spark, found, more), "components")
-        turn += 1
-    last = keep(spark, confirm(_still_apart(spark, placed, sets, similarity_pct), sets, similarity_pct), "last-links")
-    if not last.isEmpty():
-        found = keep(spark, _merged(spark, found, last), "components")
+    found = keep(spark, components(spark, keep(spark, confirm(pairs, sets, similarity_pct), "links")), "components")
+    finer = _finer_candidates(spark, members, firsts, found, similarity_pct).join(pairs, ["a", "b"], "left_anti")
+    links = keep(spark, confirm(finer, sets, similarity_pct), "finer-links")
+    if not links.isEmpty():
+        found = keep(spark, _merged(spark, found, links), "components")
 
     grouped = copies.join(found, copies["first"] == found["id"], "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
