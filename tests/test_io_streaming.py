@@ -32,7 +32,7 @@ def test_ingest_drops_repeats_and_quarantines_conflicts(spark):
     assert (u["linhas_lidas"], u["linhas_repetidas"], u["linhas_quarentena"], u["linhas_gravadas"], u["linhas_ativas"]) == (5, 1, 2, 2, 1)
     for r in got.values():
         assert r["linhas_lidas"] == r["linhas_repetidas"] + r["linhas_quarentena"] + r["linhas_gravadas"]
-    written = spark.read.parquet(os.path.join(version, "tabelas", "unidades"))
+    written = spark.read.parquet(os.path.join(version, "tabelas", "unidades.parquet"))
     assert written.groupBy("id").count().filter("count > 1").count() == 0
 
 

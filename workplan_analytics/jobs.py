@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and a snapshot folder and returns
 the query's DataFrame. Jobs about an evaluation cycle also take its ``Params``
 (by default the 2025 cycle, 8 hours per business day, soft-deleted rows
-excluded).
+excluded). Jobs that publish tables or go on from an earlier run keep them in
+``target``, by default a folder of their own for each snapshot folder.
 
 These are the entry points of the command line (``python -m
 workplan_analytics``) and of scheduled runs.
@@ -15,11 +16,12 @@ from workplan_analytics.params import Params
 from workplan_analytics.plans import evaluation, execution, hours, regime, workload
 from workplan_analytics.plans import insights
 from workplan_analytics.plans import audits, catalogue, forecast, hierarchy, progress, reports, scorecard
-from workplan_analytics.session import shared_run_folder
+from workplan_analytics.session import output_folder
 from workplan_analytics.sources.ingest import snapshot_ingest as _ingest
 from workplan_analytics.streaming import evaluations as _ev_stream
 from workplan_analytics.streaming import progress as _prog_stream
 from workplan_analytics.sources.tables import Tables
+from workplan_analytics.sources.versions import new_version
 
 
 def _t(spark: SparkSession, path: str) -> Tables:
@@ -320,30 +322,31 @@ def delivery_progress_as_of(spark: SparkSession, path: str) -> DataFrame:
     return progress.delivery_progress_as_of(_t(spark, path))
 
 
-def delivery_progress_merge(spark: SparkSession, path: str) -> DataFrame:
-    return progress.delivery_progress_merge(_t(spark, path))
+def delivery_progress_merge(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    version = progress.upsert_progress(_t(spark, path), target or output_folder(spark, "deliveries", path))
+    return spark.read.parquet(f"{version}/atualizacoes")
 
 
 def table_census(spark: SparkSession, path: str) -> DataFrame:
     return audits.table_census(_t(spark, path))
 
 
-def preflight_audit(spark: SparkSession, path: str) -> DataFrame:
-    return audits.preflight_audit(_t(spark, path))
+def preflight_audit(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return audits.publish_preflight(_t(spark, path), new_version(target or output_folder(spark, "preflight-audit", path)))
 
 
-def snapshot_ingest(spark: SparkSession, path: str) -> DataFrame:
-    _, stats = _ingest(spark, path, shared_run_folder(spark, "snapshot"))
+def snapshot_ingest(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    _, stats = _ingest(spark, path, target or output_folder(spark, "snapshot", path))
     return stats
 
 
-def cycle_indicator_report(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
-    _, counts = reports.cycle_indicator_report(_t(spark, path), p, shared_run_folder(spark, "cycle-report"))
+def cycle_indicator_report(spark: SparkSession, path: str, p: Params = Params(), target: str | None = None) -> DataFrame:
+    _, counts = reports.cycle_indicator_report(_t(spark, path), p, target or output_folder(spark, "cycle-report", path))
     return counts
 
 
-def result_export(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
-    return reports.result_export(_t(spark, path), p, shared_run_folder(spark, "export"))
+def result_export(spark: SparkSession, path: str, p: Params = Params(), target: str | None = None) -> DataFrame:
+    return reports.result_export(_t(spark, path), p, target or output_folder(spark, "export", path))
 
 
 def _file_as_stream_source(folder: str, table: str) -> str:
@@ -353,14 +356,14 @@ def _file_as_stream_source(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
 
 
-def progress_stream_daily(spark: SparkSession, path: str) -> DataFrame:
+def progress_stream_daily(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     source = _file_as_stream_source(path, "planos_entregas_entregas_progressos")
-    return _prog_stream.progress_stream_daily(spark, source, shared_run_folder(spark, "progress-stream"))
+    return _prog_stream.progress_stream_daily(spark, source, target or output_folder(spark, "progress-stream", path))
 
 
-def evaluation_stream_grades(spark: SparkSession, path: str) -> DataFrame:
+def evaluation_stream_grades(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     source = _file_as_stream_source(path, "avaliacoes")
-    return _ev_stream.evaluation_stream_grades(_t(spark, path), source, shared_run_folder(spark, "evaluation-stream"))
+    return _ev_stream.evaluation_stream_grades(_t(spark, path), source, target or output_folder(spark, "evaluation-stream", path))
 
 
 def delivery_completion_forecast(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
@@ -402,3 +405,7 @@ def workforce_sizing(spark: SparkSession, path: str) -> DataFrame:
 
 def cycle_scorecard(spark: SparkSession, path: str, p: Params = scorecard.CURRENT_CYCLE) -> DataFrame:
     return scorecard.cycle_scorecard(_t(spark, path), p)
+
+
+def evaluation_coverage(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return evaluation.evaluation_coverage(_t(spark, path), p)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from workplan_analytics.functions.exact import pct, rounded_ratio, rounded_units, units_to_double
 from workplan_analytics.functions.grades import unquoted_label
-from workplan_analytics.functions.predicates import band
+from workplan_analytics.functions.predicates import band, due_in, live
 from workplan_analytics.operators.effects import two_way_effects
 from workplan_analytics.operators.populations import (
     grade_stats,
@@ -205,3 +205,26 @@ def evaluator_leniency(t: Tables, p: Params = Params()) -> DataFrame:
     return two_way_effects(graded, "avaliador_id", "unidade_id", "nota").select(
         "avaliador_id", F.col("n").alias("avaliacoes"), (F.col("total") / F.col("n")).alias("media_notas"),
         (F.col("mean") + F.col("effect")).alias("nota_ajustada"))
+
+
+def evaluation_coverage(t: Tables, p: Params = Params()) -> DataFrame:
+    """Per unit acronym, how many work-plan cycles ('PT') and delivery plans
+    ('PE') that closed in the period have an evaluation, and the median days
+    until the first one. Evaluations are reduced to one row per closing or plan
+    before the join, so repeated ones change nothing."""
+    def first_evaluations(key: str) -> DataFrame:
+        return live_evaluations(t, p).where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min("created_at").alias("avaliado_em"))
+
+    plans = t.pt.where(live("deleted_at", p)).select(F.col("id").alias("_pt"), "unidade_id")
+    closings = t.ptc.where(live("deleted_at", p) & due_in("data_fim", p)).select("id", "data_fim", "plano_trabalho_id")
+    pt = closings.join(plans, closings["plano_trabalho_id"] == plans["_pt"]).select("id", "data_fim", "unidade_id")
+    pe = t.pe.where(live("deleted_at", p) & due_in("data_fim", p)).select("id", "data_fim", "unidade_id")
+    sides = []
+    for name, closed, key in (("PT", pt, "plano_trabalho_consolidacao_id"), ("PE", pe, "plano_entrega_id")):
+        first = first_evaluations(key)
+        sides.append(closed.join(first, closed["id"] == first["_key"], "left").select(
+            F.lit(name).alias("dimensao"), "unidade_id", F.col("_key").isNotNull().alias("avaliado"),
+            F.date_diff(F.to_date("avaliado_em"), F.to_date("data_fim")).alias("dias")))
+    return (with_unit(sides[0].unionByName(sides[1]), t).groupBy("unidade_sigla", "dimensao")
+            .agg(F.count("*").alias("encerrados"), F.count_if("avaliado").alias("avaliados"), F.median("dias").alias("mediana_dias"))
+            .select("unidade_sigla", "dimensao", "encerrados", "avaliados", pct("avaliados", "encerrados").alias("perc_avaliado"), "mediana_dias"))

@@ -19,6 +19,7 @@ from workplan_analytics.functions.exact import pct
 from workplan_analytics.operators.populations import live_deliveries, owned_delivery_plans, valid_target
 from workplan_analytics.params import Params
 from workplan_analytics.sources.tables import Tables
+from workplan_analytics.sources.versions import latest_version, mark_complete, new_version
 
 
 def usable_records(t: Tables) -> DataFrame:
@@ -48,24 +49,18 @@ def delivery_progress_as_of(t: Tables, as_of: dt.date = dt.date(2025, 6, 30)) ->
                     F.col("w.progresso_realizado").alias("progresso_realizado"), "registros"))
 
 
-def applicable_progress(t: Tables) -> DataFrame:
+def applicable_progress(t: Tables, records: DataFrame | None = None) -> DataFrame:
     """Per delivery, the winning record among those recorded after the
-    delivery's last update."""
-    recs = usable_records(t).filter(F.col("plano_entrega_entrega_id").isNotNull())
+    delivery's last update (of all usable records, or of some)."""
+    recs = (usable_records(t) if records is None else records).filter(F.col("plano_entrega_entrega_id").isNotNull())
     d = t.pee.select(F.col("id").alias("_did"), F.col("updated_at").alias("_upd"))
-    applies = (recs.join(d, recs["plano_entrega_entrega_id"] == d["_did"])
-               .filter(F.col("created_at") > F.col("_upd"))
-               .dropDuplicates(["plano_entrega_entrega_id", "id"]))
+    applies = recs.join(d, recs["plano_entrega_entrega_id"] == d["_did"]).filter(F.col("created_at") > F.col("_upd"))
     return applies.groupBy("plano_entrega_entrega_id").agg(_winner().alias("w"))
 
 
-def delivery_progress_merge(t: Tables) -> DataFrame:
-    """Every delivery with its latest reported actual: the winning newer
-    progress record when there is one ('progresso'), else the stored value
-    ('cadastro'). Applying the same records again changes nothing."""
-    w = applicable_progress(t)
+def _with_winners(t: Tables, winners: DataFrame) -> DataFrame:
     d = t.pee.select("id", "progresso_realizado", "updated_at")
-    j = d.join(w, d["id"] == w["plano_entrega_entrega_id"], "left")
+    j = d.join(winners, (d["id"] == winners["plano_entrega_entrega_id"]) & (F.col("w.created_at") > d["updated_at"]), "left")
     has = F.col("w").isNotNull()
     return j.select("id",
                     F.when(has, F.col("w.progresso_realizado")).otherwise(F.col("progresso_realizado"))
@@ -74,36 +69,54 @@ def delivery_progress_merge(t: Tables) -> DataFrame:
                     F.when(has, F.lit("progresso")).otherwise(F.lit("cadastro")).alias("fonte"))
 
 
-def unmatched_progress(t: Tables) -> DataFrame:
-    """Usable records whose delivery id is NULL or names no delivery, with
+def delivery_progress_merge(t: Tables) -> DataFrame:
+    """Every delivery with its latest reported actual: the winning newer
+    progress record when there is one ('progresso'), else the stored value
+    ('cadastro'). Applying the same records again changes nothing."""
+    return _with_winners(t, applicable_progress(t))
+
+
+def unmatched_progress(t: Tables, records: DataFrame) -> DataFrame:
+    """Records whose delivery id is NULL or names no delivery, one per id, with
     the reason, for quarantine."""
-    recs = usable_records(t)
     d = t.pee.select(F.col("id").alias("_did"))
-    unknown = recs.join(d, recs["plano_entrega_entrega_id"] == d["_did"], "left_anti")
+    unknown = records.join(d, records["plano_entrega_entrega_id"] == d["_did"], "left_anti").dropDuplicates(["id"])
     return unknown.withColumn(
         "motivo", F.when(F.col("plano_entrega_entrega_id").isNull(), "entrega nula").otherwise("entrega inexistente"))
 
 
 def upsert_progress(t: Tables, target: str) -> str:
-    """Writes the merged deliveries table and the quarantined records as a
-    new version folder under ``target`` and returns it.
-
-    The full deliveries table keeps every column; only the actual and the
-    update time change. The version is marked complete last, so a stopped
-    run never leaves a half-written version that readers would pick
-    (``sources.versions.latest_version``). A rerun over the same records
-    yields the same table.
-    """
-    from workplan_analytics.sources.versions import mark_complete, new_version
-
-    merged = delivery_progress_merge(t)
-    full = (t.pee.drop("progresso_realizado", "updated_at")
-            .join(merged.select("id", "progresso_realizado", "updated_at"), "id")
-            .select(*t.pee.columns))
+    """Brings the deliveries table under ``target`` up to date with the progress
+    log and returns the new version's folder.
+
+    A version holds the deliveries, the winning record of each, the quarantined
+    new records and how far the log was read (``posicao``: the records of its
+    last instant). It counts only once it is marked complete, all at once. The
+    next run reads just the records after that position, so none is applied or
+    quarantined twice, also after a stop; many small runs and a single one give
+    the same table."""
+    spark, before = t.spark, latest_version(t.spark, target)
+    records, winners, position = usable_records(t), None, None
+    if before:
+        position = spark.read.parquet(f"{before}/posicao")
+        last = position.agg(F.max("created_at")).first()[0]
+        if last is not None:
+            records = (records.where(F.col("created_at") >= F.lit(last.isoformat()).cast("timestamp_ntz"))
+                       .join(position.select("id"), "id", "left_anti"))
+        winners = spark.read.parquet(f"{before}/vencedores")
     version = new_version(target)
-    full.write.mode("errorifexists").parquet(f"{version}/planos_entregas_entregas")
-    unmatched_progress(t).write.mode("errorifexists").parquet(f"{version}/quarentena")
-    mark_complete(t.spark, version)
+    new = applicable_progress(t, records)
+    both = new if winners is None else new.unionByName(winners).groupBy("plano_entrega_entrega_id").agg(F.max("w").alias("w"))
+    both.write.parquet(f"{version}/vencedores")
+    _with_winners(t, spark.read.parquet(f"{version}/vencedores")).write.parquet(f"{version}/atualizacoes")
+    updates = spark.read.parquet(f"{version}/atualizacoes").drop("fonte")
+    t.pee.drop("progresso_realizado", "updated_at").join(updates, "id").select(*t.pee.columns).write.parquet(
+        f"{version}/planos_entregas_entregas.parquet")
+    unmatched_progress(t, records).write.parquet(f"{version}/quarentena")
+    read = usable_records(t).select("created_at", "id")
+    read = read if position is None else read.unionByName(position)
+    read.join(read.agg(F.max("created_at").alias("created_at")), "created_at").distinct().write.parquet(f"{version}/posicao")
+    mark_complete(spark, version)
     return version
 
 

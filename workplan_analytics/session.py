@@ -7,6 +7,7 @@ from the session and never replaced by a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -58,3 +59,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that a job keeps for its outputs on one source, the same in
+    every run, below ``spark.checkpoint.dir``. It is where a job publishes or
+    goes on unless its caller names another folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return posixpath.join(root.rstrip("/"), "outputs", job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workplan_analytics.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS, has_deleted_at
-from workplan_analytics.sources.tables import SchemaError, conform
-from workplan_analytics.sources.versions import mark_complete, new_version
+from workplan_analytics.sources.tables import SchemaError, Tables, conform, load_tables
+from workplan_analytics.sources.versions import latest_version, mark_complete, new_version
 
 REASON_NULL_ID = "id nulo"
 REASON_CONFLICT = "id com valores diferentes"
@@ -63,7 +63,7 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str, fmt: str = "p
         staged = spark.read.parquet(staged_path)
         cols = list(TABLE_SCHEMAS[name].fieldNames())
         ok = ~F.col("_conflito") & ~F.col("_nulo")
-        staged.filter(ok).select(*cols).write.mode("errorifexists").parquet(posixpath.join(version, "tabelas", name))
+        staged.filter(ok).select(*cols).write.mode("errorifexists").parquet(posixpath.join(version, "tabelas", f"{name}.parquet"))
         (staged.filter(~ok)
          .withColumn("motivo", F.when(F.col("_nulo"), REASON_NULL_ID).otherwise(REASON_CONFLICT))
          .withColumnRenamed("_n", "repeticoes").drop("_conflito", "_nulo")
@@ -81,3 +81,11 @@ def snapshot_ingest(spark: SparkSession, source: str, target: str, fmt: str = "p
     for s in stats[1:]:
         result = result.unionByName(s)
     return version, result
+
+
+def load_ingested(spark: SparkSession, target: str) -> Tables:
+    """The latest complete snapshot that was ingested under ``target``."""
+    version = latest_version(spark, target)
+    if version is None:
+        raise SchemaError(f"no complete snapshot under {target}")
+    return load_tables(spark, posixpath.join(version, "tabelas"))

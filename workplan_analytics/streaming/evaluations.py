@@ -10,18 +10,22 @@ from pyspark.sql import types as T
 
 from workplan_analytics.functions.exact import rounded_ratio
 from workplan_analytics.operators.populations import grade_rows
-from workplan_analytics.sources.schemas import TABLE_SCHEMAS
+from workplan_analytics.sources.schemas import table_schema
 from workplan_analytics.sources.tables import Tables
 from workplan_analytics.streaming.incremental import IncrementalAggregate
 
-FACT_SCHEMA = T.StructType([
-    T.StructField("mes", T.DateType()), T.StructField("id", T.LongType()),
-    T.StructField("unidade_id", T.LongType()), T.StructField("nota", T.LongType())])
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("unidade_id", T.LongType()), T.StructField("mes", T.DateType()),
-    T.StructField("avaliacoes", T.LongType()), T.StructField("media_nota", T.DoubleType()),
-    T.StructField("qtd_nota_2", T.LongType()), T.StructField("qtd_nota_5", T.LongType())])
+def fact_schema(key_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("mes", T.DateType()), T.StructField("id", key_type),
+        T.StructField("unidade_id", key_type), T.StructField("nota", T.LongType())])
+
+
+def result_schema(key_type: T.DataType) -> T.StructType:
+    return T.StructType([
+        T.StructField("unidade_id", key_type), T.StructField("mes", T.DateType()),
+        T.StructField("avaliacoes", T.LongType()), T.StructField("media_nota", T.DoubleType()),
+        T.StructField("qtd_nota_2", T.LongType()), T.StructField("qtd_nota_5", T.LongType())])
 
 
 def evaluation_facts(t: Tables):
@@ -52,11 +56,12 @@ def monthly_grades(facts: DataFrame) -> DataFrame:
 
 def evaluation_stream_grades(t: Tables, source: str, root: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Streams the evaluations at ``source`` into the incremental monthly
-    aggregate under ``root`` and returns its current result."""
-    spark = t.spark
-    stream = (spark.readStream.schema(TABLE_SCHEMAS["avaliacoes"])
+    aggregate under ``root`` and returns its current result. Another run on the
+    same ``root`` goes on where the last one ended."""
+    spark, key_type = t.spark, t.pt.schema["id"].dataType
+    stream = (spark.readStream.schema(table_schema("avaliacoes", key_type))
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    agg = IncrementalAggregate(spark, root, FACT_SCHEMA, ["mes"], ["unidade_id", "mes"],
+    agg = IncrementalAggregate(spark, root, fact_schema(key_type), ["mes"], ["unidade_id", "mes"],
                                evaluation_facts(t), monthly_grades)
     agg.run(stream)
-    return agg.result(RESULT_SCHEMA)
+    return agg.result(result_schema(key_type))
