@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from workplan_analytics.functions.exact import pct
 from workplan_analytics.functions.predicates import band, live, overlaps
-from workplan_analytics.operators.hierarchy import ancestor_pairs
+from workplan_analytics.operators.hierarchy import climb, loops, parent_links, subtree_totals
 from workplan_analytics.operators.populations import (
     grade_stats,
     is_complete,
@@ -19,30 +19,24 @@ from workplan_analytics.operators.populations import (
 )
 from workplan_analytics.params import Params
 from workplan_analytics.plans.evaluation import GRADE_BANDS, GRADE_DEFAULT, mean_grade
+from workplan_analytics.session import stored
 from workplan_analytics.sources.tables import Tables
 
 
+def _unit_links(t: Tables) -> DataFrame:
+    return stored(parent_links(t.un.select("id", "unidade_pai_id", F.coalesce("sigla", F.lit("N.I.")).alias("sigla")),
+                               "unidade_pai_id", "sigla"), "unit-links")
+
+
 def unit_hierarchy_paths(t: Tables) -> DataFrame:
     """Per unit: top unit id, depth, acronym path from the top down and
     whether the top's parent is dangling; NULL path for units whose chain
     loops."""
-    units = t.un.select("id", "sigla", "unidade_pai_id")
-    pairs = ancestor_pairs(units)
-    ids = units.select(F.col("id").alias("_pid"))
-    tops = (units.join(ids, units["unidade_pai_id"] == ids["_pid"], "left")
-            .filter(F.col("_pid").isNull())
-            .select(F.col("id").alias("raiz_id"), F.col("unidade_pai_id").isNotNull().alias("pai_ausente")))
-    to_top = (pairs.join(tops, pairs["anc"] == tops["raiz_id"])
-              .select("node", "raiz_id", F.col("dist").cast("int").alias("nivel"), "pai_ausente"))
-    names = units.select(F.col("id").alias("anc"), F.coalesce("sigla", F.lit("N.I.")).alias("_s"))
-    paths = (pairs.join(names, "anc").groupBy("node")
-             .agg(F.sort_array(F.collect_list(F.struct((-F.col("dist")).alias("k"), F.col("_s")))).alias("_p"))
-             .select("node", F.array_join(F.transform("_p", lambda x: x["_s"]), "/").alias("_caminho")))
-    return (units.select(F.col("id").alias("node"))
-            .join(to_top, "node", "left").join(paths, "node", "left")
-            .select(F.col("node").alias("id"), "raiz_id", "nivel",
-                    F.when(F.col("raiz_id").isNotNull(), F.col("_caminho")).alias("caminho"),
-                    F.coalesce("pai_ausente", F.lit(False)).alias("pai_ausente")))
+    paths = climb(_unit_links(t))
+    parents = t.un.select(F.col("id").alias("_top"), F.col("unidade_pai_id").isNotNull().alias("_ausente"))
+    return (paths.join(parents, paths["top"] == parents["_top"], "left")
+            .select(F.col("node").alias("id"), F.col("top").alias("raiz_id"), F.col("steps").cast("int").alias("nivel"),
+                    F.col("path").alias("caminho"), F.coalesce("_ausente", F.lit(False)).alias("pai_ausente")))
 
 
 def unit_subtree_completion(t: Tables, p: Params = Params()) -> DataFrame:
@@ -53,13 +47,14 @@ def unit_subtree_completion(t: Tables, p: Params = Params()) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_complete()).alias("c")))
     per_owner = (per_plan.join(plans, per_plan["plano_entrega_id"] == plans["_peid"])
                  .groupBy("owner").agg(F.sum("n").alias("n"), F.sum("c").alias("c")))
-    units = t.un.select("id", "sigla", "unidade_pai_id")
-    pairs = ancestor_pairs(units)
-    rolled = (per_owner.join(pairs, per_owner["owner"] == pairs["node"])
-              .groupBy("anc").agg(F.sum("n").alias("entregas_validas"), F.sum("c").alias("entregas_concluidas")))
-    return (rolled.join(units, rolled["anc"] == units["id"])
-            .select(F.col("anc").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"), "entregas_validas",
-                    "entregas_concluidas", pct("entregas_concluidas", "entregas_validas", 2).alias("taxa_cumprimento_perc")))
+    def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+
+    rolled = subtree_totals(_unit_links(t), per_owner.withColumnRenamed("owner", "node"), add_up)
+    units = t.un.select("id", "sigla")
+    return (rolled.join(units, rolled["node"] == units["id"])
+            .select(F.col("node").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"), F.col("n").alias("entregas_validas"),
+                    F.col("c").alias("entregas_concluidas"), pct("c", "n", 2).alias("taxa_cumprimento_perc")))
 
 
 def unit_rollup_grades(t: Tables, p: Params = Params()) -> DataFrame:
@@ -67,10 +62,9 @@ def unit_rollup_grades(t: Tables, p: Params = Params()) -> DataFrame:
     together with every unit below it. The mean is over evaluations, not over
     units; units without any evaluation in their subtree are left out."""
     per_unit = grade_stats(pt_evaluations(t, p), ["unidade_id"])
-    units = t.un.select("id", "sigla", "unidade_pai_id")
-    pairs = ancestor_pairs(units)
-    rolled = merge_grade_stats(per_unit.join(pairs, per_unit["unidade_id"] == pairs["node"]).drop("unidade_id"), ["anc"])
-    return (rolled.join(units, rolled["anc"] == units["id"]).withColumn("media_nota_pt", mean_grade())
-            .select(F.col("anc").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"),
+    rolled = subtree_totals(_unit_links(t), per_unit.withColumnRenamed("unidade_id", "node"), merge_grade_stats)
+    units = t.un.select("id", "sigla")
+    return (rolled.join(units, rolled["node"] == units["id"]).withColumn("media_nota_pt", mean_grade())
+            .select(F.col("node").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"),
                     F.col("total").alias("total_avaliacoes_pt"), "media_nota_pt", *[f"qtd_nota_{k}" for k in range(1, 6)],
                     band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT, p).alias("faixa_desempenho")))
