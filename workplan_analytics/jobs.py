@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workplan_analytics.params import Params
 from workplan_analytics.plans import evaluation, execution, hours, regime, workload
 from workplan_analytics.plans import insights
-from workplan_analytics.plans import audits, catalogue, forecast, hierarchy, progress, reports, scorecard
+from workplan_analytics.plans import audits, catalogue, fairness, forecast, hierarchy, progress, reports, scorecard, trends
 from workplan_analytics.session import output_folder
 from workplan_analytics.sources.ingest import snapshot_ingest as _ingest
 from workplan_analytics.streaming import evaluations as _ev_stream
@@ -409,3 +409,23 @@ def cycle_scorecard(spark: SparkSession, path: str, p: Params = scorecard.CURREN
 
 def evaluation_coverage(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
     return evaluation.evaluation_coverage(_t(spark, path), p)
+
+
+def indicator_trends(spark: SparkSession, path: str) -> DataFrame:
+    return trends.indicator_trends(_t(spark, path))
+
+
+def mutual_evaluations(spark: SparkSession, path: str) -> DataFrame:
+    return fairness.mutual_evaluations(_t(spark, path))
+
+
+def regime_effect(spark: SparkSession, path: str, p: Params = fairness.ALL_CYCLES) -> DataFrame:
+    return fairness.regime_effect(_t(spark, path), p)
+
+
+def delivery_cascade(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hierarchy.delivery_cascade(_t(spark, path), p)
+
+
+def publishable_grades(spark: SparkSession, path: str, p: Params = Params()) -> DataFrame:
+    return hierarchy.publishable_grades(_t(spark, path), p)

@@ -29,6 +29,11 @@ def parent_links(rows: DataFrame, parent: str, label: str | None = None) -> Data
     return links.join(ids, links["_parent"] == ids["_known"], "left").select("node", F.col("_known").alias("parent"), "label")
 
 
+def unlabelled(links: DataFrame) -> DataFrame:
+    """The links without labels, for walks that need no path."""
+    return links.withColumn("label", F.lit(None).cast("string"))
+
+
 def climb(links: DataFrame) -> DataFrame:
     """``node, top, steps, path``: the top of each node, how far away it is
     and the labels from the top down to the node, joined by '/'. All but the
@@ -76,7 +81,7 @@ def subtree_totals(links: DataFrame, values: DataFrame, merge: Merge) -> DataFra
     adds up under the same names. Nodes without any value in their subtree have
     no row. The nodes of a loop are below each other, so they share one total.
     """
-    ring = stored(loops(links, climb(links)), "tree-loops")
+    ring = stored(loops(links, climb(unlabelled(links))), "tree-loops")
 
     def to_ring(rows: DataFrame, column: str) -> DataFrame:
         of = ring.select(F.col("node").alias("_node"), F.col("loop").alias("_loop"))

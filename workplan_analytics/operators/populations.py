@@ -194,14 +194,15 @@ def pt_evaluations(t: Tables, p: Params, in_period: bool = True) -> DataFrame:
 
     One row per evaluation id with the plan's unit id and the decoded grade
     (NULL when it does not decode). The grade row is joined inner. The
-    evaluator, the type and the plan's employee and regime come along.
+    evaluator, the type and the plan's employee, regime and validity come along.
     """
     av = (live_evaluations(t, p).filter(F.col("plano_trabalho_consolidacao_id").isNotNull())
           .select(F.col("id").alias("avaliacao_id"), F.col("plano_trabalho_consolidacao_id").alias("_cid"),
                   F.col("tipo_avaliacao_nota_id").alias("_nid"), "avaliador_id", "tipo_avaliacao_id", "created_at"))
     closings = t.ptc.select(F.col("id").alias("_cid2"), F.col("plano_trabalho_id").alias("_ptid"))
     plans = plans_in_period(t, p) if in_period else live_plans(t, p)
-    plans = plans.select(F.col("plano_trabalho_id").alias("_ptid2"), "unidade_id", "usuario_id", "tipo_modalidade_id")
+    plans = plans.select(F.col("plano_trabalho_id").alias("_ptid2"), "unidade_id", "usuario_id", "tipo_modalidade_id",
+                         "data_inicio", "data_fim")
     cp = closings.join(plans, closings["_ptid"] == plans["_ptid2"], "inner").drop("_ptid", "_ptid2")
     ev = av.join(cp, av["_cid"] == cp["_cid2"], "inner").dropDuplicates(["_cid", "avaliacao_id"]).drop("_cid2")
     grades = grade_rows(t)

@@ -1,20 +1,27 @@
-"""Unit hierarchy: each unit's chain to its top unit, and delivery
-completion and grades rolled up over each unit's subtree."""
+"""Unit hierarchy: each unit's chain to its top unit, delivery completion and
+grades rolled up over each unit's subtree, and grades for publication. Also the
+hierarchy of deliveries that serve higher ones."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workplan_analytics.functions.exact import pct
+from workplan_analytics.functions.exact import pct, rounded_ratio
 from workplan_analytics.functions.predicates import band, live, overlaps
-from workplan_analytics.operators.hierarchy import climb, loops, parent_links, subtree_totals
+from workplan_analytics.operators.hierarchy import climb, loops, parent_links, subtree_totals, unlabelled
 from workplan_analytics.operators.populations import (
+    ALLOCATION_SCALE,
+    allocations,
     grade_stats,
     is_complete,
     live_deliveries,
     merge_grade_stats,
+    owned_delivery_plans,
     pt_evaluations,
+    regime_name,
     valid_target,
 )
 from workplan_analytics.params import Params
@@ -68,3 +75,57 @@ def unit_rollup_grades(t: Tables, p: Params = Params()) -> DataFrame:
             .select(F.col("node").alias("unidade_id"), F.col("sigla").alias("unidade_sigla"),
                     F.col("total").alias("total_avaliacoes_pt"), "media_nota_pt", *[f"qtd_nota_{k}" for k in range(1, 6)],
                     band("media_nota_pt", GRADE_BANDS, GRADE_DEFAULT, p).alias("faixa_desempenho")))
+
+
+def delivery_cascade(t: Tables, p: Params = Params()) -> DataFrame:
+    """Deliveries that others serve, directly or through further ones: how deep
+    and wide their tree is, how much of it was completed in the cycle and the
+    hours planned on all of it. Deliveries whose chain runs into a loop have no
+    top and are left out."""
+    climbed = climb(stored(parent_links(t.pee.select("id", "entrega_pai_id"), "entrega_pai_id"), "delivery-links"))
+    plans = owned_delivery_plans(t, p).select(F.col("plano_entrega_id").alias("_peid"))
+    hours = allocations(t, p).groupBy(F.col("entrega_id").alias("_eid")).agg(F.sum("alocacao").alias("alocacao"))
+    rows = t.pee.select("id", "unidade_id", "plano_entrega_id", (live("deleted_at", p) & valid_target()).alias("_valid"),
+                        is_complete().alias("_complete"))
+    tree = (climbed.where("top IS NOT NULL").join(rows, F.col("node") == F.col("id"))
+            .join(plans, F.col("plano_entrega_id") == F.col("_peid"), "left").join(hours, F.col("id") == F.col("_eid"), "left"))
+    valid = F.col("_valid") & F.col("_peid").isNotNull()
+    return (tree.groupBy(F.col("top").alias("id_entrega"))
+            .agg(F.max("steps").alias("niveis"), F.count("*").alias("entregas"), F.count_distinct("unidade_id").alias("unidades"),
+                 F.count_if(valid).alias("entregas_validas"), F.count_if(valid & F.col("_complete")).alias("entregas_concluidas"),
+                 F.coalesce(F.sum("alocacao"), F.lit(0)).alias("_alocacao"))
+            .where("niveis > 0")
+            .withColumn("horas_planejadas", rounded_ratio("_alocacao", F.lit(ALLOCATION_SCALE))).drop("_alocacao"))
+
+
+def publishable_grades(t: Tables, p: Params = Params(), least: int = 5) -> DataFrame:
+    """Mean work-plan grades per unit and regime that tell nothing about single
+    people: a group of fewer than ``least`` employees joins the unit above.
+
+    What a unit passes up are fewer than ``least`` employees for each regime, so
+    little data moves. It goes level by level, as a unit's group is only known
+    when all units below it have decided. Top units and units that are their own
+    ancestors pass nothing up.
+    """
+    links = unlabelled(_unit_links(t))
+    ring = loops(links, climb(links)).select("node", F.lit(True).alias("_ring"))
+    cut = stored(links.join(ring, "node", "left").withColumn("parent", F.when(F.col("_ring").isNull(), F.col("parent"))).drop("_ring"),
+                 "unit-links")
+    levels = stored(climb(cut).select("node", "steps").join(cut.select("node", "parent"), "node"), "unit-levels")
+    people = (pt_evaluations(t, p).where("nota IS NOT NULL AND usuario_id IS NOT NULL")
+              .groupBy("unidade_id", "tipo_modalidade_id", "usuario_id").agg(F.count("*").alias("n"), F.sum("nota").alias("s")))
+    columns = ["unidade_id", "modalidade", "usuario_id", "n", "s"]
+    own = stored(regime_name(t, people).join(levels, F.col("unidade_id") == F.col("node")).select(*columns, "steps"), "grades-by-person")
+    passed, published = own.select(*columns).limit(0), []
+    for level in range(own.agg(F.coalesce(F.max("steps"), F.lit(0))).first()[0], -1, -1):
+        here = stored(own.where(F.col("steps") == level).select(*columns).unionByName(passed)
+                      .groupBy("unidade_id", "modalidade", "usuario_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s")), "grades-of-level")
+        groups = stored(here.groupBy("unidade_id", "modalidade").agg(
+            F.count("*").alias("servidores"), F.sum("n").alias("avaliacoes"), F.sum("s").alias("s")), "groups-of-level")
+        published.append(groups.where(F.col("servidores") >= least))
+        small = groups.where(F.col("servidores") < least).select("unidade_id", "modalidade")
+        passed = (here.join(small, ["unidade_id", "modalidade"], "left_semi")
+                  .join(levels.where("parent IS NOT NULL"), F.col("unidade_id") == F.col("node"))
+                  .select(F.col("parent").alias("unidade_id"), "modalidade", "usuario_id", "n", "s"))
+    return reduce(DataFrame.unionByName, published).select(
+        "unidade_id", "modalidade", "servidores", "avaliacoes", rounded_ratio("s", "avaliacoes").alias("media_nota"))
