@@ -49,15 +49,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoch
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
-                seed: int = 17) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken`` per document.
+                seed: int = 17, carry: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken`` per document, and
+    the columns named in ``carry``.
 
     ``docs`` needs ``doc_id, source, text``; further columns are ignored. A
     null text has size 0 and is never taken. Reruns take the same documents:
     order is by hash of ``doc_id``, then ``doc_id``, then size; rows equal in
     all three are interchangeable. An empty table gives an empty result.
     """
-    sizes = keep(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sizes = keep(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carry), "mix-sizes")
     targets = source_targets(sizes, weights, max_epochs).withColumns({
         "epochs": F.floor(F.col("target") / F.greatest("source_size", F.lit(1))),
     }).withColumn("rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
@@ -75,17 +76,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[int] = W
     return placed.alias("d").join(
         plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")) & (F.col("d.range") == F.col("p.range")),
     ).select("d.doc_id", "d.source", "d.size", "p.source_size", "p.target",
-             (F.col("p.epochs") * F.col("d.size") + part).cast("long").alias("taken"))
+             (F.col("p.epochs") * F.col("d.size") + part).cast("long").alias("taken"), *[F.col(f"d.{c}") for c in carry])
 
 
-def repeat_to_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def repeat_to_mix(docs: DataFrame, mix: DataFrame, row: str = "doc_id") -> DataFrame:
     """The documents as the mix takes them: one row per epoch, the last one cut
-    after the words still needed. Needs unique ``doc_id``; documents that the
-    mix does not take are absent."""
+    after the words still needed. ``row`` names a column that tells the rows
+    apart and that the mix carries; documents that the mix does not take are
+    absent."""
     size, taken = F.col("__size"), F.col("__taken")
-    wanted = mix.where("taken > 0").select("doc_id", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    wanted = mix.where("taken > 0").select(row, F.col("size").alias("__size"), F.col("taken").alias("__taken"))
     epochs = F.transform(F.sequence(F.lit(0), F.ceil(taken / size) - 1), lambda k: F.least(size, taken - k * size))
-    rows = docs.join(wanted, "doc_id").withColumn("__take", F.explode(epochs))
+    rows = docs.join(wanted, row).withColumn("__take", F.explode(epochs))
     spaced = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     cut = F.concat_ws("", F.slice(spaced, F.lit(1), F.col("__take").cast("int")))
     text = F.when(F.col("__take") == size, F.col("text")).otherwise(cut)
