@@ -2,7 +2,10 @@
 
 Each stage is a function of ``(spark, docs, folder)``: it works on the rows
 that the stage before kept, and ``folder`` holds the snapshot's other tables.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``; further columns
+keep their values, also under names that operators use. Null texts count as
+empty and pass all stages but the mix, which takes words. Rows without an id and
+repeated rows are mixed and packed like others. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,19 +21,29 @@ from workplan_analytics.llm.storage import keep, table
 from workplan_analytics.llm.toxicity import labels_to_learn, score_toxicity
 
 
+def apart(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with its columns of these names out of an operator's way."""
+    return docs.withColumnsRenamed({name: f"__own_{name}" for name in names if name in docs.columns})
+
+
+def restored(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from the result of an operator on ``apart(docs)``."""
+    return result.select(*[F.col(f"__own_{c}").alias(c) if f"__own_{c}" in result.columns else F.col(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the toxicity classifier does not reject."""
     labels = labels_to_learn(table(spark, folder, "labels"))
-    return score_toxicity(docs, labels).where("predicted = 0").select(docs.columns)
+    return restored(score_toxicity(apart(docs, "score", "predicted"), labels).where("predicted = 0"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that earlier ones hold. A document of
     which no word is left goes; one that had none before stays."""
-    cut = dedup_lines(spark, docs).where((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    cut = dedup_lines(spark, apart(docs, "removed")).where((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     changed = F.size("removed") > 0
-    return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(
-        docs.schema["n_chars"].dataType)).select(docs.columns)
+    return restored(cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(
+        docs.schema["n_chars"].dataType)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +55,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as often as the mix of sources takes them, a row for each
     time; the last one of a source may be cut short."""
-    return repeat_to_mix(docs, mix_sources(spark, docs)).withColumn(
+    rows = keep(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    return repeat_to_mix(rows, mix_sources(spark, rows, carry=["__row"]), "__row").withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
