@@ -1,11 +1,14 @@
 """Physical plans keep filters at the scan and avoid nested-loop joins and
-Python UDFs; the completion forecast beats the majority class on held-out
-deliveries."""
+Python UDFs; the completion forecast uses only what was known in time and
+learns from reported progress."""
 
+import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import dec, snapshot, ts
 from workplan_analytics import jobs
 from workplan_analytics.params import Params
 from workplan_analytics.plans import forecast
@@ -31,14 +34,36 @@ def test_core_indicators_have_no_nested_loop_or_python(spark, sf001):
         assert "EvalPython" not in plan, name
 
 
-def test_forecast_beats_majority_on_held_out_deliveries(spark, sf001):
-    t = Tables(spark, sf001)
-    feats = forecast.delivery_features(t, Params()).filter("treino").cache()
-    train, test = feats.randomSplit([0.7, 0.3], seed=7)
-    model = forecast.completion_model(train)
-    scored = model.transform(test)
-    acc = scored.select(F.avg((F.col("prediction") == F.col("concluida")).cast("double"))).first()[0]
-    positive = test.select(F.avg("concluida")).first()[0]
-    majority = max(positive, 1 - positive)
-    feats.unpersist()
-    assert acc >= majority - 0.01, (acc, majority)
+def test_forecast_learns_from_reported_progress(spark):
+    """Made-up deliveries that are completed if most was reported done long
+    before the deadline. Those due in 2025 are not rated yet."""
+    due = {i: dt.datetime(2023 + i % 3, 1 + i % 12, 1 + i % 28) for i in range(1, 121)}
+    ahead = {i: i % 7 < 4 for i in due}
+    t = snapshot(
+        spark, unidades=[{"id": 1, "sigla": "A"}], planos_entregas=[{"id": 1, "unidade_id": 1}],
+        planos_entregas_entregas=[{"id": i, "plano_entrega_id": 1, "progresso_esperado": dec(100), "data_inicio": ts(2022, 6, 1), "data_fim": d,
+                                   "progresso_realizado": dec(100 if ahead[i] and d.year < 2025 else 30)} for i, d in due.items()],
+        planos_entregas_entregas_progressos=[
+            {"id": i, "plano_entrega_entrega_id": i, "progresso_realizado": dec(80 + i % 9 if ahead[i] else 20 + i % 9),
+             "data_progresso": d - dt.timedelta(days=500), "created_at": d - dt.timedelta(days=500)} for i, d in due.items()])
+    found = {r.id_entrega: r.previsao_conclusao for r in forecast.delivery_completion_forecast(t).collect()}
+    assert found == {i: ahead[i] for i, d in due.items() if d.year == 2025}
+    assert len(set(found.values())) == 2
+
+
+def test_forecast_features_know_nothing_after_the_cut_off(spark):
+    """Made-up deliveries of one unit; the cut-off of the last is 2024-05-02."""
+    due = {1: ts(2024, 2, 1), 2: ts(2024, 3, 1), 5: ts(2024, 4, 1), 3: ts(2024, 6, 20), 4: ts(2024, 7, 1)}
+    done = {1: 100, 2: 10, 5: 100, 3: 100, 4: 100}
+    t = snapshot(
+        spark, unidades=[{"id": 1, "sigla": "A"}], planos_entregas=[{"id": 1, "unidade_id": 1}],
+        planos_entregas_entregas=[{"id": i, "plano_entrega_id": 1, "progresso_esperado": dec(100), "progresso_realizado": dec(done[i]),
+                                   "data_inicio": ts(2024, 1, 1), "data_fim": d} for i, d in due.items()],
+        planos_trabalhos=[{"id": 1, "usuario_id": 7}, {"id": 2, "usuario_id": 8}],
+        planos_trabalhos_entregas=[
+            {"id": 1, "plano_trabalho_id": 1, "plano_entrega_entrega_id": 4, "forca_trabalho": dec(40), "created_at": ts(2024, 5, 1)},
+            {"id": 2, "plano_trabalho_id": 2, "plano_entrega_entrega_id": 4, "forca_trabalho": dec(50), "created_at": ts(2024, 5, 2)}])
+    found = {r.id_entrega: r for r in forecast.delivery_features(t, Params()).collect()}
+    assert found[4].forca_total == 40 and found[4].log_servidores == math.log(2)
+    # Due before the cut-off were three, two of them completed; before that of the first there was none.
+    assert found[4].taxa_historica_unidade == 3 / 5 and found[1].taxa_historica_unidade == 1 / 2

@@ -5,9 +5,9 @@ earlier cycles.
 Features describe each delivery as it stood at a cut-off date, the earlier
 of the cycle start and sixty days before the deadline, so training rows
 (earlier deadlines) and scored rows see the same kind of information:
-target size, staffing (linked work plans, employees, total effort), the
-last progress reported by the cut-off, and the owner unit's completion
-rate in the training cycles. A logistic regression (Spark MLlib, trained
+target size, staffing by links made until then (work plans, employees, total
+effort), the last progress reported by the cut-off, and the completion rate of
+the owner unit's deliveries that were due before it. A logistic regression (Spark MLlib, trained
 with distributed aggregation) produces the probability.
 """
 
@@ -19,7 +19,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workplan_analytics.functions.exact import cents
@@ -43,10 +43,13 @@ def _deliveries(t: Tables, p: Params) -> DataFrame:
             .withColumn("concluida", is_complete().cast("double")))
 
 
-def _staffing(t: Tables) -> DataFrame:
+def _staffing(t: Tables, deliveries: DataFrame) -> DataFrame:
+    """Plans, employees and effort linked to each delivery before its cut-off."""
     plans = t.pt.filter(F.col("deleted_at").isNull()).select(F.col("id").alias("_ptid"), "usuario_id")
     links = t.pte.filter(F.col("plano_entrega_entrega_id").isNotNull()).dropDuplicates(["id"])
-    j = links.join(plans, links["plano_trabalho_id"] == plans["_ptid"])
+    cut = deliveries.select(F.col("id_entrega").alias("_eid"), "corte")
+    known = links.join(cut, links["plano_entrega_entrega_id"] == cut["_eid"]).where(F.col("created_at") < F.col("corte").cast("timestamp_ntz"))
+    j = known.join(plans, known["plano_trabalho_id"] == plans["_ptid"])
     return j.groupBy(F.col("plano_entrega_entrega_id").alias("id_entrega")).agg(
         F.count_distinct("plano_trabalho_id").alias("n_planos"),
         F.count_distinct("usuario_id").alias("n_servidores"),
@@ -68,6 +71,20 @@ def _known_progress(t: Tables, deliveries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("registros_conhecidos"))
 
 
+def _unit_history(deliveries: DataFrame) -> DataFrame:
+    """``_sigla, _corte, taxa_historica_unidade``: for each unit and cut-off the
+    completion rate of deliveries due earlier, drawn towards one half when they
+    are few. Deliveries are counted per day first, so the running totals see at
+    most one row for each unit and day."""
+    due = deliveries.select("unidade_sigla", F.col("prazo").alias("dia"), F.lit(1).alias("n"), "concluida")
+    asked = deliveries.select("unidade_sigla", F.col("corte").alias("dia"), F.lit(0).alias("n"), F.lit(0.0).alias("concluida"))
+    days = due.unionByName(asked).groupBy("unidade_sigla", "dia").agg(F.sum("n").alias("n"), F.sum("concluida").alias("c"))
+    earlier = Window.partitionBy("unidade_sigla").orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
+    done, all_due = (F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("c", "n"))
+    return days.select(F.col("unidade_sigla").alias("_sigla"), F.col("dia").alias("_corte"),
+                       ((done + 1) / (all_due + 2)).alias("taxa_historica_unidade"))
+
+
 def delivery_features(t: Tables, p: Params) -> DataFrame:
     """One row per live valid delivery with a deadline: features, the
     label (completed) and whether it is a training row (deadline before the
@@ -76,10 +93,9 @@ def delivery_features(t: Tables, p: Params) -> DataFrame:
     train_flag = F.col("prazo") < F.lit(p.start)
     score_flag = (F.col("prazo") >= F.lit(p.start)) & (F.col("prazo") <= F.lit(p.end))
     d = d.filter(train_flag | score_flag).withColumn("treino", train_flag)
-    history = (d.filter("treino").groupBy("unidade_sigla")
-               .agg(((F.sum("concluida") + 1) / (F.count(F.lit(1)) + 2)).alias("taxa_historica_unidade")))
-    f = (d.join(_staffing(t), "id_entrega", "left").join(_known_progress(t, d), "id_entrega", "left")
-         .join(history, "unidade_sigla", "left"))
+    history = _unit_history(d)
+    f = (d.join(_staffing(t, d), "id_entrega", "left").join(_known_progress(t, d), "id_entrega", "left")
+         .join(history, F.col("unidade_sigla").eqNullSafe(F.col("_sigla")) & (F.col("corte") == F.col("_corte")), "left"))
     target = cents("progresso_esperado").cast("double") / 100.0
     return f.select(
         "id_entrega", "unidade_sigla", "prazo", "treino", "concluida",
