@@ -2,11 +2,13 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import ODD, documents
-from workplan_analytics.llm.text_likelihood import gram_counts, score_texts, sections
+from workplan_analytics.llm import text_likelihood
+from workplan_analytics.llm.text_likelihood import _grams, gram_counts, score_texts, sections
 
 
 def test_scores(spark):
@@ -30,8 +32,8 @@ def test_scores(spark):
 
 def test_words_hold_the_whole_text():
     text = "a  b\nc\n\n d \n" * 3
-    joined = " ".join(w for part in sections(text) for w in part[:-1])
-    assert joined.replace("\n ", "\n") == text
+    joined = b"".join(part[7:] for part in sections(text))
+    assert joined == text.encode() + b"\0"
 
 
 def test_empty_table(spark):
@@ -57,7 +59,23 @@ def test_gram_counts_cover_every_byte(spark):
     counts = gram_counts(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     want = Counter()
     for text in texts:
-        for word in [w for part in sections(text) for w in part]:
-            coded = bytes(7) + word.encode() + b" "
-            want.update(coded[i - 7:i + 1] for i in range(7, len(coded)))
+        coded = bytes(7) + text.encode() + b"\0"
+        want.update(coded[i - 7:i + 1] for i in range(7, len(coded)))
     assert {r.gram.to_bytes(8, "big", signed=True): r.n for r in counts} == want
+
+
+def test_word_order_counts(spark):
+    # Made-up texts: "red" is always followed by "fox" and "big" by "cat".
+    rng = random.Random(5)
+    texts = {i: " ".join(rng.choice(["red fox", "big cat"]) for _ in range(60)) for i in range(1, 40)}
+    texts |= {100: "red fox big cat " * 15, 101: "red cat big fox " * 15}
+    found = {r.doc_id: r.score for r in score_texts(spark, documents(spark, texts), F.col("doc_id") < 100).collect()}
+    assert found[100] > found[101] + 10
+
+
+def test_sections_keep_the_contexts_of_long_texts(monkeypatch):
+    text = "some words é of a text " * 20
+    whole = np.concatenate([_grams(part) for part in sections(text)])
+    monkeypatch.setattr(text_likelihood, "SECTION", 50)
+    assert len(list(sections(text))) > 5
+    assert (np.concatenate([_grams(part) for part in sections(text)]) == whole).all()

@@ -1,19 +1,18 @@
 """Likelihood of texts under a language model learned from the corpus.
 
-The model predicts the bits of each byte of a word from the bytes before it.
-Predictors with contexts of one to seven bytes look their odds up in hashed
-tables, counted over all training texts; weights chosen by a gate mix them in
-the logistic domain, and a last table refines the result by the preceding byte.
-Weights and refinement are learned online, in small blocks of bits, from all
-training texts. Contexts end at the start of the word, so a task scores each
-distinct word once, and equal stretches of eight bytes are learned from together.
+The model predicts the bits of each byte of a text from the bytes before it,
+across words. Predictors with contexts of one to seven bytes look their odds up
+in hashed tables, counted over all training texts; weights chosen by a gate mix
+them in the logistic domain, and a last table refines the result by the preceding
+byte. Weights and refinement are learned online, in small blocks of bits, from
+all training texts. Equal stretches of eight bytes are learned from together, and
+a task scores them once for each block of texts.
 
 A word-frequency score with exact counts stands beside it as a yardstick.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -34,11 +33,18 @@ LONGEST, SLOTS = max(CONTEXTS), sum(CONTEXTS.values())
 #: steps of a factor of 4 from never to over 16,000 times.
 STEPS = 9
 GATES = STEPS * STEPS
-#: Words scored or counted together, and words whose cost a task remembers.
-BLOCK_WORDS, WORDS_KEPT = 200_000, 600_000
+#: Bytes of text counted together, or scored together, and how many of their
+#: different stretches are mixed at once.
+BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 10_000_000, 5_000_000, 20_000
+#: Stretches are counted in 2 to the power of this many parts.
+PARTS_BITS = 10
+#: Steps of the log odds that are refined.
+REFINED = 50
 #: Bytes that the weights learn from in one step.
 LEARN_TOGETHER = 2_000
-#: Characters of text split into words at once.
+#: Counts of a context table sent at once.
+CELLS_SENT = 200_000
+#: Bytes of a text taken at once.
 SECTION = 1_000_000
 #: Words that make up at least this share of all are looked up in a table that
 #: every task holds; there can be no more than 200,000 of them.
@@ -52,47 +58,42 @@ class Mixer(NamedTuple):
     refine: np.ndarray    # by preceding byte and rounded log odds
 
 
-def sections(text: str) -> Iterator[list[str]]:
-    """The text as words, each followed by a space that is not part of it, and
-    an end. A line break stays with the word before it, so no text is lost. A
-    long text comes in several lists."""
-    at = 0
-    while (cut := text.find(" ", at + SECTION)) >= 0:
-        yield text[at:cut].replace("\n", "\n ").split(" ")
-        at = cut + 1
-    yield [*text[at:].replace("\n", "\n ").split(" "), "\0"]
-
-
-def _grams(some_words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the words and of the space after each, with the
-    ``LONGEST`` bytes before it in the word, as one number; and where each
-    word starts."""
-    coded = [w.encode("utf-8", "replace") for w in some_words]
-    b = np.frombuffer(bytes(LONGEST) + (b" " + bytes(LONGEST)).join(coded) + b" ", np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) + 1
-    starts = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(coded) + 1) * LONGEST, sizes)
-    grams = b[at]
-    for k in range(1, LONGEST + 1):
-        grams |= b[at - k] << np.uint64(8 * k)
-    return grams, starts
-
-
-def _counted(texts: Iterator[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grams of the distinct words of the texts with how often each occurs."""
-    def block() -> tuple[np.ndarray, np.ndarray]:
-        grams, starts = _grams(list(seen))
-        return grams, np.repeat(np.fromiter(seen.values(), np.int32, len(seen)), np.diff(starts, append=len(grams)))
-
-    seen: Counter[str] = Counter()
-    for text in texts:
-        for part in sections(text):
-            seen.update(part)
-            if len(seen) > BLOCK_WORDS:
-                yield block()
-                seen.clear()
-    if seen:
-        yield block()
+def sections(text: str) -> Iterator[bytes]:
+    """The text and its end in pieces, each after the ``LONGEST`` bytes before it."""
+    coded = bytes(LONGEST) + text.encode("utf-8", "replace") + b"\0"
+    for at in range(LONGEST, len(coded), SECTION):
+        yield coded[at - LONGEST:at + SECTION]
+
+
+def _grams(section: bytes) -> np.ndarray:
+    """Every byte of a section with the ``LONGEST`` bytes before it, as one number."""
+    return np.ndarray(len(section) - LONGEST, ">u8", section, strides=(1,)).astype(np.uint64)
+
+
+def _blocks(texts: Iterable[str], most: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Grams of the texts' sections, with the number of each one's text."""
+    of, grams, size = [], [], 0
+    for i, text in enumerate(texts):
+        for section in sections(text):
+            of.append(i)
+            grams.append(_grams(section))
+            size += len(section)
+            if size > most:
+                yield of, grams
+                of, grams, size = [], [], 0
+    if of:
+        yield of, grams
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers in order, packed with equal places of their bytes together."""
+    return pa.Codec("zstd", 1).compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    unpacked = pa.Codec("zstd").decompress(packed, size * width, asbytes=True)
+    return np.frombuffer(unpacked, np.uint8).reshape(width, size).T.copy().view(kind).ravel()
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:
@@ -107,16 +108,30 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram, n``: every byte of the texts with the bytes before it in its
-    word, and how often they occur together."""
+    """``gram, n``: every byte of the texts with the bytes before it, and how
+    often they occur together. Each task sends its counts packed by part."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for grams, n in _counted(text for batch in batches for text in batch["text"]):
-            order = np.argsort(grams)
-            grams, n = grams[order], n[order]
+        for _, blocks in _blocks((text for batch in batches for text in batch["text"]), BLOCK_BYTES):
+            grams = np.concatenate(blocks)
+            grams.sort()
             first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
-            yield pd.DataFrame({"gram": grams[first].view(np.int64), "n": np.add.reduceat(n.astype(np.int64), first)})
+            n, grams = np.diff(first, append=len(grams)).astype(np.int32), grams[first]
+            part = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PARTS_BITS)).astype(np.int16)
+            order = np.argsort(part, kind="stable")
+            parts, sizes = np.unique(part[order], return_counts=True)
+            ends = np.cumsum(sizes)[:-1]
+            yield pd.DataFrame({"part": parts, "size": sizes, "grams": [*map(_packed, np.split(grams[order], ends))],
+                                "counts": [*map(_packed, np.split(n[order], ends))]})
 
-    return texts.mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    def add(part: pd.DataFrame) -> pd.DataFrame:
+        grams, n = (np.concatenate([_unpacked(*row, kind) for row in zip(part[name], part["size"])])
+                    for name, kind in (("grams", np.uint64), ("counts", np.int32)))
+        order = np.argsort(grams)
+        grams = grams[order]
+        first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
+        return pd.DataFrame({"gram": grams[first].view(np.int64), "n": np.add.reduceat(n[order].astype(np.int64), first)})
+
+    return texts.mapInPandas(count, "part int, size int, grams binary, counts binary").groupBy("part").applyInPandas(add, "gram long, n long")
 
 
 def slot_odds(grams: DataFrame) -> DataFrame:
@@ -129,8 +144,8 @@ def slot_odds(grams: DataFrame) -> DataFrame:
             for rows in _slots(keys):
                 np.add.at(total, rows * 256 + (keys & np.uint64(255)).astype(np.int64), batch["n"].to_numpy())
         seen = np.flatnonzero(total)
-        for at in range(0, len(seen), BLOCK_WORDS):
-            cells = seen[at:at + BLOCK_WORDS]
+        for at in range(0, len(seen), CELLS_SENT):
+            cells = seen[at:at + CELLS_SENT]
             yield pd.DataFrame({"slot": cells >> 8, "byte": cells & 255, "n": total[cells]})
 
     def odds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,35 +188,35 @@ def _mix(model: Mixer, grams: np.ndarray, counts: np.ndarray | None = None, rate
     rows = _slots(grams)
     gate = model.seen[rows[-1]].astype(np.int64) * STEPS + model.seen[rows[-2]]
     rows = [r * 256 for r in rows]
-    bits, node = np.zeros(len(grams)), np.ones(len(grams), np.int64)
+    weights = model.weights.astype(np.float32)[gate].T
+    refine = model.refine.astype(np.float32).ravel()
+    cost, node = np.ones(len(grams)), np.ones(len(grams), np.int64)
     for depth in range(8):
         one = (byte >> (7 - depth)) & 1
-        x = np.stack([model.odds[r + node] for r in rows]).astype(np.float32)
-        mixed = np.clip((model.weights[gate].T * x).sum(0), -11.5, 11.5)
+        x = [model.odds[r + node].astype(np.float32) for r in rows]
+        mixed = np.clip(sum(w * odds for w, odds in zip(weights, x)), -11.5, 11.5)
         at = (mixed + 12) * 2
-        low = at.astype(np.int64)
-        part = at - low
-        refined = model.refine[before, low] * (1 - part) + model.refine[before, low + 1] * part
+        low = at.astype(np.int32)
+        part = at - low.astype(np.float32)
+        cell = before * REFINED + low
+        refined = refine[cell] * (1 - part) + refine[cell + 1] * part
         final = (mixed + refined) / 2
-        bits += np.logaddexp(0, np.where(one, -final, final)) / np.log(2)
+        cost *= 1 + np.exp(np.where(one, -final, final))
         if counts is not None:
             miss = (one - 1 / (1 + np.exp(-mixed))) * counts
             size = np.bincount(gate, counts, GATES) + 1
             step = np.stack([np.bincount(gate, miss * row, GATES) for row in x], 1) / size[:, None]
             model.weights[:] += rate * step
             miss = (one - 1 / (1 + np.exp(-refined))) * counts
-            size = np.zeros_like(model.refine)
-            step = np.zeros_like(model.refine)
-            for to, share in ((low, 1 - part), (low + 1, part)):
-                np.add.at(step, (before, to), miss * share)
-                np.add.at(size, (before, to), counts * share)
-            model.refine[:] += step / (size + 20)
+            to, shares = np.r_[cell, cell + 1], np.r_[1 - part, part]
+            step, size = (np.bincount(to, np.r_[of, of] * shares, refine.size) for of in (miss, counts))
+            model.refine[:] += (step / (size + 20)).reshape(model.refine.shape)
         node = node * 2 + one
-    return bits
+    return np.log2(cost)
 
 
 def new_mixer(odds: np.ndarray, seen: np.ndarray) -> Mixer:
-    return Mixer(odds, seen, np.full((GATES, len(CONTEXTS)), 1.2 / len(CONTEXTS)), np.tile(np.arange(50) / 2 - 12, (256, 1)))
+    return Mixer(odds, seen, np.full((GATES, len(CONTEXTS)), 1.2 / len(CONTEXTS)), np.tile(np.arange(REFINED) / 2 - 12, (256, 1)))
 
 
 def learn_mixer(grams: DataFrame, odds) -> Mixer:
@@ -237,30 +252,15 @@ def model_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     weights, refine = learned.weights, learned.refine
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = Mixer(*odds.value, weights, refine), {}
-
-        def add(bits: np.ndarray, parts: list[tuple[int, list[str]]]) -> None:
-            if len(known) > WORDS_KEPT:
-                known.clear()
-            new = list({w for _, part in parts for w in part if w not in known})
-            for at in range(0, len(new), BLOCK_WORDS):
-                block = new[at:at + BLOCK_WORDS]
-                grams, starts = _grams(block)
-                different, which = np.unique(grams, return_inverse=True)
-                known.update(zip(block, np.add.reduceat(_mix(model, different)[which], starts).tolist()))
-            for i, part in parts:
-                bits[i] += sum(map(known.__getitem__, part))
-
+        table, seen = odds.value
+        model = Mixer(table.astype(np.float32), seen, weights, refine)
         for batch in batches:
-            bits, parts, waiting = np.zeros(batch.num_rows), [], 0
-            for i, text in enumerate(batch["text"]):
-                for part in sections(text.as_py() or ""):
-                    parts.append((i, part))
-                    waiting += len(part)
-                    if waiting > BLOCK_WORDS:
-                        add(bits, parts)
-                        parts, waiting = [], 0
-            add(bits, parts)
+            bits = np.zeros(batch.num_rows)
+            for of, grams in _blocks(batch["text"].to_pylist(), SCORED_BYTES):
+                which, different = pd.factorize(np.concatenate(grams))
+                costs = np.concatenate([_mix(model, different[at:at + MIX_TOGETHER]) for at in range(0, len(different), MIX_TOGETHER)])
+                starts = np.cumsum([0, *map(len, grams[:-1])])
+                np.add.at(bits, of, np.add.reduceat(costs[which], starts))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["n_bytes"], pa.array(bits)],
                                              ["doc_id", "text_key", "n_bytes", "bits"])
 
