@@ -1,18 +1,21 @@
 """Exactly-once running aggregates over a stream with late and repeated rows.
 
-Each micro-batch (``foreachBatch``):
+A run over what has arrived keeps each micro-batch (``foreachBatch``) as it came,
+tagged with its batch id. All rows received since the last result are then
+counted together, so the work grows with the rows and not with the number of
+batches. A stream without an end counts each micro-batch at once. Counting
 
-1. reduces the batch to facts, one per id, each with the group key its
+1. reduces the rows to facts, one per id, each with the group key its
    aggregate belongs to (a day or a month); copies of a row share that key;
 2. keeps the facts whose (key, id) is not yet in the fact store of earlier
-   batches, reading only the store partitions of the keys the batch touches
+   batches, reading only the store partitions of the keys that the rows touch
    (dynamic partition pruning on the key);
 3. appends them to the fact store, partitioned by key and batch;
 4. recomputes the aggregate of every touched key from the store and
    appends it, tagged with the batch id.
 
 The store and the results are append-only. A batch replayed after a stop
-re-appends the same facts and the same aggregates, which readers collapse
+re-appends the same rows, facts and aggregates, which readers collapse
 (facts by (key, id), results by the latest batch per group), so a restart
 neither loses nor double-counts rows, and late rows update their own group.
 Spark's checkpoint of the streaming query records which batches committed.
@@ -27,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from workplan_analytics.session import stored
+
 BATCH = "lote"
 
 
@@ -52,6 +57,10 @@ class IncrementalAggregate:
     def store_path(self) -> str:
         return posixpath.join(self.root, "fatos")
 
+    @property
+    def received_path(self) -> str:
+        return posixpath.join(self.root, "recebidos")
+
     @property
     def result_path(self) -> str:
         return posixpath.join(self.root, "resultado")
@@ -75,7 +84,7 @@ class IncrementalAggregate:
         return left.join(other, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols], how)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        facts = self.facts(batch).dropDuplicates(self.key_cols + ["id"])
+        facts = stored(self.facts(batch).dropDuplicates(self.key_cols + ["id"]), "stream-facts")
         touched = facts.select(*self.key_cols).distinct()
         prior = self._match(self._store().filter(F.col(BATCH) < batch_id), touched, self.key_cols, "left_semi")
         new = self._match(facts, prior, self.key_cols + ["id"], "left_anti").withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -85,16 +94,35 @@ class IncrementalAggregate:
         (self.aggregate(current).withColumn(BATCH, F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(self.result_path))
 
+    def receive(self, batch: DataFrame, batch_id: int) -> None:
+        """Keeps the rows of a micro-batch until they are counted."""
+        batch.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH).parquet(self.received_path)
+
+    def count_received(self, schema: T.StructType) -> None:
+        """Counts the rows of all batches that no result covers yet. Results are
+        written last, so a run that was stopped before is made up for."""
+        tag = T.StructType([T.StructField(BATCH, T.LongType())])
+        self.spark.createDataFrame([], T.StructType([*schema.fields, *tag.fields])).write.mode("append").partitionBy(
+            BATCH).parquet(self.received_path)
+        self.spark.createDataFrame([], tag).write.mode("append").parquet(self.result_path)
+        received = self.spark.read.schema(T.StructType([*schema.fields, *tag.fields])).parquet(self.received_path)
+        counted = self.spark.read.schema(tag).parquet(self.result_path).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+        new = received.where(F.col(BATCH) > counted)
+        latest = new.agg(F.max(BATCH)).first()[0]
+        if latest is not None:
+            self.process_batch(new.drop(BATCH), latest)
+
     def run(self, source: DataFrame, available_now: bool = True) -> None:
         """Runs the streaming query over ``source`` (a streaming DataFrame);
         with ``available_now`` it processes what is there and stops."""
         self.initialise()
-        writer = (source.writeStream.foreachBatch(self.process_batch)
+        writer = (source.writeStream.foreachBatch(self.receive if available_now else self.process_batch)
                   .option("checkpointLocation", self.checkpoint_path))
         writer = writer.trigger(availableNow=True) if available_now else writer
         query = writer.start()
         if available_now:
             query.awaitTermination()
+            self.count_received(source.schema)
 
     def result(self, result_schema: T.StructType) -> DataFrame:
         """The current aggregate: per group, the row of the latest batch."""
