@@ -90,3 +90,25 @@ def test_progress_stream_counts_each_record_once_across_restarts(spark):
         result = progress_stream.progress_stream_daily(spark, os.path.join(src, "part*"), root)
     got = {r["dia"].isoformat(): (r["registros"], r["entregas"], r["valor_medio"]) for r in result.collect()}
     assert got == {"2025-01-01": (3, 2, 12.5), "2025-01-02": (1, 1, 20.0)}
+
+
+def test_files_of_one_run_are_counted_together(spark, tmp_path):
+    """Also when the run before was stopped after receiving its files."""
+    schema = TABLE_SCHEMAS["planos_entregas_entregas_progressos"]
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    agg = progress_stream.progress_aggregate(spark, root)
+
+    def receive(days):
+        for day in days:  # made-up records; each file repeats record 0
+            records = [{"id": i, "plano_entrega_entrega_id": 1, "data_progresso": ts(2025, 1, 1)} for i in (0, day)]
+            spark.createDataFrame(rows("planos_entregas_entregas_progressos", *records), schema).coalesce(1).write.parquet(
+                os.path.join(source, f"part{day}"))
+
+    receive(range(1, 4))
+    agg.initialise()
+    (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(source, "part*")).writeStream
+     .foreachBatch(agg.receive).option("checkpointLocation", agg.checkpoint_path).trigger(availableNow=True).start().awaitTermination())
+    receive(range(4, 6))
+    [found] = progress_stream.progress_stream_daily(spark, os.path.join(source, "part*"), root).collect()
+    assert (found["registros"], found["entregas"]) == (6, 1)
+    assert spark.read.parquet(agg.result_path).where("dia is not null").count() == 1
