@@ -12,6 +12,7 @@ from tests.builders import dec, snapshot, ts
 from workplan_analytics import jobs
 from workplan_analytics.params import Params
 from workplan_analytics.plans import forecast
+from workplan_analytics.sources.tables import load_tables
 from workplan_analytics.sources.tables import Tables
 
 
@@ -67,3 +68,8 @@ def test_forecast_features_know_nothing_after_the_cut_off(spark):
     assert found[4].forca_total == 40 and found[4].log_servidores == math.log(2)
     # Due before the cut-off were three, two of them completed; before that of the first there was none.
     assert found[4].taxa_historica_unidade == 3 / 5 and found[1].taxa_historica_unidade == 1 / 2
+
+
+def test_forecast_computes_its_features_once(spark, sf0001):
+    found = forecast.delivery_completion_forecast(load_tables(spark, sf0001))
+    assert found.count() and "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from workplan_analytics.functions.exact import cents
 from workplan_analytics.operators.populations import is_complete, live_deliveries, owned_delivery_plans, valid_target
 from workplan_analytics.params import Params
+from workplan_analytics.session import stored
 from workplan_analytics.sources.tables import Tables
 
 LEAD_DAYS = 60
@@ -122,8 +123,9 @@ def completion_model(train: DataFrame) -> PipelineModel:
 
 def delivery_completion_forecast(t: Tables, p: Params = Params(), threshold: float = 0.5) -> DataFrame:
     """Probability that each live delivery due in the cycle reaches its
-    target, from a model fitted on deliveries due before the cycle."""
-    feats = delivery_features(t, p)
+    target, from a model fitted on deliveries due before the cycle. The features
+    are written once, as scaling, fitting and scoring all read them."""
+    feats = stored(delivery_features(t, p), "delivery-features")
     model = completion_model(feats.filter("treino"))
     scored = model.transform(feats.filter(~F.col("treino")))
     prob = vector_to_array("probability")[1]
