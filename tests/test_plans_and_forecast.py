@@ -2,6 +2,7 @@
 Python UDFs; the completion forecast uses only what was known in time and
 learns from reported progress."""
 
+import re
 import datetime as dt
 import math
 import os
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 from tests.builders import dec, snapshot, ts
 from workplan_analytics import jobs
 from workplan_analytics.params import Params
-from workplan_analytics.plans import forecast
-from workplan_analytics.sources.tables import load_tables
-from workplan_analytics.sources.tables import Tables
+from workplan_analytics.plans import forecast, workload
+from workplan_analytics.sources.tables import Tables, load_tables
 
 
 def _plan(df) -> str:
@@ -73,3 +73,14 @@ def test_forecast_features_know_nothing_after_the_cut_off(spark):
 def test_forecast_computes_its_features_once(spark, sf0001):
     found = forecast.delivery_completion_forecast(load_tables(spark, sf0001))
     assert found.count() and "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_overallocated_plans_count_links_per_delivery_first(spark):
+    day = {"data_inicio": ts(2025, 1, 1), "data_fim": ts(2025, 12, 31), "unidade_id": 1}
+    links = [(1, 1, 7, 60), (1, 1, 7, 60), (2, 1, 7, 30), (3, 1, 8, 20), (4, 2, 7, 100), (5, 3, None, 200), (6, 4, 9, 150)]
+    t = snapshot(spark, unidades=[{"id": 1, "sigla": "A"}], planos_trabalhos=[{"id": i, "usuario_id": i + 10, **day} for i in (1, 1, 2, 3)],
+                 planos_trabalhos_entregas=[{"id": i, "plano_trabalho_id": p, "plano_entrega_entrega_id": d, "forca_trabalho": dec(f)}
+                                            for i, p, d, f in links])
+    found = workload.overallocated_plans(t)
+    assert [tuple(r) for r in found.collect()] == [(1, 11, "A", 3, 2, dec(110))]
+    assert re.search(r"hashpartitioning\(plano_trabalho_id#\d+L, plano_entrega_entrega_id#", _plan(found))

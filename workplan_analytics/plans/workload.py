@@ -131,14 +131,22 @@ def effort_fill_by_unit(t: Tables) -> DataFrame:
 
 
 def overallocated_plans(t: Tables, p: Params = Params(), limit_pct: int = 100) -> DataFrame:
-    """Plans of the cycle whose links' effort percentages add up to more than 100."""
-    links = plan_links(plans_in_period(t, p).select("plano_trabalho_id", "unidade_id", "usuario_id"), t)
-    per_plan = (links.groupBy("plano_trabalho_id", "unidade_id", "usuario_id")
-                .agg(F.count("vinculo_id").alias("qtd_vinculos"),
-                     F.count_distinct("entrega_id").alias("qtd_entregas"),
-                     F.sum(F.coalesce("forca_trabalho", F.lit(0))).cast("decimal(20,2)").alias("total_forca_trabalho"))
+    """Plans of the cycle whose links' effort percentages add up to more than 100.
+
+    Links are counted per delivery before they are counted per plan, each with a
+    shuffle of its own, so no task holds the links of its plans several times.
+    """
+    links = (t.pte.filter(F.col("plano_entrega_entrega_id").isNotNull())
+             .select("id", "plano_trabalho_id", "plano_entrega_entrega_id", "forca_trabalho")
+             .dropDuplicates(["plano_trabalho_id", "id"]))
+    per_delivery = links.groupBy("plano_trabalho_id", "plano_entrega_entrega_id").agg(
+        F.count("id").alias("n"), F.sum(F.coalesce("forca_trabalho", F.lit(0))).alias("forca"))
+    per_plan = (per_delivery.groupBy(F.col("plano_trabalho_id").alias("_ptid"))
+                .agg(F.sum("n").alias("qtd_vinculos"), F.count(F.lit(1)).alias("qtd_entregas"),
+                     F.sum("forca").cast("decimal(20,2)").alias("total_forca_trabalho"))
                 .filter(F.col("total_forca_trabalho") > F.lit(limit_pct)))
-    return (with_unit(per_plan, t)
+    plans = plans_in_period(t, p).select("plano_trabalho_id", "unidade_id", "usuario_id").dropDuplicates(["plano_trabalho_id"])
+    return (with_unit(plans.join(per_plan, plans["plano_trabalho_id"] == per_plan["_ptid"]), t)
             .select("plano_trabalho_id", "usuario_id", "unidade_sigla", "qtd_vinculos", "qtd_entregas",
                     "total_forca_trabalho"))
 
