@@ -111,4 +111,4 @@ def test_files_of_one_run_are_counted_together(spark, tmp_path):
     receive(range(4, 6))
     [found] = progress_stream.progress_stream_daily(spark, os.path.join(source, "part*"), root).collect()
     assert (found["registros"], found["entregas"]) == (6, 1)
-    assert spark.read.parquet(agg.result_path).where("dia is not null").count() == 1
+    assert spark.read.parquet(agg.result_path).count() == 1

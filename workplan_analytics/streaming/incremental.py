@@ -101,13 +101,12 @@ class IncrementalAggregate:
     def count_received(self, schema: T.StructType) -> None:
         """Counts the rows of all batches that no result covers yet. Results are
         written last, so a run that was stopped before is made up for."""
-        tag = T.StructType([T.StructField(BATCH, T.LongType())])
-        self.spark.createDataFrame([], T.StructType([*schema.fields, *tag.fields])).write.mode("append").partitionBy(
-            BATCH).parquet(self.received_path)
-        self.spark.createDataFrame([], tag).write.mode("append").parquet(self.result_path)
-        received = self.spark.read.schema(T.StructType([*schema.fields, *tag.fields])).parquet(self.received_path)
-        counted = self.spark.read.schema(tag).parquet(self.result_path).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
-        new = received.where(F.col(BATCH) > counted)
+        tagged = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+        self.spark.createDataFrame([], tagged).write.mode("append").partitionBy(BATCH).parquet(self.received_path)
+        results = self.aggregate(self._store().drop(BATCH)).withColumn(BATCH, F.lit(0).cast("long")).schema
+        self.spark.createDataFrame([], results).write.mode("append").parquet(self.result_path)
+        counted = self.spark.read.schema(results).parquet(self.result_path).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+        new = self.spark.read.schema(tagged).parquet(self.received_path).where(F.col(BATCH) > counted)
         latest = new.agg(F.max(BATCH)).first()[0]
         if latest is not None:
             self.process_batch(new.drop(BATCH), latest)
