@@ -35,7 +35,7 @@ STEPS = 9
 GATES = STEPS * STEPS
 #: Bytes of text counted together, or scored together, and how many of their
 #: different stretches are mixed at once.
-BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 10_000_000, 5_000_000, 20_000
+BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 8_000_000, 5_000_000, 20_000
 #: Stretches are counted in 2 to the power of this many parts.
 PARTS_BITS = 10
 #: Steps of the log odds that are refined.
@@ -70,19 +70,19 @@ def _grams(section: bytes) -> np.ndarray:
     return np.ndarray(len(section) - LONGEST, ">u8", section, strides=(1,)).astype(np.uint64)
 
 
-def _blocks(texts: Iterable[str], most: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Grams of the texts' sections, with the number of each one's text."""
-    of, grams, size = [], [], 0
+def _blocks(texts: Iterable[str], most: int) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Sections of the texts, with the number of each one's text."""
+    of, block, size = [], [], 0
     for i, text in enumerate(texts):
         for section in sections(text):
             of.append(i)
-            grams.append(_grams(section))
+            block.append(section)
             size += len(section)
             if size > most:
-                yield of, grams
-                of, grams, size = [], [], 0
+                yield of, block
+                of, block, size = [], [], 0
     if of:
-        yield of, grams
+        yield of, block
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -111,8 +111,8 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     """``gram, n``: every byte of the texts with the bytes before it, and how
     often they occur together. Each task sends its counts packed by part."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, blocks in _blocks((text for batch in batches for text in batch["text"]), BLOCK_BYTES):
-            grams = np.concatenate(blocks)
+        for _, block in _blocks((text for batch in batches for text in batch["text"]), BLOCK_BYTES):
+            grams = np.concatenate([*map(_grams, block)])
             grams.sort()
             first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
             n, grams = np.diff(first, append=len(grams)).astype(np.int32), grams[first]
@@ -256,10 +256,10 @@ def model_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
         model = Mixer(table.astype(np.float32), seen, weights, refine)
         for batch in batches:
             bits = np.zeros(batch.num_rows)
-            for of, grams in _blocks(batch["text"].to_pylist(), SCORED_BYTES):
-                which, different = pd.factorize(np.concatenate(grams))
+            for of, block in _blocks(batch["text"].to_pylist(), SCORED_BYTES):
+                which, different = pd.factorize(np.concatenate([*map(_grams, block)]))
                 costs = np.concatenate([_mix(model, different[at:at + MIX_TOGETHER]) for at in range(0, len(different), MIX_TOGETHER)])
-                starts = np.cumsum([0, *map(len, grams[:-1])])
+                starts = np.cumsum([0, *(len(section) - LONGEST for section in block[:-1])])
                 np.add.at(bits, of, np.add.reduceat(costs[which], starts))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], batch["n_bytes"], pa.array(bits)],
                                              ["doc_id", "text_key", "n_bytes", "bits"])
