@@ -35,7 +35,7 @@ STEPS = 9
 GATES = STEPS * STEPS
 #: Bytes of text counted together, or scored together, and how many of their
 #: different stretches are mixed at once.
-BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 8_000_000, 5_000_000, 20_000
+BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 8_000_000, 3_000_000, 20_000
 #: Stretches are counted in 2 to the power of this many parts.
 PARTS_BITS = 10
 #: Steps of the log odds that are refined.
@@ -252,11 +252,10 @@ def model_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     weights, refine = learned.weights, learned.refine
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, seen = odds.value
-        model = Mixer(table.astype(np.float32), seen, weights, refine)
+        model = Mixer(*odds.value, weights, refine)
         for batch in batches:
             bits = np.zeros(batch.num_rows)
-            for of, block in _blocks(batch["text"].to_pylist(), SCORED_BYTES):
+            for of, block in _blocks((text.as_py() for text in batch["text"]), SCORED_BYTES):
                 which, different = pd.factorize(np.concatenate([*map(_grams, block)]))
                 costs = np.concatenate([_mix(model, different[at:at + MIX_TOGETHER]) for at in range(0, len(different), MIX_TOGETHER)])
                 starts = np.cumsum([0, *(len(section) - LONGEST for section in block[:-1])])
