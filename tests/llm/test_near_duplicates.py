@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 from tests.llm.odd_rows import ODD, documents
+from workplan_analytics.llm import near_duplicates as near_duplicates_module
 from workplan_analytics.llm.near_duplicates import near_duplicates
 
 
@@ -50,3 +51,20 @@ def test_pairs_within_a_widespread_template(spark):
     texts |= {j: " ".join(texts[i].split()[:95] + [f"own{j}x{k}" for k in range(5)]) for j, i in twins.items()}
     found = near_duplicates(spark, documents(spark, texts), shingle_words=1).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: twins.get(i, i) for i in texts}
+
+
+def test_a_large_group_is_not_sent_to_finer_parts_for_the_sake_of_one_text(spark, monkeypatch):
+    signed = spark.range(301).selectExpr("id as doc_id", "100L as n_shingles", f"sequence(1L, {near_duplicates_module.BANDS}L) as bands")
+    members = signed.selectExpr("doc_id", "posexplode(bands) as (band, bucket)")
+    found = spark.range(300).selectExpr("id", "0L as component")
+    rows, keep = {}, near_duplicates_module.keep
+
+    def counted(spark, df, purpose):
+        df = keep(spark, df, purpose)
+        rows[purpose] = df.count()
+        return df
+
+    monkeypatch.setattr(near_duplicates_module, "keep", counted)
+    pairs = near_duplicates_module._finer_candidates(spark, members, signed, found, 80).collect()
+    assert pairs and all(r.b == 300 for r in pairs)
+    assert max(rows.values()) <= members.count()

@@ -6,9 +6,9 @@ common buckets. A bucket of any size yields one candidate per member, against
 a centre, and full shingle sets confirm every link.
 
 A bucket that then still holds different components, such as the texts of one
-template, is split by further bands into ever finer parts, each with a centre
+template, is split by further bands into ever finer parts, each with centres
 of its own. Only texts that are more alike than the template makes them stay
-together, and there are never more candidates than members of parts.
+together, and there are never more than two candidates for each member of a part.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SIMILARITY_PCT = 80
 #: How far the bands lie apart that split a mixed bucket, for each finer level:
 #: each way gives parts of its own, so that similar texts meet in some.
 FINER = ((1, 5), (2, 11), (3, 17))
+#: The most members drawn from a part for others to be compared with.
+CENTRES = 8
 #: Documents at a similarity of 0.8 have this many bands in common with a chance
 #: of 0.999; candidates with fewer are not worth a look at their full sets.
 COMMON_BANDS = 4
@@ -112,29 +114,44 @@ def _merged(spark: SparkSession, found: DataFrame, links: DataFrame) -> DataFram
     return found.union(singles).join(wider, "component", "left").select("id", F.coalesce("wider", "component").alias("component"))
 
 
+def _finer_parts(part: Column, band: Column, bands: Column) -> list[Column]:
+    """The keys of the bucket and of its parts, of all levels, that a member falls into."""
+    found, level = [part], [(part, band)]
+    for ways in FINER:
+        further = [(whole, (at + way) % BANDS) for whole, at in level for way in ways]
+        level = [(F.xxhash64(whole, at, F.get(bands, at)), at) for whole, at in further]
+        found += [key for key, _ in level]
+    return found
+
+
 def _finer_candidates(spark: SparkSession, members: DataFrame, signed: DataFrame, found: DataFrame, similarity_pct: int) -> DataFrame:
     """Pairs ``a, b`` across components, from ever finer parts of the buckets
-    that hold several. ``members`` has ``bucket, band, doc_id``."""
-    def in_mixed(parts: DataFrame, level: int) -> tuple[DataFrame, DataFrame]:
-        centre = F.min_by("doc_id", F.xxhash64("doc_id", "part")).alias("centre")
-        mixed = keep(spark, parts.groupBy("part").agg(centre, F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low != high").select("part", "centre"), f"mixed-parts-{level}")
-        return parts.join(mixed.select("part"), "part", "left_semi"), mixed
+    that hold several. ``members`` has ``bucket, band, doc_id``.
 
+    In each bucket the largest component stays where it is. Only the members of
+    the others are sent to their parts, to meet members drawn from each: the
+    more, the fewer are sent there."""
     placed = members.join(found, members["doc_id"] == found["id"], "left").select(
-        F.col("bucket").alias("part"), "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    parts, _ = in_mixed(placed, 0)
-    known = keep(spark, parts.select("doc_id", "component").distinct().join(signed, "doc_id").select(
-        "doc_id", "component", F.col("n_shingles").alias("n"), "bands"), "texts-in-mixed-parts")
-    pairs = []
-    for level, ways in enumerate(FINER, 1):
-        next_band = F.explode(F.array(*[(F.col("band") + way) % BANDS for way in ways]))
-        parts = parts.select("part", "doc_id", "component", next_band.alias("band")).join(known.select("doc_id", "bands"), "doc_id").select(
-            F.xxhash64("part", "band", F.get("bands", F.col("band"))).alias("part"), "band", "doc_id", "component")
-        parts, mixed = in_mixed(keep(spark, parts, f"parts-{level}"), level)
-        pairs.append(parts.join(mixed, "part").where("doc_id != centre").select("doc_id", "centre").distinct())
+        "bucket", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("several")).where("several > 1")
+    mixed = keep(spark, placed.join(largest.select("bucket", "largest"), "bucket"), "mixed-buckets")
+    known = keep(spark, mixed.select("doc_id", "component").distinct().join(signed, "doc_id").select(
+        "doc_id", "component", F.col("n_shingles").alias("n"), "bands"), "texts-in-mixed-buckets")
+
+    finer = {f"part_{i}": key for i, key in enumerate(_finer_parts(F.col("bucket"), F.col("band"), F.col("bands")))}
+    parts = keep(spark, mixed.join(known.select("doc_id", "bands"), "doc_id").select(
+        "doc_id", "component", (F.col("component") != F.col("largest")).alias("moves"), *[key.alias(name) for name, key in finer.items()]), "parts")
+    drawn = [F.min_by("doc_id", F.xxhash64("doc_id", "part", F.lit(i))).alias(f"centre_{i}") for i in range(CENTRES)]
+    centres = reduce(DataFrame.union, [parts.select(F.col(name).alias("part"), "doc_id", "component", "moves") for name in finer]).groupBy("part").agg(
+        *drawn, F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("members"), F.count_if("moves").alias("moving")).where("low != high")
+    met = keep(spark, parts.where("moves").select("doc_id", F.explode(F.array(*finer)).alias("part")).join(centres, "part"), "met-in-parts")
+    pairs = reduce(DataFrame.union, [met.where(F.lit(i) * F.col("moving") < F.col("members")).select("doc_id", F.col(f"centre_{i}").alias("centre"))
+                                      for i in range(CENTRES)]).where("doc_id != centre").distinct()
+
     x, y = (known.select(*[F.col(c).alias(f"{side}_{c}") for c in known.columns]) for side in "xy")
-    near = reduce(DataFrame.union, pairs).distinct().join(x, F.col("doc_id") == F.col("x_doc_id")).join(y, F.col("centre") == F.col("y_doc_id"))
+    near = pairs.join(x, F.col("doc_id") == F.col("x_doc_id")).join(y, F.col("centre") == F.col("y_doc_id"))
     return near.where((F.col("x_component") != F.col("y_component"))
                       & (100 * F.least("x_n", "y_n") >= similarity_pct * F.greatest("x_n", "y_n"))
                       & (F.size(F.array_intersect("x_bands", "y_bands")) >= COMMON_BANDS)).select(
