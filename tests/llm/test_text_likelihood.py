@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import ODD, documents
 from workplan_analytics.llm import text_likelihood
-from workplan_analytics.llm.text_likelihood import _grams, gram_counts, score_texts, sections
+from workplan_analytics.llm.text_likelihood import _different, _grams, _singles, gram_counts, score_texts, sections
 
 
 def test_scores(spark):
@@ -79,3 +80,19 @@ def test_sections_keep_the_contexts_of_long_texts(monkeypatch):
     monkeypatch.setattr(text_likelihood, "SECTION", 50)
     assert len(list(sections(text))) > 5
     assert (np.concatenate([_grams(part) for part in sections(text)]) == whole).all()
+
+
+def test_different_grams_take_little_memory():
+    grams = np.random.default_rng(5).integers(0, 1 << 63, 300_000).astype(np.uint64) % np.uint64(200_000)
+    tracemalloc.start()
+    different, place = _different(grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (different[place] == grams).all() and len(different) == len(set(grams.tolist()))
+    assert peak < 40 * len(grams)
+
+
+def test_single_precision_keeps_every_value():
+    halves = np.arange(1 << 16, dtype=np.uint16).view(np.float16)
+    halves = halves[np.isfinite(halves)]
+    assert (_singles(halves) == halves.astype(np.float32)).all()

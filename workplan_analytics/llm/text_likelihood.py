@@ -13,7 +13,7 @@ A word-frequency score with exact counts stands beside it as a yardstick.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +35,7 @@ STEPS = 9
 GATES = STEPS * STEPS
 #: Bytes of text counted together, or scored together, and how many of their
 #: different stretches are mixed at once.
-BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 8_000_000, 3_000_000, 20_000
+BLOCK_BYTES, SCORED_BYTES, MIX_TOGETHER = 8_000_000, 1_500_000, 5_000
 #: Stretches are counted in 2 to the power of this many parts.
 PARTS_BITS = 10
 #: Steps of the log odds that are refined.
@@ -181,6 +181,26 @@ def odds_table(slots: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return odds.reshape(-1), steps
 
 
+def _singles(halves: np.ndarray) -> np.ndarray:
+    """Half-precision numbers, none infinite, in single precision. Moving their
+    bits into place gives the same values as a cast in a quarter of its time."""
+    bits = halves.view(np.int16).astype(np.int32)
+    bits <<= 13
+    bits &= -0x70002000
+    return bits.view(np.float32) * np.float32(2.0 ** 112)
+
+
+def _different(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, those with like contexts together, and the place of
+    each gram among them."""
+    order = np.argsort(grams.byteswap())
+    grams = grams[order]
+    first = np.r_[True, grams[1:] != grams[:-1]]
+    place = np.empty(len(grams), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - 1
+    return grams[first], place
+
+
 def _mix(model: Mixer, grams: np.ndarray, counts: np.ndarray | None = None, rate: float = 0.02) -> np.ndarray:
     """Bits needed for the last byte of each gram. With ``counts`` the weights
     and the refinement also learn from every bit seen."""
@@ -193,7 +213,7 @@ def _mix(model: Mixer, grams: np.ndarray, counts: np.ndarray | None = None, rate
     cost, node = np.ones(len(grams)), np.ones(len(grams), np.int64)
     for depth in range(8):
         one = (byte >> (7 - depth)) & 1
-        x = [model.odds[r + node].astype(np.float32) for r in rows]
+        x = [_singles(model.odds[r + node]) for r in rows]
         mixed = np.clip(sum(w * odds for w, odds in zip(weights, x)), -11.5, 11.5)
         at = (mixed + 12) * 2
         low = at.astype(np.int32)
@@ -201,7 +221,7 @@ def _mix(model: Mixer, grams: np.ndarray, counts: np.ndarray | None = None, rate
         cell = before * REFINED + low
         refined = refine[cell] * (1 - part) + refine[cell + 1] * part
         final = (mixed + refined) / 2
-        cost *= 1 + np.exp(np.where(one, -final, final))
+        cost *= 1 + np.exp(final * (1 - 2 * one).astype(np.float32))
         if counts is not None:
             miss = (one - 1 / (1 + np.exp(-mixed))) * counts
             size = np.bincount(gate, counts, GATES) + 1
@@ -256,7 +276,7 @@ def model_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
         for batch in batches:
             bits = np.zeros(batch.num_rows)
             for of, block in _blocks((text.as_py() for text in batch["text"]), SCORED_BYTES):
-                which, different = pd.factorize(np.concatenate([*map(_grams, block)]))
+                different, which = _different(np.concatenate([*map(_grams, block)]))
                 costs = np.concatenate([_mix(model, different[at:at + MIX_TOGETHER]) for at in range(0, len(different), MIX_TOGETHER)])
                 starts = np.cumsum([0, *(len(section) - LONGEST for section in block[:-1])])
                 np.add.at(bits, of, np.add.reduceat(costs[which], starts))
