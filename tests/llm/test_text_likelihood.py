@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import ODD, documents
 from workplan_analytics.llm import text_likelihood
-from workplan_analytics.llm.text_likelihood import _different, _grams, _singles, gram_counts, score_texts, sections
+from workplan_analytics.llm.text_likelihood import (
+    Costs, _block_grams, _different, _grams, _mix, _packed, _singles, _unpacked, gram_counts, new_mixer, score_texts, sections,
+)
 
 
 def test_scores(spark):
@@ -96,3 +98,44 @@ def test_single_precision_keeps_every_value():
     halves = np.arange(1 << 16, dtype=np.uint16).view(np.float16)
     halves = halves[np.isfinite(halves)]
     assert (_singles(halves) == halves.astype(np.float32)).all()
+
+
+def test_grams_of_a_block_are_held_once():
+    block = [part for text in ("some words " * 20_000, "other ones " * 30_000) for part in sections(text)]
+    tracemalloc.start()
+    grams = _block_grams(block[:1] * 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * grams.nbytes
+    assert (_block_grams(block) == np.concatenate([*map(_grams, block)])).all()
+
+
+def test_remembered_costs_are_those_of_the_model(monkeypatch):
+    monkeypatch.setattr(text_likelihood, "REMEMBERED_BITS", 6)
+    rng = np.random.default_rng(5)
+    model = new_mixer(rng.normal(size=text_likelihood.SLOTS * 256).astype(np.float32), rng.integers(0, 9, text_likelihood.SLOTS))
+    costs = Costs(model)
+    for _ in range(5):
+        grams = rng.integers(0, 200, 300).astype(np.uint64)
+        assert (costs.of(grams) == _mix(model, grams)).all()
+
+
+def test_packed_numbers_come_back():
+    for numbers in (np.array([0, 1, 1 << 63, (1 << 64) - 1], np.uint64), np.array([1, 300, (1 << 31) - 1], np.int32)):
+        assert (_unpacked(_packed(numbers), len(numbers), numbers.dtype.type) == numbers).all()
+
+
+def test_only_ascii_letters_are_lowered_and_only_ascii_space_splits(spark):
+    texts = {1: "\u00c9A \u00e9a\u00a0b", 2: "\u00c9a\x0b\u00e9A\u00a0B", 3: "\u00e9a"}
+    found = {r.doc_id: r for r in score_texts(spark, documents(spark, texts), F.col("doc_id") == 1).collect()}
+    assert [(found[i].n_tokens, found[i].n_known) for i in texts] == [(3, 3), (3, 3), (2, 1)]
+    assert found[1].base_score == found[2].base_score
+
+
+def test_rare_words_score_as_frequent_ones_do(spark, monkeypatch):
+    docs = documents(spark, {1: "a a a a a b b c", 2: "a b c d", 3: "a e e", 4: None})
+    score = lambda: {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 9)) for r in score_texts(spark, docs, F.col("doc_id") < 3).collect()}
+    frequent = score()
+    monkeypatch.setattr(text_likelihood, "FREQUENT_WORDS", 1)
+    assert score() == frequent
+    assert [frequent[i][:2] for i in (1, 2, 3, 4)] == [(9, 9), (5, 5), (4, 2), (1, 1)]
